@@ -12,10 +12,13 @@ across runs.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +26,10 @@ from pyspark.sql.types import StructType
 from blotter.functions.values import district_int
 from blotter.operators.windows import DAY_US, SECOND_US, running_count, running_sum, trailing_count
 
+# The functions of this module run in Python workers; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MINUTE_US = 60 * SECOND_US
 
 

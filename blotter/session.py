@@ -42,13 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, stream state and stored result tables live below it, so they survive the loss
-    of any executor. The folder must be set by the deployment (or by a test).
+    of any executor. When the deployment sets no checkpoint folder, a folder below the SQL
+    warehouse (the cluster's table storage) is used instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_blotter_shared"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
