@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.values import district_int
-from blotter.operators.windows import DAY_US, SECOND_US, running_count, running_sum, trailing_count
+from blotter.session import shared_dir
+from blotter.operators.windows import (
+    DAY_US,
+    SECOND_US,
+    floor_div,
+    running_count,
+    running_sum,
+    trailing_count,
+)
 
 # The functions of this module run in Python workers; ship them by value so executors need
 # no installed copy of the package.
@@ -50,11 +58,20 @@ def _greedy_cooldown(time_us: str, order: Sequence[str], cooldown_us: int):
 
 
 def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str],
-             cooldown_us: int, bucket_us: int = DAY_US) -> DataFrame:
-    """Keep the candidates that alert under a mute of [t, t + cooldown) after each alert."""
+             cooldown_us: int, bucket_us: int = DAY_US, count: str = "event_count") -> DataFrame:
+    """Keep the candidates that alert under a mute of [t, t + cooldown) after each alert.
+
+    Rows equal in time and ``order`` (exact repeats) are ordered by their trailing ``count``,
+    which is their position, so every step sees the same sequence.
+    """
+    order = [*order, count]
     near = trailing_count(candidates, key, time_us, order, cooldown_us, out="_near",
                           bucket_us=bucket_us)
     starts = near.withColumn("_start", (F.col("_near") == 1).cast("long")).drop("_near")
+    # Numbering the runs reads the flagged candidates twice (per-bucket sizes, then offsets);
+    # a checkpoint on the shared folder keeps the windows above from being computed twice.
+    shared_dir(candidates.sparkSession)
+    starts = starts.checkpoint(eager=True)
     runs = running_sum(starts, key, time_us, order, "_start", out="_run", bucket_us=bucket_us)
     runs = runs.drop("_start")
     schema = StructType([f for f in runs.schema.fields])
@@ -100,7 +117,7 @@ def hopping_counts(events: DataFrame, key: str, time_us: str, length_us: int = 5
     if length_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
     span = length_us // slide_us
-    per_slot = events.groupBy(key, F.floor(F.col(time_us) / slide_us).cast("long").alias("_slot")) \
+    per_slot = events.groupBy(key, floor_div(time_us, slide_us).alias("_slot")) \
                      .agg(F.count(F.lit(1)).alias("_n"))
     spread = per_slot.withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
     windows = spread.groupBy(key, (F.col("_slot") - F.col("_back")).alias("_start_slot")) \

@@ -26,8 +26,14 @@ _BUCKET = "_bucket"
 _CONTEXT = "_context"
 
 
+def floor_div(column: str, n: int) -> Column:
+    """Exact integer floor of ``column / n`` for a long column, without a detour through
+    doubles."""
+    return F.expr(f"(`{column}` - pmod(`{column}`, {n}L)) div {n}L")
+
+
 def _bucket_of(time_us: str, bucket_us: int) -> Column:
-    return F.floor(F.col(time_us) / F.lit(bucket_us)).cast("long")
+    return floor_div(time_us, bucket_us)
 
 
 def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str], window_us: int,

@@ -143,3 +143,21 @@ timed AS (
 
 EVENT_TIME_BURST_ALERTS_SQL = burst_oracle_sql(
     _EVENT_TIMED, 'epoch_us(arrival), "partition", "offset"', 60 * SECOND_US, 5, 10 * SECOND_US)
+
+
+def arrival_burst_alerts(spark: SparkSession, base: str, window_s: int = 60, threshold: int = 5,
+                         cooldown_s: int = 10) -> DataFrame:
+    """The live detector's rule replayed in batch over the topic's arrival times: the alerts
+    the streaming detector must produce, used to backfill or audit it."""
+    keyed = _keyed_arrivals(spark, base)
+    alerts = burst_alerts(keyed, "district_key", "_us", ARRIVAL_ORDER, window_s * SECOND_US,
+                          threshold, cooldown_s * SECOND_US)
+    return alert_record(alerts, "district_key", "timestamp", threshold)
+
+
+_ARRIVAL_TIMED = f"""{_MESSAGES}, {_DISTINCT},
+timed AS (SELECT coalesce(json_extract_string(doc, '$.district'), '000') AS k, ts, "partition", "offset"
+          FROM dmsg WHERE doc IS NOT NULL)"""
+
+ARRIVAL_BURST_ALERTS_SQL = burst_oracle_sql(
+    _ARRIVAL_TIMED, '"partition", "offset"', 60 * SECOND_US, 5, 10 * SECOND_US)
