@@ -237,14 +237,14 @@ def top_stored_rates(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return top_k(rates, [F.desc("arrest_rate"), F.asc_nulls_first("crime_type")], k)
 
 
-STORED_RATES_SQL = """
+ARREST_RATES_TABLE_SQL = """
 SELECT Primary_Type AS crime_type, count(*) AS total_crimes,
        count(*) FILTER (WHERE Arrest = 'true') AS total_arrests,
        CAST(round(count(*) FILTER (WHERE Arrest = 'true') / count(*) * 100, 2) AS DECIMAL(10,2)) AS arrest_rate
 FROM crime_records GROUP BY 1
 """
 
-TOP_STORED_RATES_SQL = STORED_RATES_SQL.rstrip() + """
+TOP_STORED_RATES_SQL = ARREST_RATES_TABLE_SQL.rstrip() + """
 ORDER BY arrest_rate DESC, crime_type ASC NULLS FIRST LIMIT 10
 """
 

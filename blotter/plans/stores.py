@@ -10,7 +10,7 @@ from blotter.functions.times import parse_time
 from blotter.operators import incidents as inc
 from blotter.operators.revisions import merge_revisions
 from blotter.plans.common import default_store
-from blotter.plans.reports import STORED_RATES_SQL, stored_rates
+from blotter.plans.reports import ARREST_RATES_TABLE_SQL, stored_rates
 from blotter.session import shared_dir
 from blotter.sources.stores import JdbcStore, ParquetStore
 from blotter.sources.tables import read_table
@@ -78,4 +78,4 @@ def store_arrest_rates(spark: SparkSession, base: str,
     return store.read(spark, "arrest_rates")
 
 
-STORE_ARREST_RATES_SQL = STORED_RATES_SQL
+STORE_ARREST_RATES_SQL = ARREST_RATES_TABLE_SQL
