@@ -58,11 +58,14 @@ def _greedy_cooldown(time_us: str, order: Sequence[str], cooldown_us: int):
 
 
 def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str],
-             cooldown_us: int, bucket_us: int = DAY_US, count: str = "event_count") -> DataFrame:
+             cooldown_us: int, bucket_us: int = DAY_US, count: str = "event_count",
+             max_run: int = 1_000_000) -> DataFrame:
     """Keep the candidates that alert under a mute of [t, t + cooldown) after each alert.
 
     Rows equal in time and ``order`` (exact repeats) are ordered by their trailing ``count``,
-    which is their position, so every step sees the same sequence.
+    which is their position, so every step sees the same sequence. Runs of up to ``max_run``
+    candidates get one greedy pass in a single task; longer runs (a district that stays above
+    the threshold for a long time) are resolved by ``chain_alerts`` without collecting them.
     """
     order = [*order, count]
     near = trailing_count(candidates, key, time_us, order, cooldown_us, out="_near",
@@ -73,16 +76,67 @@ def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str]
     shared_dir(candidates.sparkSession)
     starts = starts.checkpoint(eager=True)
     runs = running_sum(starts, key, time_us, order, "_start", out="_run", bucket_us=bucket_us)
-    runs = runs.drop("_start")
-    schema = StructType([f for f in runs.schema.fields])
-    alerts = runs.groupBy(key, "_run").applyInPandas(
-        _greedy_cooldown(time_us, order, cooldown_us), schema)
-    return alerts.drop("_run")
+    sizes = runs.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_run_size"))
+    sized = runs.join(sizes, [key, "_run"], "inner").checkpoint(eager=True)
+    fields = [f for f in runs.schema.fields if f.name not in ("_start", "_run_size")]
+    short = sized.filter(F.col("_run_size") <= max_run).select(*[f.name for f in fields])
+    alerts = short.groupBy(key, "_run").applyInPandas(
+        _greedy_cooldown(time_us, order, cooldown_us), StructType(fields))
+    longest = sized.agg(F.max("_run_size")).collect()[0][0] or 0
+    result = alerts.drop("_run")
+    if longest > max_run:
+        long_runs = sized.filter(F.col("_run_size") > max_run)
+        chained = chain_alerts(long_runs, key, time_us, order, cooldown_us, longest, bucket_us)
+        result = result.unionByName(chained.select(*result.columns))
+    return result
+
+
+def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str], cooldown_us: int,
+                 longest: int, bucket_us: int = DAY_US) -> DataFrame:
+    """The greedy cooldown over long runs, computed in parallel by pointer doubling.
+
+    Each candidate v links to ``next(v)``, the first candidate at or after t(v) + cooldown; the
+    alerts of a run are exactly the chain of links from its first candidate. The link is found
+    with a leading-window count (a trailing count on negated time). Jump tables
+    ``J_k(v) = next^(2^k)(v)`` are built by self-joins, each checkpointed so lineage stays
+    short, and the chain is marked from the run heads by applying the jumps from the largest
+    down. That takes about 2 log2(longest run) joins, none of which holds a run in one task.
+    """
+    spark = runs.sparkSession
+    numbered = running_count(runs, key, time_us, order, out="_pos", bucket_us=bucket_us)
+    numbered = numbered.withColumn("_neg_us", -F.col(time_us)).withColumn("_neg_pos", -F.col("_pos"))
+    lead = trailing_count(numbered, key, "_neg_us", ["_neg_pos"], cooldown_us, out="_lead",
+                          bucket_us=bucket_us)
+    nodes = lead.select(*[c for c in runs.columns if c != "_run_size"], "_pos",
+                        (F.col("_pos") + F.col("_lead")).alias("_next")).checkpoint(eager=True)
+    link = nodes.select(key, "_run", "_pos", "_next")
+    jumps = [link]
+    levels = max(1, int(longest).bit_length())
+    for _ in range(levels):
+        prev = jumps[-1]
+        a, b = prev.alias("a"), prev.alias("b")
+        nxt = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._run") == F.col("b._run"))
+                     & (F.col("a._next") == F.col("b._pos")), "left")
+        step = nxt.select(F.col(f"a.{key}").alias(key), F.col("a._run").alias("_run"),
+                          F.col("a._pos").alias("_pos"), F.col("b._next").alias("_next"))
+        step = step.checkpoint(eager=True)
+        jumps.append(step)
+        if step.filter(F.col("_next").isNotNull()).isEmpty():
+            break
+    marked = nodes.filter(F.col("_start") == 1).select(key, "_run", "_pos").checkpoint(eager=True)
+    for jump in reversed(jumps):
+        reached = marked.join(jump, [key, "_run", "_pos"], "inner").filter(F.col("_next").isNotNull())
+        # A jump may land in the next run; only positions inside the same run are alerts.
+        added = reached.select(key, "_run", F.col("_next").alias("_pos"))
+        marked = marked.unionByName(added).checkpoint(eager=True)
+    alerts = nodes.join(marked.dropDuplicates([key, "_run", "_pos"]), [key, "_run", "_pos"], "left_semi")
+    return alerts.drop("_pos", "_next", "_start", "_run_size", "_run")
 
 
 def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
                  window_us: int = 60 * SECOND_US, threshold: int = 5,
-                 cooldown_us: int = 10 * SECOND_US, bucket_us: int = DAY_US) -> DataFrame:
+                 cooldown_us: int = 10 * SECOND_US, bucket_us: int = DAY_US,
+                 max_run: int = 1_000_000) -> DataFrame:
     """Events that raise a burst alert, with their trailing count as ``event_count``.
 
     ``events`` needs the key, a time in microseconds and tie-breaking order columns; rows with a
@@ -90,7 +144,8 @@ def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str]
     """
     counted = trailing_count(events, key, time_us, order, window_us, bucket_us=bucket_us)
     candidates = counted.filter(F.col("event_count") >= threshold)
-    return cooldown(candidates, key, time_us, order, cooldown_us, bucket_us=bucket_us)
+    return cooldown(candidates, key, time_us, order, cooldown_us, bucket_us=bucket_us,
+                    max_run=max_run)
 
 
 def alert_record(df: DataFrame, key: str, ts: str, threshold: int, count: str = "event_count",

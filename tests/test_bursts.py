@@ -65,16 +65,31 @@ event_rows = st.lists(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(event_rows, st.sampled_from([60, 90, 400]))
-def test_bursts_match_brute_force(spark, raw, bucket_s):
-    # Seconds with sub-second jitter; a small bucket forces runs and windows across buckets.
+@given(event_rows, st.sampled_from([60, 90, 400]), st.sampled_from([1_000_000, 2]))
+def test_bursts_match_brute_force(spark, raw, bucket_s, max_run):
+    # Seconds with sub-second jitter; a small bucket forces runs and windows across buckets,
+    # and a small max_run sends long runs through the parallel chain.
     rows = [(k, s * S // 4 + j, f"{n:05d}") for n, (k, s, j) in enumerate(raw)]
     expected = brute_bursts(rows, 20 * S, 3, 7 * S)
     got = _alerts(_events(spark, rows), window_us=20 * S, threshold=3, cooldown_us=7 * S,
-                  bucket_us=bucket_s * S)
+                  bucket_us=bucket_s * S, max_run=max_run)
     assert got == expected
 
 
+@pytest.mark.parametrize("seconds,expected", CASES)
+def test_burst_cases_through_the_chain(spark, seconds, expected):
+    rows = [("d", s * S, f"{i:04d}") for i, s in enumerate(seconds)]
+    assert _alerts(_events(spark, rows), max_run=0) == [("d", s * S, n) for s, n in expected]
+
+
+def test_dense_run_through_the_chain(spark):
+    # A district above the threshold for ten minutes, one event every 0.3 s.
+    rows = [("d", i * 300_000, f"{i:05d}") for i in range(2000)] + [("e", 5 * S, "e")]
+    expected = brute_bursts(rows, 60 * S, 5, 10 * S)
+    assert _alerts(_events(spark, rows), max_run=100) == expected
+    assert _alerts(_events(spark, rows)) == expected
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(event_rows)
 def test_counts_ignore_bucketing(spark, raw):
