@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from blotter.functions.values import district_int
 from blotter.session import shared_dir
 from blotter.operators.windows import (
-    DAY_US,
+    BUCKET_US,
     SECOND_US,
     floor_div,
     running_count,
@@ -58,7 +58,7 @@ def _greedy_cooldown(time_us: str, order: Sequence[str], cooldown_us: int):
 
 
 def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str],
-             cooldown_us: int, bucket_us: int = DAY_US, count: str = "event_count",
+             cooldown_us: int, bucket_us: int = BUCKET_US, count: str = "event_count",
              max_run: int = 1_000_000) -> DataFrame:
     """Keep the candidates that alert under a mute of [t, t + cooldown) after each alert.
 
@@ -92,7 +92,7 @@ def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str]
 
 
 def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str], cooldown_us: int,
-                 longest: int, bucket_us: int = DAY_US) -> DataFrame:
+                 longest: int, bucket_us: int = BUCKET_US) -> DataFrame:
     """The greedy cooldown over long runs, computed in parallel by pointer doubling.
 
     Each candidate v links to ``next(v)``, the first candidate at or after t(v) + cooldown; the
@@ -135,7 +135,7 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
 
 def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
                  window_us: int = 60 * SECOND_US, threshold: int = 5,
-                 cooldown_us: int = 10 * SECOND_US, bucket_us: int = DAY_US,
+                 cooldown_us: int = 10 * SECOND_US, bucket_us: int = BUCKET_US,
                  max_run: int = 1_000_000) -> DataFrame:
     """Events that raise a burst alert, with their trailing count as ``event_count``.
 
@@ -202,7 +202,7 @@ def hopping_alerts(events: DataFrame, key: str, time_us: str, length_us: int = 5
 
 
 def cumulative_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
-                      threshold: int = 100, bucket_us: int = DAY_US) -> DataFrame:
+                      threshold: int = 100, bucket_us: int = BUCKET_US) -> DataFrame:
     """Every event numbered above ``threshold`` within its key; there is no cooldown."""
     numbered = running_count(events, key, time_us, order, bucket_us=bucket_us)
     return numbered.filter(F.col("event_count") > threshold)

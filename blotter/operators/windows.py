@@ -6,7 +6,7 @@ hold a large share of all rows. These operators partition by (key, time bucket)
 - running counts number rows inside each bucket and add the sizes of the key's earlier
   buckets, taken from a small per-bucket aggregate;
 - trailing counts copy the last ``window`` of each bucket into the next one as context rows,
-  count inside the bucket, and drop the copies.
+  count inside the bucket, and drop the copies (buckets are never shorter than the window).
 
 Both give exactly the result of one window over the whole key. Times are microseconds since the
 epoch, and every order has explicit tie-breakers so that results do not depend on partitioning.
@@ -19,8 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_US = 86_400_000_000
 SECOND_US = 1_000_000
+HOUR_US = 3_600 * SECOND_US
+DAY_US = 24 * HOUR_US
+
+# Time buckets of an hour: a district's hour is a modest task even for the busiest district,
+# and a 60-second window copies under 2% of the rows into the next bucket.
+BUCKET_US = HOUR_US
 
 _BUCKET = "_bucket"
 _CONTEXT = "_context"
@@ -37,7 +42,7 @@ def _bucket_of(time_us: str, bucket_us: int) -> Column:
 
 
 def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str], window_us: int,
-                   out: str = "event_count", bucket_us: int = DAY_US) -> DataFrame:
+                   out: str = "event_count", bucket_us: int = BUCKET_US) -> DataFrame:
     """For each row at time t, the key's rows with time in (t - window, t], ties up to itself.
 
     Ties at t are ordered by ``order``; rows after the current one in that order are not
@@ -59,7 +64,7 @@ def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str],
 
 
 def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], value: str | None,
-                out: str = "event_count", bucket_us: int = DAY_US) -> DataFrame:
+                out: str = "event_count", bucket_us: int = BUCKET_US) -> DataFrame:
     """Cumulative sum of ``value`` (a count of rows when None) per key in (time, order) order."""
     term = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
     with_bucket = df.withColumn(_BUCKET, _bucket_of(time_us, bucket_us)).withColumn("_term", term)
@@ -83,6 +88,6 @@ def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], val
 
 
 def running_count(df: DataFrame, key: str, time_us: str, order: Sequence[str],
-                  out: str = "event_count", bucket_us: int = DAY_US) -> DataFrame:
+                  out: str = "event_count", bucket_us: int = BUCKET_US) -> DataFrame:
     """Position of each row within its key in (time, order) order, from 1."""
     return running_sum(df, key, time_us, order, None, out=out, bucket_us=bucket_us)

@@ -150,8 +150,12 @@ def arrest_rates_by_type_district_race(spark: SparkSession, base: str) -> DataFr
                      .select(F.col("CASE_NUMBER").alias("Case_Number"),
                              F.upper(F.trim("RACE")).alias("race"))
                      .dropDuplicates(["Case_Number", "race"]))
-    joined = df.select("Case_Number", "Primary_Type", "District", "Arrest").join(
-        races, "Case_Number", "left")
+    used = df.select("Case_Number", "Primary_Type", "District", "Arrest")
+    # Incidents without a case number match nothing; they bypass the join instead of all
+    # landing in one shuffle partition.
+    unmatched = used.filter(F.col("Case_Number").isNull()).withColumn("race", F.lit(None).cast("string"))
+    joined = used.filter(F.col("Case_Number").isNotNull()).join(races, "Case_Number", "left") \
+        .unionByName(unmatched)
     grouped = rate_by(joined, [F.col("Primary_Type").alias("crime_type"),
                                F.col("District").alias("district"), "race"],
                       total="total_crimes", arrests="total_arrests", decimal=(5, 2))

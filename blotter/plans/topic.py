@@ -64,8 +64,8 @@ _DISTINCT = """dmsg AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM
 
 def key_by_district(spark: SparkSession, base: str) -> DataFrame:
     """Distinct JSON-object records with their district key ('000' when absent or null)."""
-    keyed = tp.keyed_messages(tp.distinct_records(_records(spark, base)))
-    return keyed.select("partition", "offset", "timestamp", "district_key")
+    keyed = tp.keyed_messages(_records(spark, base))
+    return tp.once(keyed, ["partition", "offset", "timestamp", "district_key"]).drop("topic")
 
 
 KEY_BY_DISTRICT_SQL = f"""
@@ -78,9 +78,9 @@ FROM dmsg WHERE doc IS NOT NULL
 
 def running_district_count(spark: SparkSession, base: str) -> DataFrame:
     """Valid distinct messages numbered within their district in arrival order."""
-    valid = tp.valid_messages(tp.distinct_records(_records(spark, base)))
-    timed = valid.select("partition", "offset", "timestamp", "district_key",
-                         F.unix_micros("timestamp").alias("_us"))
+    valid = tp.valid_messages(_records(spark, base))
+    timed = tp.once(valid, ["partition", "offset", "timestamp", "district_key"]) \
+        .withColumn("_us", F.unix_micros("timestamp"))
     counted = running_count(timed, "district_key", "_us", ARRIVAL_ORDER)
     return counted.select("partition", "offset", "timestamp", "district_key", "event_count")
 
@@ -95,9 +95,9 @@ FROM v
 
 
 def _keyed_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    keyed = tp.keyed_messages(tp.distinct_records(_records(spark, base)))
-    return keyed.select("partition", "offset", "timestamp", "district_key", "_event",
-                        F.unix_micros("timestamp").alias("_us"))
+    keyed = tp.keyed_messages(_records(spark, base)).withColumn("_date", F.col("_event.date"))
+    distinct = tp.once(keyed, ["partition", "offset", "timestamp", "district_key", "_date"])
+    return distinct.withColumn("_us", F.unix_micros("timestamp"))
 
 
 def trailing_district_count(spark: SparkSession, base: str, window_s: int = 60) -> DataFrame:
@@ -124,7 +124,7 @@ def event_time_burst_alerts(spark: SparkSession, base: str, window_s: int = 60,
                             threshold: int = 5, cooldown_s: int = 10) -> DataFrame:
     """The burst rule on topic messages by their reported incident time (the ``date`` field),
     ties ordered by arrival; messages whose date does not parse are skipped."""
-    keyed = _keyed_arrivals(spark, base).withColumn("ts", parse_time(F.col("_event.date")))
+    keyed = _keyed_arrivals(spark, base).withColumn("ts", parse_time(F.col("_date")))
     timed = keyed.filter(F.col("ts").isNotNull()).select(
         "district_key", "ts", F.unix_micros("ts").alias("_t"), F.col("_us").alias("_arrival"),
         "partition", "offset")

@@ -68,6 +68,17 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Project ``columns`` (which must include the record id) and keep one row per record.
+
+    Copies of a record are identical rows, so a plain distinct over the projection keeps one
+    per record; unlike a first-value aggregate over the raw bytes it is a hash aggregation with
+    map-side combining, and it shuffles only the projected columns.
+    """
+    missing = [c for c in RECORD_ID if c not in columns]
+    return df.select(*columns, *missing).distinct()
+
+
 def with_message(records: DataFrame) -> DataFrame:
     """Adds ``_text`` (valid UTF-8 or NULL), ``_is_object`` and ``_event`` (the parsed fields)."""
     text = utf8_text("value")
