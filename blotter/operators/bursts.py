@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.values import district_int
+from blotter.operators.counts import over_threshold
 from blotter.session import shared_dir
 from blotter.operators.windows import (
     BUCKET_US,
@@ -143,7 +144,7 @@ def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str]
     NULL time must already be removed.
     """
     counted = trailing_count(events, key, time_us, order, window_us, bucket_us=bucket_us)
-    candidates = counted.filter(F.col("event_count") >= threshold)
+    candidates = over_threshold(counted, threshold, inclusive=True)
     return cooldown(candidates, key, time_us, order, cooldown_us, bucket_us=bucket_us,
                     max_run=max_run)
 
@@ -189,7 +190,7 @@ def hopping_alerts(events: DataFrame, key: str, time_us: str, length_us: int = 5
                    slide_us: int = MINUTE_US, threshold: int = 100) -> DataFrame:
     """One alert per key and hopping window holding more than ``threshold`` rows."""
     counts = hopping_counts(events, key, time_us, length_us, slide_us)
-    hot = counts.filter(F.col("event_count") > threshold)
+    hot = over_threshold(counts, threshold, inclusive=False)
     return hot.select(
         F.col(key).alias("district_key"),
         district_int(key).alias("district"),
@@ -205,4 +206,4 @@ def cumulative_alerts(events: DataFrame, key: str, time_us: str, order: Sequence
                       threshold: int = 100, bucket_us: int = BUCKET_US) -> DataFrame:
     """Every event numbered above ``threshold`` within its key; there is no cooldown."""
     numbered = running_count(events, key, time_us, order, bucket_us=bucket_us)
-    return numbered.filter(F.col("event_count") > threshold)
+    return over_threshold(numbered, threshold, inclusive=False)

@@ -42,6 +42,18 @@ def rate_by(df: DataFrame, keys: Sequence[str | Column], arrest: str = "Arrest",
     return grouped.withColumn(rate, value)
 
 
+def min_support(df: DataFrame, n: int, total: str = "total") -> DataFrame:
+    """Groups with more than ``n`` rows (a HAVING on the group total)."""
+    return df.filter(F.col(total) > n)
+
+
+def over_threshold(df: DataFrame, threshold: int, inclusive: bool = True,
+                   count: str = "event_count") -> DataFrame:
+    """Rows whose ``count`` reaches ``threshold`` (``>=``), or exceeds it when not inclusive."""
+    c = F.col(count)
+    return df.filter(c >= threshold if inclusive else c > threshold)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in ``order``; Spark plans this as a per-task top-k and one merge."""
     return df.orderBy(*order).limit(k)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import alerts as al
 from blotter.plans.common import default_store
-from blotter.plans.reports import stored_rates, top_k
+from blotter.operators.counts import top_k
+from blotter.plans.reports import stored_rates
 from blotter.sources.stores import JdbcStore, ParquetStore
 from blotter.sources.tables import read_table
 

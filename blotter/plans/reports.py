@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions.values import district_int, finite_double
 from blotter.functions.json import json_object
 from blotter.operators import incidents as inc
-from blotter.operators.counts import count_by, pearson, rate_by, top_k
+from blotter.operators.counts import count_by, min_support, pearson, rate_by, top_k
 from blotter.operators.revisions import head_sample as ordered_head
 from blotter.sources.tables import DECLARED_COLUMNS, bind_columns, read_table
 
@@ -220,7 +220,7 @@ ORDER BY count DESC, district ASC NULLS FIRST LIMIT 15
 
 def top_arrest_types(spark: SparkSession, base: str, min_total: int = 100, k: int = 10) -> DataFrame:
     """The k types with the highest arrest rate among types with more than ``min_total`` rows."""
-    rates = type_rates(_incidents(spark, base)).filter(F.col("total") > min_total)
+    rates = min_support(type_rates(_incidents(spark, base)), min_total)
     return top_k(rates, [F.desc("arrest_rate"), F.asc_nulls_first("primary_type")], k)
 
 
@@ -348,7 +348,7 @@ def _report(df: DataFrame, min_total: int, district_k: int,
             district_names: tuple[str, str, str, str]) -> IncidentReport:
     district, total, arrests, rate = district_names
     types = count_by(df, "Primary_Type", "primary_type")
-    per_type = type_rates(df).filter(F.col("total") > min_total)
+    per_type = min_support(type_rates(df), min_total)
     districts = count_by(df, "District", "district")
     per_district = rate_by(df, [F.col("District").alias(district)], total=total, arrests=arrests,
                            rate=rate)

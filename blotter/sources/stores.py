@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.json import json_object
+from blotter.functions.json import iso_local_time, json_object
 
 
 @dataclass
@@ -26,10 +27,14 @@ class ParquetStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        """Replace the table. A partitioned write is rebalanced on its partition columns first:
+        adaptive execution then cuts output partitions to the advisory size and splits a
+        skewed folder, instead of every task writing a small file into every folder."""
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+            df = df.hint("rebalance", *partition_by)
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        else:
+            df.write.mode("overwrite").parquet(self.path(name))
 
     def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Idempotent append for a micro-batch: the batch's own folder is replaced."""
@@ -43,10 +48,11 @@ class ParquetStore:
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        try:
+            spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        return True
 
 
 @dataclass
@@ -76,7 +82,8 @@ class JdbcStore:
         """Append the rows whose ``key`` the table does not hold yet (replays add nothing)."""
         try:
             existing = self.read(spark, name).select(key)
-        except Exception:  # the table does not exist yet
+            existing.schema
+        except AnalysisException:
             self.append(df, name)
             return
         self.append(df.join(existing, key, "left_anti"), name)
@@ -110,9 +117,7 @@ class MessageSink:
         target = f"{self.path.rstrip('/')}/{self.topic}"
         if batch_id is not None:
             target = f"{target}/batch_id={batch_id}"
-            values.write.mode("overwrite").format(self.fmt).options(**self.options).save(target)
-        else:
-            values.write.mode("overwrite").format(self.fmt).options(**self.options).save(target)
+        values.write.mode("overwrite").format(self.fmt).options(**self.options).save(target)
 
 
 @dataclass
@@ -134,8 +139,6 @@ class DocumentLog:
 
 def alert_documents(alerts: DataFrame) -> DataFrame:
     """Alerts as JSON documents with their deterministic ``alert_id``."""
-    from blotter.functions.json import iso_local_time
-
     return alerts.select(
         "alert_id",
         json_object({
