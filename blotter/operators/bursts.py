@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.values import district_int
 from blotter.operators.counts import over_threshold
-from blotter.session import shared_dir
+from blotter.session import stage
 from blotter.operators.windows import (
     BUCKET_US,
     SECOND_US,
@@ -42,18 +42,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MINUTE_US = 60 * SECOND_US
 
 
-def _greedy_cooldown(time_us: str, order: Sequence[str], cooldown_us: int):
-    sort_cols = [time_us, *order]
+def _greedy_cooldown(key: str, time_us: str, cooldown_us: int):
+    """A greedy pass over partitions sorted by (key, run, time, order).
 
-    def select_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort")
-        times = pdf[time_us].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(times), dtype=bool)
-        i = 0
-        while i < len(times):
-            keep[i] = True
-            i = int(np.searchsorted(times, times[i] + cooldown_us, side="left"))
-        return pdf[keep]
+    Rows arrive as Arrow batches in partition order; a run may continue from one batch into
+    the next, so the key, run and last alert time are carried across batches.
+    """
+
+    def select_alerts(batches):
+        carry = (None, None, None)  # key, run, last alert time
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            keys = pdf[key].to_numpy(dtype=object)
+            runs = pdf["_run"].to_numpy(dtype=np.int64)
+            times = pdf[time_us].to_numpy(dtype=np.int64)
+            change = np.ones(n, dtype=bool)
+            change[1:] = (runs[1:] != runs[:-1]) | (keys[1:] != keys[:-1])
+            starts = np.flatnonzero(change)
+            ends = np.append(starts[1:], n)
+            continues = carry[2] is not None and keys[0] == carry[0] and runs[0] == carry[1]
+            keep = np.zeros(n, dtype=bool)
+            # A run of one candidate that does not continue a carried run always alerts.
+            single = (ends - starts) == 1
+            if continues:
+                single[0] = False
+            keep[starts[single]] = True
+            last = None
+            for j in np.flatnonzero(~single):
+                s, e = int(starts[j]), int(ends[j])
+                seg = times[s:e]
+                last = carry[2] if (j == 0 and continues) else None
+                i = 0 if last is None else int(np.searchsorted(seg, last + cooldown_us, side="left"))
+                while i < e - s:
+                    keep[s + i] = True
+                    last = int(seg[i])
+                    i = int(np.searchsorted(seg, last + cooldown_us, side="left"))
+            tail_start = int(starts[-1])
+            if single[-1]:
+                last = int(times[tail_start])
+            elif len(starts) == 1 and continues and last is None:
+                last = carry[2]
+            carry = (keys[-1], int(runs[-1]), last)
+            yield pdf[keep]
 
     return select_alerts
 
@@ -73,16 +105,15 @@ def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str]
                           bucket_us=bucket_us)
     starts = near.withColumn("_start", (F.col("_near") == 1).cast("long")).drop("_near")
     # Numbering the runs reads the flagged candidates twice (per-bucket sizes, then offsets);
-    # a checkpoint on the shared folder keeps the windows above from being computed twice.
-    shared_dir(candidates.sparkSession)
-    starts = starts.checkpoint(eager=True)
+    # staging them keeps the windows above from being computed twice.
+    starts = stage(starts, "burst-candidates")
     runs = running_sum(starts, key, time_us, order, "_start", out="_run", bucket_us=bucket_us)
     sizes = runs.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_run_size"))
-    sized = runs.join(sizes, [key, "_run"], "inner").checkpoint(eager=True)
+    sized = stage(runs.join(sizes, [key, "_run"], "inner"), "burst-runs")
     fields = [f for f in runs.schema.fields if f.name not in ("_start", "_run_size")]
     short = sized.filter(F.col("_run_size") <= max_run).select(*[f.name for f in fields])
-    alerts = short.groupBy(key, "_run").applyInPandas(
-        _greedy_cooldown(time_us, order, cooldown_us), StructType(fields))
+    ordered = short.repartition(key, "_run").sortWithinPartitions(key, "_run", time_us, *order)
+    alerts = ordered.mapInPandas(_greedy_cooldown(key, time_us, cooldown_us), StructType(fields))
     longest = sized.agg(F.max("_run_size")).collect()[0][0] or 0
     result = alerts.drop("_run")
     if longest > max_run:
@@ -99,7 +130,7 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
     Each candidate v links to ``next(v)``, the first candidate at or after t(v) + cooldown; the
     alerts of a run are exactly the chain of links from its first candidate. The link is found
     with a leading-window count (a trailing count on negated time). Jump tables
-    ``J_k(v) = next^(2^k)(v)`` are built by self-joins, each checkpointed so lineage stays
+    ``J_k(v) = next^(2^k)(v)`` are built by self-joins, each staged so lineage stays
     short, and the chain is marked from the run heads by applying the jumps from the largest
     down. That takes about 2 log2(longest run) joins, none of which holds a run in one task.
     """
@@ -109,7 +140,8 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
     lead = trailing_count(numbered, key, "_neg_us", ["_neg_pos"], cooldown_us, out="_lead",
                           bucket_us=bucket_us)
     nodes = lead.select(*[c for c in runs.columns if c != "_run_size"], "_pos",
-                        (F.col("_pos") + F.col("_lead")).alias("_next")).checkpoint(eager=True)
+                        (F.col("_pos") + F.col("_lead")).alias("_next"))
+    nodes = stage(nodes, "chain-nodes")
     link = nodes.select(key, "_run", "_pos", "_next")
     jumps = [link]
     levels = max(1, int(longest).bit_length())
@@ -120,16 +152,16 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
                      & (F.col("a._next") == F.col("b._pos")), "left")
         step = nxt.select(F.col(f"a.{key}").alias(key), F.col("a._run").alias("_run"),
                           F.col("a._pos").alias("_pos"), F.col("b._next").alias("_next"))
-        step = step.checkpoint(eager=True)
+        step = stage(step, "chain-jump")
         jumps.append(step)
         if step.filter(F.col("_next").isNotNull()).isEmpty():
             break
-    marked = nodes.filter(F.col("_start") == 1).select(key, "_run", "_pos").checkpoint(eager=True)
+    marked = stage(nodes.filter(F.col("_start") == 1).select(key, "_run", "_pos"), "chain-marked")
     for jump in reversed(jumps):
         reached = marked.join(jump, [key, "_run", "_pos"], "inner").filter(F.col("_next").isNotNull())
         # A jump may land in the next run; only positions inside the same run are alerts.
         added = reached.select(key, "_run", F.col("_next").alias("_pos"))
-        marked = marked.unionByName(added).checkpoint(eager=True)
+        marked = stage(marked.unionByName(added), "chain-marked")
     alerts = nodes.join(marked.dropDuplicates([key, "_run", "_pos"]), [key, "_run", "_pos"], "left_semi")
     return alerts.drop("_pos", "_next", "_start", "_run_size", "_run")
 

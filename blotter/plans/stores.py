@@ -11,7 +11,7 @@ from blotter.operators import incidents as inc
 from blotter.operators.revisions import merge_revisions
 from blotter.plans.common import default_store
 from blotter.plans.reports import ARREST_RATES_TABLE_SQL, stored_rates
-from blotter.session import shared_dir
+from blotter.session import stage
 from blotter.sources.stores import JdbcStore, ParquetStore
 from blotter.sources.tables import read_table
 
@@ -38,15 +38,14 @@ def merge_incident_revisions(spark: SparkSession, base: str,
                              store: ParquetStore | None = None) -> DataFrame:
     """Upsert the export into the current-version table: one row per ID, revised last.
 
-    The merged result is checkpointed to the shared folder before it replaces the stored table,
-    so the overwrite never reads the files it is replacing. Merging the same input again
-    changes nothing.
+    The merged result is staged in the shared folder before it replaces the stored table, so
+    the overwrite never reads the files it is replacing. Merging the same input again changes
+    nothing.
     """
     store = store or default_store(spark, base)
-    shared_dir(spark)
     incoming = read_table(spark, base, "crime_records")
     stored = store.read(spark, "incidents_current") if store.exists(spark, "incidents_current") else None
-    merged = merge_revisions(stored, incoming).checkpoint(eager=True)
+    merged = stage(merge_revisions(stored, incoming), "merged-incidents")
     store.overwrite(merged, "incidents_current")
     return store.read(spark, "incidents_current")
 

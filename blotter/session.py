@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -60,3 +61,15 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input, so a rerun resumes instead of starting over."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/blotter/{job}/{digest}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage of an intermediate that later steps read more than once: it is
+    computed a single time, survives the loss of executors, and re-reads are column-pruned.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/blotter/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -125,3 +125,16 @@ def test_hopping_windows(spark):
     assert len(out) == 5 and all(r["event_count"] == 101 for r in out)
     assert [int(s.timestamp()) for s in starts] == [360, 420, 480, 540, 600]
     assert all(int(r["timestamp"].timestamp()) == int(r["window_start"].timestamp()) + 300 for r in out)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(event_rows)
+def test_runs_split_across_arrow_batches(spark, raw):
+    rows = [(k, s * S // 4 + j, f"{n:05d}") for n, (k, s, j) in enumerate(raw)]
+    expected = brute_bursts(rows, 20 * S, 3, 7 * S)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = _alerts(_events(spark, rows), window_us=20 * S, threshold=3, cooldown_us=7 * S)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == expected
