@@ -33,14 +33,14 @@ def _split_topic(src, dest, parts):
     return paths
 
 
-@pytest.fixture(scope="module")
-def topic_parts(data_root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def topic_parts(request, data_root):
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="blotter-topic-")
-    src = os.path.join(data_root, "sf0.01", "crime_topic.parquet")
+    src = os.path.join(data_root, request.param, "crime_topic.parquet")
     parts = _split_topic(src, folder, 4)
-    return os.path.join(data_root, "sf0.01"), parts
+    return os.path.join(data_root, request.param), parts
 
 
 def _stream_over(spark, files, folder):
