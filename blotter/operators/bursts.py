@@ -6,14 +6,14 @@ is not muted; an alert mutes the key for [t, t + cooldown), and muted events sti
 Whether an event alerts depends on the last *emitted* alert, which no window function
 expresses. The candidates (events at or above the threshold) are therefore split into runs
 wherever two consecutive candidates are at least a cooldown apart: the first candidate of a
-run always alerts, so runs are independent. Each run then gets one greedy pass, in parallel
-across runs.
+run always alerts, so runs are independent. Runs up to a size bound get one greedy pass each,
+many runs per task; longer runs are resolved by pointer doubling over "next alert" links, so no
+run is ever gathered into one task. Keys must not be NULL; callers substitute a default key.
 """
 
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Sequence
 
 import numpy as np
@@ -79,11 +79,8 @@ def _greedy_cooldown(key: str, time_us: str, cooldown_us: int):
                     keep[s + i] = True
                     last = int(seg[i])
                     i = int(np.searchsorted(seg, last + cooldown_us, side="left"))
-            tail_start = int(starts[-1])
             if single[-1]:
-                last = int(times[tail_start])
-            elif len(starts) == 1 and continues and last is None:
-                last = carry[2]
+                last = int(times[starts[-1]])
             carry = (keys[-1], int(runs[-1]), last)
             yield pdf[keep]
 
@@ -134,7 +131,6 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
     short, and the chain is marked from the run heads by applying the jumps from the largest
     down. That takes about 2 log2(longest run) joins, none of which holds a run in one task.
     """
-    spark = runs.sparkSession
     numbered = running_count(runs, key, time_us, order, out="_pos", bucket_us=bucket_us)
     numbered = numbered.withColumn("_neg_us", -F.col(time_us)).withColumn("_neg_pos", -F.col("_pos"))
     lead = trailing_count(numbered, key, "_neg_us", ["_neg_pos"], cooldown_us, out="_lead",
