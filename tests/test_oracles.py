@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL in DuckDB over the odd tables (NULLs,
+"""Each query with oracle SQL beside it equals that SQL in DuckDB over the odd tables (NULLs,
 repeated rows and keys) and the smallest scale."""
 
 import datetime
