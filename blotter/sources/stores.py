@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +60,16 @@ class ParquetStore:
 class JdbcStore:
     """Result tables in a database reached through a JDBC URL.
 
-    ``column_types`` maps a table to ``createTableColumnTypes`` text, used when an overwrite
-    creates the table (for example ``"severity VARCHAR(20)"``).
+    ``column_types`` maps a table to ``createTableColumnTypes`` text, used when a write creates
+    the table (for example ``"severity VARCHAR(20)"``). ``batch_key`` names the column that
+    identifies a row of a stream batch (``alert_id`` for alerts), so that a replayed batch
+    appends only rows the table does not hold yet.
     """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     column_types: dict[str, str] = field(default_factory=dict)
+    batch_key: str | None = "alert_id"
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.format("jdbc").mode("overwrite").option("url", self.url) \
@@ -75,21 +79,28 @@ class JdbcStore:
         writer.save()
 
     def append(self, df: DataFrame, name: str) -> None:
-        df.write.format("jdbc").mode("append").option("url", self.url).option("dbtable", name) \
-          .options(**self.properties).save()
+        writer = df.write.format("jdbc").mode("append").option("url", self.url) \
+                   .option("dbtable", name).options(**self.properties)
+        if name in self.column_types:
+            writer = writer.option("createTableColumnTypes", self.column_types[name])
+        writer.save()
 
     def append_new(self, spark: SparkSession, df: DataFrame, name: str, key: str) -> None:
         """Append the rows whose ``key`` the table does not hold yet (replays add nothing)."""
         try:
             existing = self.read(spark, name).select(key)
-            existing.schema
-        except AnalysisException:
+        except (AnalysisException, Py4JJavaError):
+            # The table does not exist yet: this batch creates it.
             self.append(df, name)
             return
         self.append(df.join(existing, key, "left_anti"), name)
 
     def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
-        self.append(df, name)
+        """Append a stream batch; with ``batch_key`` set, rows already stored are skipped."""
+        if self.batch_key and self.batch_key in df.columns:
+            self.append_new(df.sparkSession, df, name, self.batch_key)
+        else:
+            self.append(df, name)
 
     def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
         return spark.read.format("jdbc").option("url", self.url).option("dbtable", name) \
@@ -130,11 +141,15 @@ class DocumentLog:
     options: dict[str, str] = field(default_factory=dict)
 
     def write_batch(self, documents: DataFrame, batch_id: int) -> None:
-        writer = documents.write.format(self.fmt).options(**self.options)
+        """Files: the batch's own folder is replaced. A document store: each document carries
+        ``_id`` = its alert id, so the connector replaces a replayed document instead of adding
+        a second one."""
         if self.fmt in ("json", "parquet", "text"):
-            writer.mode("overwrite").save(f"{self.path.rstrip('/')}/batch_id={batch_id}")
+            documents.write.format(self.fmt).options(**self.options).mode("overwrite") \
+                     .save(f"{self.path.rstrip('/')}/batch_id={batch_id}")
         else:
-            writer.mode("append").save()
+            keyed = documents.withColumn("_id", F.col("alert_id")) if "alert_id" in documents.columns else documents
+            keyed.write.format(self.fmt).options(**self.options).mode("append").save()
 
 
 def alert_documents(alerts: DataFrame) -> DataFrame:

@@ -49,3 +49,18 @@ def test_jdbc_store_with_embedded_derby(spark, scratch):
     assert [tuple(r) for r in back.collect()] == [("THEFT", 10, 2)]
     store.append_new(spark, df, "rates", "CRIME_TYPE" if "CRIME_TYPE" in back.columns else "crime_type")
     assert store.read(spark, "rates").count() == 2
+
+
+def test_fanout_to_jdbc_replay_adds_no_duplicates(spark, scratch):
+    rows = [("008", 8, datetime.datetime(2024, 1, 1, 0, 0, 4), 5, 5, "HIGH", "id-1"),
+            ("000", 0, datetime.datetime(2024, 1, 1, 0, 1, 4), 6, 5, "HIGH", "id-2")]
+    batch = spark.createDataFrame(rows, ALERT)
+    store = JdbcStore(f"jdbc:derby:{scratch}/alerts-db;create=true",
+                      {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+                      {"alerts": "district_key VARCHAR(64), severity VARCHAR(20), alert_id VARCHAR(64)"})
+    fanout = AlertFanout(store, DocumentLog(f"{scratch}/log"),
+                         MessageSink("crime_alerts", fmt="text", path=f"{scratch}/topics"))
+    fanout(batch, 0)
+    fanout(batch, 0)
+    fanout(batch.limit(1), 1)
+    assert store.read(spark, "alerts").count() == 2
