@@ -165,13 +165,14 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
 def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
                  window_us: int = 60 * SECOND_US, threshold: int = 5,
                  cooldown_us: int = 10 * SECOND_US, bucket_us: int = BUCKET_US,
-                 max_run: int = 1_000_000) -> DataFrame:
+                 max_run: int = 1_000_000, distinct_rows: bool = False) -> DataFrame:
     """Events that raise a burst alert, with their trailing count as ``event_count``.
 
     ``events`` needs the key, a time in microseconds and tie-breaking order columns; rows with a
-    NULL time must already be removed.
+    NULL time must already be removed. ``distinct_rows`` drops identical rows (copies) first.
     """
-    counted = trailing_count(events, key, time_us, order, window_us, bucket_us=bucket_us)
+    counted = trailing_count(events, key, time_us, order, window_us, bucket_us=bucket_us,
+                             distinct_rows=distinct_rows)
     candidates = over_threshold(counted, threshold, inclusive=True)
     return cooldown(candidates, key, time_us, order, cooldown_us, bucket_us=bucket_us,
                     max_run=max_run)

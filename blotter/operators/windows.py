@@ -42,11 +42,15 @@ def _bucket_of(time_us: str, bucket_us: int) -> Column:
 
 
 def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str], window_us: int,
-                   out: str = "event_count", bucket_us: int = BUCKET_US) -> DataFrame:
+                   out: str = "event_count", bucket_us: int = BUCKET_US,
+                   distinct_rows: bool = False) -> DataFrame:
     """For each row at time t, the key's rows with time in (t - window, t], ties up to itself.
 
     Ties at t are ordered by ``order``; rows after the current one in that order are not
     counted, so a burst of rows in the same instant is numbered 1, 2, 3, ...
+
+    With ``distinct_rows``, identical rows (redelivered copies) count once. Copies share key
+    and time, hence bucket, so they are removed inside the same shuffle that feeds the window.
     """
     bucket_us = max(bucket_us, window_us)
     bucket = _bucket_of(time_us, bucket_us)
@@ -55,6 +59,8 @@ def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str],
     spread = (df.withColumn(_BUCKET, bucket)
                 .withColumn(_CONTEXT, F.explode(copies))
                 .withColumn(_BUCKET, F.col(_BUCKET) + F.col(_CONTEXT).cast("long")))
+    if distinct_rows:
+        spread = spread.repartition(key, _BUCKET).distinct()
     part = Window.partitionBy(key, _BUCKET)
     position = F.row_number().over(part.orderBy(time_us, *order))
     expired = F.count(F.lit(1)).over(

@@ -95,16 +95,18 @@ FROM v
 
 
 def _keyed_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    keyed = tp.keyed_messages(_records(spark, base)).withColumn("_date", F.col("_event.date"))
-    distinct = tp.once(keyed, ["partition", "offset", "timestamp", "district_key", "_date"])
-    return distinct.withColumn("_us", F.unix_micros("timestamp"))
+    """JSON-object records keyed by district, copies still present: the windows below drop
+    them inside their own shuffle (``distinct_rows``)."""
+    keyed = tp.keyed_messages(_records(spark, base))
+    return keyed.select("topic", "partition", "offset", "timestamp", "district_key",
+                        F.col("_event.date").alias("_date"), F.unix_micros("timestamp").alias("_us"))
 
 
 def trailing_district_count(spark: SparkSession, base: str, window_s: int = 60) -> DataFrame:
     """For every distinct JSON-object message, its district's messages in the trailing window
     of arrival time, itself included; ties at the same instant count up to itself."""
     counted = trailing_count(_keyed_arrivals(spark, base), "district_key", "_us", ARRIVAL_ORDER,
-                             window_s * SECOND_US)
+                             window_s * SECOND_US, distinct_rows=True)
     return counted.select("partition", "offset", "timestamp", "district_key", "event_count")
 
 
@@ -127,9 +129,10 @@ def event_time_burst_alerts(spark: SparkSession, base: str, window_s: int = 60,
     keyed = _keyed_arrivals(spark, base).withColumn("ts", parse_time(F.col("_date")))
     timed = keyed.filter(F.col("ts").isNotNull()).select(
         "district_key", "ts", F.unix_micros("ts").alias("_t"), F.col("_us").alias("_arrival"),
-        "partition", "offset")
+        "topic", "partition", "offset")
     alerts = burst_alerts(timed, "district_key", "_t", ["_arrival", "partition", "offset"],
-                          window_s * SECOND_US, threshold, cooldown_s * SECOND_US)
+                          window_s * SECOND_US, threshold, cooldown_s * SECOND_US,
+                          distinct_rows=True)
     return alert_record(alerts, "district_key", "ts", threshold)
 
 
@@ -149,9 +152,9 @@ def arrival_burst_alerts(spark: SparkSession, base: str, window_s: int = 60, thr
                          cooldown_s: int = 10) -> DataFrame:
     """The live detector's rule replayed in batch over the topic's arrival times: the alerts
     the streaming detector must produce, used to backfill or audit it."""
-    keyed = _keyed_arrivals(spark, base)
+    keyed = _keyed_arrivals(spark, base).drop("_date")
     alerts = burst_alerts(keyed, "district_key", "_us", ARRIVAL_ORDER, window_s * SECOND_US,
-                          threshold, cooldown_s * SECOND_US)
+                          threshold, cooldown_s * SECOND_US, distinct_rows=True)
     return alert_record(alerts, "district_key", "timestamp", threshold)
 
 
