@@ -10,6 +10,7 @@ from blotter.functions.times import parse_time
 from blotter.operators.bursts import alert_record, burst_alerts
 from blotter.operators.windows import SECOND_US, running_count, trailing_count
 from blotter.plans.bursts import burst_oracle_sql
+from blotter.session import stage
 from blotter.sources import topic as tp
 from blotter.sources.tables import read_table
 
@@ -79,8 +80,10 @@ FROM dmsg WHERE doc IS NOT NULL
 def running_district_count(spark: SparkSession, base: str) -> DataFrame:
     """Valid distinct messages numbered within their district in arrival order."""
     valid = tp.valid_messages(_records(spark, base))
-    timed = tp.once(valid, ["partition", "offset", "timestamp", "district_key"]) \
-        .withColumn("_us", F.unix_micros("timestamp"))
+    # Numbering reads its input twice (per-bucket sizes, then positions); staging the distinct
+    # projection parses and deduplicates the topic once.
+    timed = stage(tp.once(valid, ["partition", "offset", "timestamp", "district_key"]),
+                  "valid-messages").withColumn("_us", F.unix_micros("timestamp"))
     counted = running_count(timed, "district_key", "_us", ARRIVAL_ORDER)
     return counted.select("partition", "offset", "timestamp", "district_key", "event_count")
 
