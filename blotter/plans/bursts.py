@@ -13,7 +13,7 @@ from blotter.operators.windows import SECOND_US
 from blotter.sources.tables import read_table
 
 
-def timed_incidents(spark: SparkSession, base: str) -> DataFrame:
+def _timed_incidents(spark: SparkSession, base: str) -> DataFrame:
     """Incidents with a parseable time: ``district_key`` (District, '000' when NULL), ``ID``,
     ``ts`` and ``_us`` (microseconds)."""
     df = read_table(spark, base, "crime_records")
@@ -26,7 +26,7 @@ def backfill_burst_alerts(spark: SparkSession, base: str, window_s: int = 60, th
                           cooldown_s: int = 10) -> DataFrame:
     """The burst rule over incident times: ``threshold`` or more incidents of a district within
     ``window_s`` seconds, muted for ``cooldown_s`` seconds after each alert."""
-    events = timed_incidents(spark, base)
+    events = _timed_incidents(spark, base)
     alerts = burst_alerts(events, "district_key", "_us", ["ID"], window_s * SECOND_US, threshold,
                           cooldown_s * SECOND_US)
     return alert_record(alerts, "district_key", "ts", threshold)
@@ -73,7 +73,7 @@ def hopping_alerts(spark: SparkSession, base: str, length_min: int = 5, slide_mi
                    threshold: int = 100) -> DataFrame:
     """The configured window rule: more than ``threshold`` incidents of a district in a
     ``length_min``-minute window sliding by ``slide_min`` minutes."""
-    events = timed_incidents(spark, base)
+    events = _timed_incidents(spark, base)
     return rules.hopping_alerts(events, "district_key", "_us", length_min * MINUTE_US,
                           slide_min * MINUTE_US, threshold)
 

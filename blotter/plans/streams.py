@@ -20,7 +20,7 @@ from blotter.streaming.jobs import StreamRun
 TOPIC_TABLE = "crime_topic.parquet"
 
 
-def topic_records(spark: SparkSession, base: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def _topic_records(spark: SparkSession, base: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The topic's records in ``base`` as a stream (files named like the topic table)."""
     ensure_utc(spark)
     return topic_stream(spark, path=base, fmt="parquet", glob=TOPIC_TABLE,
@@ -39,49 +39,49 @@ def _finish(queries) -> None:
 def stream_event_lines(spark: SparkSession, base: str) -> DataFrame:
     """Readable lines of every JSON-object record on the topic."""
     run = stream_run(spark, "event-lines", base)
-    _finish(jobs.event_lines(topic_records(spark, base), run))
+    _finish(jobs.event_lines(_topic_records(spark, base), run))
     return spark.read.parquet(run.store.path("lines"))
 
 
 def stream_running_count(spark: SparkSession, base: str) -> DataFrame:
     """The final never-evicted count of valid messages per district."""
     run = stream_run(spark, "running-count", base)
-    _finish(jobs.running_counts(topic_records(spark, base), run))
+    _finish(jobs.running_counts(_topic_records(spark, base), run))
     return jobs.latest_counts(spark, run)
 
 
 def stream_trailing_count(spark: SparkSession, base: str) -> DataFrame:
     """Every message with its district's count in the trailing 60 seconds of arrival time."""
     run = stream_run(spark, "trailing-count", base)
-    _finish(jobs.trailing_counts(topic_records(spark, base), run))
+    _finish(jobs.trailing_counts(_topic_records(spark, base), run))
     return spark.read.parquet(run.store.path("trailing"))
 
 
 def stream_hopping_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts of closed five-minute arrival windows with more than 100 messages of a district."""
     run = stream_run(spark, "hopping-alerts", base)
-    _finish(jobs.hopping_alerts(topic_records(spark, base), run))
+    _finish(jobs.hopping_alerts(_topic_records(spark, base), run))
     return spark.read.parquet(run.store.path("alerts"))
 
 
 def ingest_event_stream(spark: SparkSession, base: str) -> DataFrame:
     """The landed event table of 'ok' records; rejected records are in the quarantine."""
     run = stream_run(spark, "ingest", base)
-    _finish(jobs.ingest_events(topic_records(spark, base), run))
+    _finish(jobs.ingest_events(_topic_records(spark, base), run))
     return run.store.read(spark, "events")
 
 
 def topology_cumulative_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts on every valid message past a district's hundredth."""
     run = stream_run(spark, "cumulative-alerts", base)
-    _finish(jobs.cumulative_alerts(topic_records(spark, base), run))
+    _finish(jobs.cumulative_alerts(_topic_records(spark, base), run))
     return spark.read.parquet(run.store.path("alerts"))
 
 
 def live_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The live detector's alerts as delivered to the alert table."""
     run = stream_run(spark, "live-bursts", base)
-    _finish(jobs.live_burst_alerts(topic_records(spark, base), run))
+    _finish(jobs.live_burst_alerts(_topic_records(spark, base), run))
     alerts = run.store.read(spark, "alerts")
     return alerts.select("district_key", "district", "timestamp", "event_count", "threshold",
                          "severity", "alert_id")

@@ -66,6 +66,7 @@ def test_typed_incidents(spark, base):
                  parse_double(r["Latitude"]), parse_double(r["Longitude"]))
                 for r in _rows(base, "crime_records")]
     got = [tuple(r) for r in reports.typed_incidents(spark, base).collect()]
+
     def key(row):
         return tuple(str(x) for x in row)
 
