@@ -33,7 +33,12 @@ class HotspotFit:
 
 def fit_centers(points: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20,
                 tol: float = 1e-4) -> HotspotFit:
-    """Fit k-means on ``latitude, longitude`` (finite doubles) in plain degrees, Euclidean."""
+    """Fit k-means on ``latitude, longitude`` (finite doubles) in plain degrees, Euclidean.
+
+    With fewer distinct points than k there are fewer centres, and without points none.
+    """
+    if points.isEmpty():
+        return HotspotFit([], 0)
     features = points.select(
         array_to_vector(F.array(F.col("latitude"), F.col("longitude"))).alias("features"))
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
@@ -66,6 +71,8 @@ def nearest_center(centers: list[tuple[int, float, float]], lat: Column, lon: Co
 def hotspot_counts(points: DataFrame, fit: HotspotFit, spark: SparkSession,
                    digits: int | None = 6) -> DataFrame:
     """``cluster_id, latitude, longitude, crime_count``: centres with their assigned points."""
+    if not fit.centers:
+        return spark.createDataFrame([], "cluster_id int, latitude double, longitude double, crime_count int")
     assigned = points.select(
         nearest_center(fit.centers, F.col("latitude"), F.col("longitude")).alias("cluster_id"))
     counts = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("int").alias("crime_count"))

@@ -31,7 +31,8 @@ def store_typed_incidents(spark: SparkSession, base: str,
     store.overwrite(dated, "incidents", partition_by=["year", "month"])
     bad = raw.filter(parse_time("Date").isNull()).withColumn("reason", F.lit("bad_date"))
     store.overwrite(bad, "incidents_quarantine")
-    return store.read(spark, "incidents")
+    # With the schema given, a table without rows (and so without files) reads as empty.
+    return store.read(spark, "incidents", schema=dated.schema)
 
 
 def merge_incident_revisions(spark: SparkSession, base: str,

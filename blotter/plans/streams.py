@@ -19,6 +19,22 @@ from blotter.streaming.jobs import StreamRun
 
 TOPIC_TABLE = "crime_topic.parquet"
 
+_EVENT_STRINGS = ", ".join(f"{f} string" for f in
+                           ["case_number", "date", "block", "primary_type", "district", "arrest",
+                            "latitude", "longitude"])
+
+# What each job's sink holds.
+LINES = "partition int, offset bigint, line string"
+COUNTS = "district_key string, event_count bigint"
+TRAILING = "partition int, offset bigint, timestamp timestamp, district_key string, event_count bigint"
+HOPPING = ("district_key string, district int, window_start timestamp, timestamp timestamp, "
+           "event_count bigint, threshold int, severity string")
+EVENTS = f"partition int, offset bigint, timestamp timestamp, {_EVENT_STRINGS}"
+CUMULATIVE = ("district_key string, district int, timestamp timestamp, event_count bigint, "
+              "threshold int, severity string")
+ALERTS = ("district_key string, district int, timestamp timestamp, event_count int, "
+          "threshold int, severity string, alert_id string")
+
 
 def _topic_records(spark: SparkSession, base: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The topic's records in ``base`` as a stream (files named like the topic table)."""
@@ -40,7 +56,7 @@ def stream_event_lines(spark: SparkSession, base: str) -> DataFrame:
     """Readable lines of every JSON-object record on the topic."""
     run = stream_run(spark, "event-lines", base)
     _finish(jobs.event_lines(_topic_records(spark, base), run))
-    return spark.read.parquet(run.store.path("lines"))
+    return run.store.read(spark, "lines", LINES)
 
 
 def stream_running_count(spark: SparkSession, base: str) -> DataFrame:
@@ -54,34 +70,34 @@ def stream_trailing_count(spark: SparkSession, base: str) -> DataFrame:
     """Every message with its district's count in the trailing 60 seconds of arrival time."""
     run = stream_run(spark, "trailing-count", base)
     _finish(jobs.trailing_counts(_topic_records(spark, base), run))
-    return spark.read.parquet(run.store.path("trailing"))
+    return run.store.read(spark, "trailing", TRAILING)
 
 
 def stream_hopping_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts of closed five-minute arrival windows with more than 100 messages of a district."""
     run = stream_run(spark, "hopping-alerts", base)
     _finish(jobs.hopping_alerts(_topic_records(spark, base), run))
-    return spark.read.parquet(run.store.path("alerts"))
+    return run.store.read(spark, "alerts", HOPPING)
 
 
 def ingest_event_stream(spark: SparkSession, base: str) -> DataFrame:
     """The landed event table of 'ok' records; rejected records are in the quarantine."""
     run = stream_run(spark, "ingest", base)
     _finish(jobs.ingest_events(_topic_records(spark, base), run))
-    return run.store.read(spark, "events")
+    return run.store.read(spark, "events", EVENTS)
 
 
 def topology_cumulative_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts on every valid message past a district's hundredth."""
     run = stream_run(spark, "cumulative-alerts", base)
     _finish(jobs.cumulative_alerts(_topic_records(spark, base), run))
-    return spark.read.parquet(run.store.path("alerts"))
+    return run.store.read(spark, "alerts", CUMULATIVE)
 
 
 def live_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The live detector's alerts as delivered to the alert table."""
     run = stream_run(spark, "live-bursts", base)
     _finish(jobs.live_burst_alerts(_topic_records(spark, base), run))
-    alerts = run.store.read(spark, "alerts")
+    alerts = run.store.read(spark, "alerts", ALERTS)
     return alerts.select("district_key", "district", "timestamp", "event_count", "threshold",
                          "severity", "alert_id")

@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.json import iso_local_time, json_object
 
@@ -41,11 +42,18 @@ class ParquetStore:
         """Idempotent append for a micro-batch: the batch's own folder is replaced."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The table's rows. With ``schema``, a table that was never written (a stream that has
+        not run a batch yet) reads as empty instead of failing."""
         reader = spark.read
         if schema:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
+        try:
+            df = reader.parquet(self.path(name))
+        except AnalysisException:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
     def exists(self, spark: SparkSession, name: str) -> bool:
@@ -102,7 +110,7 @@ class JdbcStore:
         else:
             self.append(df, name)
 
-    def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, schema: StructType | str | None = None) -> DataFrame:
         return spark.read.format("jdbc").option("url", self.url).option("dbtable", name) \
                     .options(**self.properties).load()
 

@@ -90,7 +90,7 @@ def running_counts(records: DataFrame, run: StreamRun) -> StreamingQuery:
 
 def latest_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The final count per district from the updates written so far."""
-    updates = run.store.read(spark, "counts")
+    updates = run.store.read(spark, "counts", "district_key string, event_count bigint")
     return updates.groupBy("district_key").agg(F.max("event_count").alias("event_count"))
 
 
