@@ -133,3 +133,34 @@ def test_hopping_stream_closes_windows(spark, scratch):
     assert [r["window_start"].minute for r in got] == [56, 57, 58, 59, 0]
     assert all(r["event_count"] == 4 and r["district_key"] == "008" for r in got)
     assert len(got) == 5
+
+
+def test_hopping_stream_equals_batch(spark, topic_parts, scratch):
+    from blotter.operators.bursts import hopping_alerts as batch_hopping
+    from blotter.sources import topic as tp
+    from blotter.sources.topic import TOPIC_SCHEMA
+    import datetime
+
+    base, parts = topic_parts
+    records = spark.read.parquet(os.path.join(base, "crime_topic.parquet"))
+    keyed = tp.keyed_messages(tp.distinct_records(records)).withColumn("_us", F.unix_micros("timestamp"))
+    expected = batch_hopping(keyed, "district_key", "_us", threshold=3)
+    # A made-up record far after the last arrival, so that the watermark closes every window.
+    last = records.agg(F.max("timestamp")).collect()[0][0]
+    closer = [(None, b'{"district": "closing"}', "crime_events", 99, 0, last + datetime.timedelta(days=1), 0)]
+    closing = os.path.join(scratch, "closing.parquet")
+    spark.createDataFrame(closer, TOPIC_SCHEMA).coalesce(1).write.parquet(closing)
+    staged = _stream_over(spark, parts, scratch)
+    run = StreamRun(f"{scratch}/hop")
+    jobs._parquet_sink(jobs.hopping_alert_stream(staged, threshold=3), run, "alerts").awaitTermination()
+    files = [f for f in os.listdir(closing) if f.endswith(".parquet")]
+    shutil.copyfile(os.path.join(closing, files[0]), os.path.join(scratch, "live", "zz-closing.parquet"))
+    stamp = 1_700_000_000 + 60 * 10
+    os.utime(os.path.join(scratch, "live", "zz-closing.parquet"), (stamp, stamp))
+    for _ in range(2):
+        again = topic_stream(spark, path=os.path.join(scratch, "live"), fmt="parquet", glob="*.parquet",
+                             max_files_per_trigger=1)
+        jobs._parquet_sink(jobs.hopping_alert_stream(again, threshold=3), run, "alerts").awaitTermination()
+    got = spark.read.parquet(run.store.path("alerts"))
+    cols = ["district_key", "window_start", "event_count"]
+    assert _rows(got, cols) == _rows(expected, cols)
