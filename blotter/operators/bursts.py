@@ -28,8 +28,10 @@ from blotter.operators.counts import over_threshold
 from blotter.session import stage
 from blotter.operators.windows import (
     BUCKET_US,
+    MAX_BUCKET_ROWS,
     SECOND_US,
     floor_div,
+    hot_buckets,
     running_count,
     running_sum,
     trailing_count,
@@ -89,7 +91,7 @@ def _greedy_cooldown(key: str, time_us: str, cooldown_us: int):
 
 def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str],
              cooldown_us: int, bucket_us: int = BUCKET_US, count: str = "event_count",
-             max_run: int = 1_000_000) -> DataFrame:
+             max_run: int = 1_000_000, max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """Keep the candidates that alert under a mute of [t, t + cooldown) after each alert.
 
     Rows equal in time and ``order`` (exact repeats) are ordered by their trailing ``count``,
@@ -99,12 +101,13 @@ def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str]
     """
     order = [*order, count]
     near = trailing_count(candidates, key, time_us, order, cooldown_us, out="_near",
-                          bucket_us=bucket_us)
+                          bucket_us=bucket_us, max_bucket_rows=max_bucket_rows)
     starts = near.withColumn("_start", (F.col("_near") == 1).cast("long")).drop("_near")
     # Numbering the runs reads the flagged candidates twice (per-bucket sizes, then offsets);
     # staging them keeps the windows above from being computed twice.
     starts = stage(starts, "burst-candidates")
-    runs = running_sum(starts, key, time_us, order, "_start", out="_run", bucket_us=bucket_us)
+    runs = running_sum(starts, key, time_us, order, "_start", out="_run", bucket_us=bucket_us,
+                       max_bucket_rows=max_bucket_rows)
     sizes = runs.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_run_size"))
     sized = stage(runs.join(sizes, [key, "_run"], "inner"), "burst-runs")
     fields = [f for f in runs.schema.fields if f.name not in ("_start", "_run_size")]
@@ -115,13 +118,15 @@ def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str]
     result = alerts.drop("_run")
     if longest > max_run:
         long_runs = sized.filter(F.col("_run_size") > max_run)
-        chained = chain_alerts(long_runs, key, time_us, order, cooldown_us, longest, bucket_us)
+        chained = chain_alerts(long_runs, key, time_us, order, cooldown_us, longest, bucket_us,
+                               max_bucket_rows)
         result = result.unionByName(chained.select(*result.columns))
     return result
 
 
 def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str], cooldown_us: int,
-                 longest: int, bucket_us: int = BUCKET_US) -> DataFrame:
+                 longest: int, bucket_us: int = BUCKET_US,
+                 max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """The greedy cooldown over long runs, computed in parallel by pointer doubling.
 
     Each candidate v links to ``next(v)``, the first candidate at or after t(v) + cooldown; the
@@ -131,10 +136,11 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
     short, and the chain is marked from the run heads by applying the jumps from the largest
     down. That takes about 2 log2(longest run) joins, none of which holds a run in one task.
     """
-    numbered = running_count(runs, key, time_us, order, out="_pos", bucket_us=bucket_us)
+    numbered = running_count(runs, key, time_us, order, out="_pos", bucket_us=bucket_us,
+                             max_bucket_rows=max_bucket_rows)
     numbered = numbered.withColumn("_neg_us", -F.col(time_us)).withColumn("_neg_pos", -F.col("_pos"))
     lead = trailing_count(numbered, key, "_neg_us", ["_neg_pos"], cooldown_us, out="_lead",
-                          bucket_us=bucket_us)
+                          bucket_us=bucket_us, max_bucket_rows=max_bucket_rows)
     nodes = lead.select(*[c for c in runs.columns if c != "_run_size"], "_pos",
                         (F.col("_pos") + F.col("_lead")).alias("_next"))
     nodes = stage(nodes, "chain-nodes")
@@ -165,17 +171,26 @@ def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str],
 def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
                  window_us: int = 60 * SECOND_US, threshold: int = 5,
                  cooldown_us: int = 10 * SECOND_US, bucket_us: int = BUCKET_US,
-                 max_run: int = 1_000_000, distinct_rows: bool = False) -> DataFrame:
+                 max_run: int = 1_000_000, distinct_rows: bool = False,
+                 max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """Events that raise a burst alert, with their trailing count as ``event_count``.
 
     ``events`` needs the key, a time in microseconds and tie-breaking order columns; rows with a
     NULL time must already be removed. ``distinct_rows`` drops identical rows (copies) first.
     """
+    if max_bucket_rows is not None:
+        if distinct_rows:
+            events = stage(events.distinct(), "distinct-events")
+            distinct_rows = False
+        # Candidates are a subset of the events: one size check decides for every step.
+        hot = max_bucket_rows == 0 or hot_buckets(events, key, time_us, max(bucket_us, window_us),
+                                                  max_bucket_rows)
+        max_bucket_rows = 0 if hot else None
     counted = trailing_count(events, key, time_us, order, window_us, bucket_us=bucket_us,
-                             distinct_rows=distinct_rows)
+                             distinct_rows=distinct_rows, max_bucket_rows=max_bucket_rows)
     candidates = over_threshold(counted, threshold, inclusive=True)
     return cooldown(candidates, key, time_us, order, cooldown_us, bucket_us=bucket_us,
-                    max_run=max_run)
+                    max_run=max_run, max_bucket_rows=max_bucket_rows)
 
 
 def alert_record(df: DataFrame, key: str, ts: str, threshold: int, count: str = "event_count",

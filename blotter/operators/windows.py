@@ -10,6 +10,12 @@ hold a large share of all rows. These operators partition by (key, time bucket)
 
 Both give exactly the result of one window over the whole key. Times are microseconds since the
 epoch, and every order has explicit tie-breakers so that results do not depend on partitioning.
+
+A time bucket can itself be hot (say, a district with a huge number of rows stamped with the
+same instant). Before counting, the rows per (key, bucket) are measured; when a bucket exceeds
+``max_bucket_rows``, the counts switch to range partitioning over the full order, which Spark
+balances by sampling even inside a single instant, and trailing counts are taken as differences
+of global positions.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import stage
+
 SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
 DAY_US = 24 * HOUR_US
@@ -27,6 +35,9 @@ DAY_US = 24 * HOUR_US
 # and a 60-second window copies under 2% of the rows into the next bucket.
 BUCKET_US = HOUR_US
 
+# Rows of one (key, bucket) above which the counts use range partitioning instead.
+MAX_BUCKET_ROWS = 20_000_000
+
 _BUCKET = "_bucket"
 _CONTEXT = "_context"
 
@@ -41,18 +52,64 @@ def _bucket_of(time_us: str, bucket_us: int) -> Column:
     return floor_div(time_us, bucket_us)
 
 
+def hot_buckets(df: DataFrame, key: str, time_us: str, bucket_us: int,
+                max_bucket_rows: int = MAX_BUCKET_ROWS) -> bool:
+    """True when some (key, time bucket) holds more than ``max_bucket_rows`` rows. One partial
+    aggregate over the input; only the largest count reaches the driver."""
+    sizes = df.groupBy(key, _bucket_of(time_us, bucket_us).alias(_BUCKET)).agg(
+        F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).collect()[0][0]
+    return bool(largest) and largest > max_bucket_rows
+
+
+def _ranged(df: DataFrame, key: str, time_us: str, order: Sequence[str]) -> DataFrame:
+    """Rows tagged with their range partition over (key, time, order), staged so the tags are
+    fixed. Partition numbers grow with the order, so they serve as buckets."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, key, time_us, *order) \
+               .withColumn(_BUCKET, F.spark_partition_id().cast("long"))
+    return stage(ranged, "ranged")
+
+
+def _trailing_by_position(df: DataFrame, key: str, time_us: str, order: Sequence[str],
+                          window_us: int, out: str, bucket_us: int) -> DataFrame:
+    """Trailing counts as position differences: a row's position in its key minus the number
+    of the key's rows at or before t - window, read off a probe row placed there."""
+    with_id = stage(df.withColumn("_rid", F.monotonically_increasing_id()), "trailing-rows")
+    rows = with_id.withColumn("_kind", F.lit(0)).withColumn("_term", F.lit(1))
+    probes = with_id.select(
+        key, (F.col(time_us) - F.lit(window_us)).alias(time_us), "_rid",
+        F.lit(1).alias("_kind"), F.lit(0).alias("_term"))
+    both = rows.unionByName(probes, allowMissingColumns=True)
+    placed = running_sum(both, key, time_us, ["_kind", *order, "_rid"], "_term", out="_pos",
+                         bucket_us=bucket_us, max_bucket_rows=0)
+    old = placed.filter(F.col("_kind") == 1).select("_rid", F.col("_pos").alias("_old"))
+    real = placed.filter(F.col("_kind") == 0)
+    counted = real.join(old, "_rid", "inner").withColumn(out, F.col("_pos") - F.col("_old"))
+    return counted.drop("_rid", "_kind", "_term", "_pos", "_old")
+
+
 def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str], window_us: int,
                    out: str = "event_count", bucket_us: int = BUCKET_US,
-                   distinct_rows: bool = False) -> DataFrame:
+                   distinct_rows: bool = False,
+                   max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """For each row at time t, the key's rows with time in (t - window, t], ties up to itself.
 
     Ties at t are ordered by ``order``; rows after the current one in that order are not
     counted, so a burst of rows in the same instant is numbered 1, 2, 3, ...
 
-    With ``distinct_rows``, identical rows (redelivered copies) count once. Copies share key
-    and time, hence bucket, so they are removed inside the same shuffle that feeds the window.
+    With ``distinct_rows``, identical rows (redelivered copies) count once. ``max_bucket_rows``
+    bounds the rows of one (key, bucket) before the count switches to range partitioning (0:
+    always; None: no check, and copies are then removed inside the window's own shuffle).
     """
     bucket_us = max(bucket_us, window_us)
+    if distinct_rows and max_bucket_rows is not None:
+        # Copies are dropped with map-side combining (a hot group of copies shrinks on every
+        # task before the shuffle) and staged, so the size check and the count read them once.
+        df = stage(df.distinct(), "distinct-rows")
+        distinct_rows = False
+    if max_bucket_rows is not None and hot_buckets(df, key, time_us, bucket_us, max_bucket_rows):
+        return _trailing_by_position(df, key, time_us, order, window_us, out, bucket_us)
     bucket = _bucket_of(time_us, bucket_us)
     near_next = F.col(time_us) > (bucket + 1) * F.lit(bucket_us) - F.lit(window_us)
     copies = F.when(near_next, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
@@ -70,10 +127,19 @@ def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str],
 
 
 def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], value: str | None,
-                out: str = "event_count", bucket_us: int = BUCKET_US) -> DataFrame:
-    """Cumulative sum of ``value`` (a count of rows when None) per key in (time, order) order."""
+                out: str = "event_count", bucket_us: int = BUCKET_US,
+                max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+    """Cumulative sum of ``value`` (a count of rows when None) per key in (time, order) order.
+
+    ``max_bucket_rows=0`` always uses range partitioning; None never checks.
+    """
     term = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
-    with_bucket = df.withColumn(_BUCKET, _bucket_of(time_us, bucket_us)).withColumn("_term", term)
+    if max_bucket_rows is not None and (
+            max_bucket_rows == 0 or hot_buckets(df, key, time_us, bucket_us, max_bucket_rows)):
+        with_bucket = _ranged(df, key, time_us, order)
+    else:
+        with_bucket = df.withColumn(_BUCKET, _bucket_of(time_us, bucket_us))
+    with_bucket = with_bucket.withColumn("_term", term)
     local = with_bucket.withColumn(
         "_local",
         F.sum("_term").over(Window.partitionBy(key, _BUCKET).orderBy(time_us, *order)
@@ -94,6 +160,8 @@ def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], val
 
 
 def running_count(df: DataFrame, key: str, time_us: str, order: Sequence[str],
-                  out: str = "event_count", bucket_us: int = BUCKET_US) -> DataFrame:
+                  out: str = "event_count", bucket_us: int = BUCKET_US,
+                  max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """Position of each row within its key in (time, order) order, from 1."""
-    return running_sum(df, key, time_us, order, None, out=out, bucket_us=bucket_us)
+    return running_sum(df, key, time_us, order, None, out=out, bucket_us=bucket_us,
+                       max_bucket_rows=max_bucket_rows)

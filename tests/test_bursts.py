@@ -102,10 +102,10 @@ def test_counts_ignore_bucketing(spark, raw):
         for n, (us, i) in enumerate(evs):
             expected_running[i] = n + 1
             expected_trailing[i] = sum(1 for u, _ in evs[: n + 1] if u > us - 30 * S)
-    for bucket in [30 * S, 45 * S, 10_000 * S]:
-        tr = trailing_count(df, "k", "us", ["id"], 30 * S, bucket_us=bucket)
+    for bucket, limit in [(30 * S, None), (45 * S, 10**9), (10_000 * S, 0)]:
+        tr = trailing_count(df, "k", "us", ["id"], 30 * S, bucket_us=bucket, max_bucket_rows=limit)
         assert {r["id"]: r["event_count"] for r in tr.collect()} == expected_trailing
-        rc = running_count(df, "k", "us", ["id"], bucket_us=bucket)
+        rc = running_count(df, "k", "us", ["id"], bucket_us=bucket, max_bucket_rows=limit)
         assert {r["id"]: r["event_count"] for r in rc.collect()} == expected_running
 
 
@@ -138,3 +138,25 @@ def test_runs_split_across_arrow_batches(spark, raw):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(event_rows)
+def test_bursts_through_range_partitioning(spark, raw):
+    # Many rows share an instant, as in a hot bucket; the range-partitioned path must agree.
+    rows = [(k, (s // 40) * S, f"{n:05d}") for n, (k, s, _) in enumerate(raw)]
+    expected = brute_bursts(rows, 20 * S, 3, 7 * S)
+    got = _alerts(_events(spark, rows), window_us=20 * S, threshold=3, cooldown_us=7 * S,
+                  max_bucket_rows=0)
+    assert got == expected
+
+
+def test_one_instant_holding_most_rows(spark):
+    rows = [("d", 5 * S, f"{i:05d}") for i in range(3000)] + [("d", i * S, f"x{i}") for i in range(10)]
+    df = _events(spark, rows)
+    counted = trailing_count(df, "k", "us", ["id"], 60 * S, max_bucket_rows=100)
+    got = sorted(r["event_count"] for r in counted.filter("us = 5000000").collect())
+    # Five earlier rows, then the 3000 tied rows in id order, then 'x5' (it sorts after them).
+    assert got == list(range(6, 3007))
+    numbered = running_count(df, "k", "us", ["id"], max_bucket_rows=100)
+    assert sorted(r["event_count"] for r in numbered.collect()) == list(range(1, 3011))
