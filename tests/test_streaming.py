@@ -101,7 +101,13 @@ def test_cumulative_and_ingest_streams(spark, topic_parts, scratch):
     truth = batch.running_district_count(spark, base).filter("event_count > 100")
     assert _rows(got, ["district_key", "event_count"]) == _rows(truth, ["district_key", "event_count"])
 
-    jobs.ingest_events(_stream_over(spark, parts, scratch), run).awaitTermination()
+    ingest = StreamRun(f"{scratch}/ingest")
+    staging = f"{scratch}/ingest-files"
+    jobs.ingest_events(_stream_over(spark, parts[:2], staging), ingest).awaitTermination()
+    # A restart picks up the remaining files; a further restart writes nothing twice.
+    jobs.ingest_events(_stream_over(spark, parts, staging), ingest).awaitTermination()
+    jobs.ingest_events(_stream_over(spark, parts, staging), ingest).awaitTermination()
+    run = ingest
     events = run.store.read(spark, "events")
     quarantine = run.store.read(spark, "quarantine")
     distinct = spark.read.parquet(os.path.join(base, "crime_topic.parquet")).dropDuplicates(
