@@ -19,6 +19,7 @@ from blotter.functions.values import district_int
 from blotter.sources import topic as tp
 from blotter.sources.stores import DocumentLog, MessageSink, ParquetStore, alert_documents
 from blotter.streaming.state import (
+    BUFFERED_STATE,
     COUNT_OUTPUT,
     COUNTER_STATE,
     TRAILING_STATE,
@@ -94,27 +95,46 @@ def latest_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
     return updates.groupBy("district_key").agg(F.max("event_count").alias("event_count"))
 
 
-def _keyed(records: DataFrame) -> DataFrame:
-    keyed = tp.keyed_messages(deduplicated(records))
-    return _with_us(keyed).select("partition", "offset", "_us", "district_key")
+def _keyed(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    keyed = tp.keyed_messages(deduplicated(records, lateness))
+    # The watermarked time column stays in, as event-time timeouts require it.
+    return _with_us(keyed).select("partition", "offset", "_us", "district_key", "timestamp")
 
 
-def trailing_counts(records: DataFrame, run: StreamRun, window_s: int = 60) -> StreamingQuery:
-    """Every message with its district's count in the trailing ``window_s`` seconds."""
-    counted = _keyed(records).groupBy("district_key").applyInPandasWithState(
-        trailing_count_fn(window_s * SECOND_US), COUNT_OUTPUT, TRAILING_STATE, "append",
-        "NoTimeout")
+def _state_mode(buffered: str | None):
+    """State layout and timeout: immediate processing, or buffering until the watermark."""
+    if buffered:
+        return BUFFERED_STATE, "EventTimeTimeout", buffered
+    return TRAILING_STATE, "NoTimeout", "10 minutes"
+
+
+def trailing_counts(records: DataFrame, run: StreamRun, window_s: int = 60,
+                    buffered: str | None = None) -> StreamingQuery:
+    """Every message with its district's count in the trailing ``window_s`` seconds.
+
+    ``buffered`` (a lateness such as ``"30 seconds"``) holds messages until the watermark passes
+    them, so micro-batches that interleave arrival times still give the exact counts.
+    """
+    state_schema, timeout, lateness = _state_mode(buffered)
+    counted = _keyed(records, lateness).groupBy("district_key").applyInPandasWithState(
+        trailing_count_fn(window_s * SECOND_US, bool(buffered)), COUNT_OUTPUT, state_schema,
+        "append", timeout)
     out = counted.select(F.col("partition").cast("int"), "offset",
                          F.timestamp_micros("_us").alias("timestamp"), "district_key", "event_count")
     return _parquet_sink(out, run, "trailing")
 
 
 def burst_alert_stream(records: DataFrame, window_s: int = 60, threshold: int = 5,
-                       cooldown_s: int = 10) -> DataFrame:
-    """Alerts of the burst rule on arrival time, with a deterministic ``alert_id``."""
-    alerts = _keyed(records).groupBy("district_key").applyInPandasWithState(
-        burst_alert_fn(window_s * SECOND_US, threshold, cooldown_s * SECOND_US), COUNT_OUTPUT,
-        TRAILING_STATE, "append", "NoTimeout")
+                       cooldown_s: int = 10, buffered: str | None = None) -> DataFrame:
+    """Alerts of the burst rule on arrival time, with a deterministic ``alert_id``.
+
+    ``buffered`` as for ``trailing_counts``: exact under interleaved micro-batches, at the cost
+    of holding the newest messages until a later record moves the watermark.
+    """
+    state_schema, timeout, lateness = _state_mode(buffered)
+    alerts = _keyed(records, lateness).groupBy("district_key").applyInPandasWithState(
+        burst_alert_fn(window_s * SECOND_US, threshold, cooldown_s * SECOND_US, bool(buffered)),
+        COUNT_OUTPUT, state_schema, "append", timeout)
     return alerts.select(
         "district_key",
         district_int("district_key").alias("district"),
@@ -151,12 +171,13 @@ class AlertFanout:
 
 
 def live_burst_alerts(records: DataFrame, run: StreamRun, fanout: AlertFanout | None = None,
-                      window_s: int = 60, threshold: int = 5, cooldown_s: int = 10) -> StreamingQuery:
+                      window_s: int = 60, threshold: int = 5, cooldown_s: int = 10,
+                      buffered: str | None = None) -> StreamingQuery:
     """The live detector: burst alerts delivered to table, log and topic."""
     root = run.root.rstrip("/")
     fanout = fanout or AlertFanout(run.store, DocumentLog(f"{root}/out/alert_log"),
                                    MessageSink("crime_alerts", fmt="text", path=f"{root}/out/topics"))
-    alerts = burst_alert_stream(records, window_s, threshold, cooldown_s)
+    alerts = burst_alert_stream(records, window_s, threshold, cooldown_s, buffered)
     writer = (alerts.writeStream.outputMode("append").foreachBatch(fanout)
                     .option("checkpointLocation", run.checkpoint("alerts")))
     return run.trigger(writer).start()

@@ -3,6 +3,11 @@
 Input chunks of a key arrive unordered, so each function concatenates them and sorts by
 (time, partition, offset) before applying the rule. A message older than the key's newest
 processed time counts at that newest time, so state never has to be rewritten.
+
+With ``buffered``, messages wait in state until the event-time watermark passes them and are
+then processed in exact (time, partition, offset) order, whatever order the micro-batches
+brought them in; an event-time timeout flushes keys that receive no new messages. Messages
+newer than the watermark are held back until a later record moves it.
 """
 
 from __future__ import annotations
@@ -28,6 +33,13 @@ TRAILING_STATE = StructType([
     StructField("last_alert", LongType(), True),
 ])
 
+BUFFERED_STATE = StructType([
+    *TRAILING_STATE.fields,
+    StructField("pending_us", ArrayType(LongType()), True),
+    StructField("pending_partition", ArrayType(LongType()), True),
+    StructField("pending_offset", ArrayType(LongType()), True),
+])
+
 COUNTER_STATE = StructType([StructField("count", LongType(), True)])
 
 COUNT_OUTPUT = StructType([
@@ -61,41 +73,74 @@ def _trailing(state_times: np.ndarray, newest: int | None, times: np.ndarray, wi
     return effective, counts, keep, (int(last) if len(combined) else newest)
 
 
-def trailing_count_fn(window_us: int):
+def _load(state, buffered: bool):
+    if not state.exists:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, None, None, pd.DataFrame({c: empty for c in ORDER})
+    values = state.get
+    times, newest, last_alert = values[0], values[1], values[2]
+    pending = pd.DataFrame({c: np.zeros(0, dtype=np.int64) for c in ORDER})
+    if buffered:
+        pending = pd.DataFrame({"_us": np.asarray(values[3] or [], dtype=np.int64),
+                                "partition": np.asarray(values[4] or [], dtype=np.int64),
+                                "offset": np.asarray(values[5] or [], dtype=np.int64)})
+    return np.asarray(times or [], dtype=np.int64), newest, last_alert, pending
+
+
+def _ready(key, chunks, state, buffered: bool):
+    """The messages to process now, in order, and the key's loaded state."""
+    state_times, newest, last_alert, pending = _load(state, buffered)
+    batch = pd.DataFrame(columns=ORDER) if state.hasTimedOut else _sorted_batch(chunks)
+    batch = batch[ORDER].astype("int64") if len(batch) else pd.DataFrame(
+        {c: np.zeros(0, dtype=np.int64) for c in ORDER})
+    if not buffered:
+        return batch, state_times, newest, last_alert, pending.iloc[0:0]
+    waiting = pd.concat([pending, batch], ignore_index=True).sort_values(ORDER, kind="mergesort")
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    due = waiting["_us"].to_numpy() <= watermark_us
+    return waiting[due].reset_index(drop=True), state_times, newest, last_alert, \
+        waiting[~due].reset_index(drop=True)
+
+
+def _save(state, buffered: bool, keep, newest, last_alert, held: pd.DataFrame) -> None:
+    values = (keep.tolist(), newest, last_alert)
+    if buffered:
+        values += (held["_us"].tolist(), held["partition"].tolist(), held["offset"].tolist())
+        if len(held):
+            state.setTimeoutTimestamp(int(held["_us"].min() // 1000) + 1)
+    state.update(values)
+
+
+def _rows(key, batch: pd.DataFrame, positions, times, counts) -> pd.DataFrame:
+    rows = np.asarray(positions, dtype=np.int64)
+    return pd.DataFrame({
+        "partition": batch["partition"].to_numpy(dtype=np.int64)[rows],
+        "offset": batch["offset"].to_numpy(dtype=np.int64)[rows],
+        "_us": np.asarray(times, dtype=np.int64)[rows],
+        "district_key": key[0],
+        "event_count": np.asarray(counts, dtype=np.int64)[rows],
+    })
+
+
+def trailing_count_fn(window_us: int, buffered: bool = False):
     """Emit every message with its key's count in the trailing window."""
 
     def fn(key, chunks, state):
-        batch = _sorted_batch(chunks)
-        if state.exists:
-            times_list, newest, last_alert = state.get
-            state_times = np.asarray(times_list or [], dtype=np.int64)
-        else:
-            state_times, newest, last_alert = np.zeros(0, dtype=np.int64), None, None
+        batch, state_times, newest, last_alert, held = _ready(key, chunks, state, buffered)
         times = batch["_us"].to_numpy(dtype=np.int64)
         effective, counts, keep, newest = _trailing(state_times, newest, times, window_us)
-        state.update((keep.tolist(), newest, last_alert))
-        yield pd.DataFrame({
-            "partition": batch["partition"].astype("int64"),
-            "offset": batch["offset"].astype("int64"),
-            "_us": batch["_us"].astype("int64"),
-            "district_key": key[0],
-            "event_count": counts.astype("int64"),
-        })
+        _save(state, buffered, keep, newest, last_alert, held)
+        yield _rows(key, batch, np.arange(len(batch)), times, counts)
 
     return fn
 
 
-def burst_alert_fn(window_us: int, threshold: int, cooldown_us: int):
+def burst_alert_fn(window_us: int, threshold: int, cooldown_us: int, buffered: bool = False):
     """Emit the messages that raise a burst alert: count at or above ``threshold`` while the key
     is not muted; an alert mutes the key for [t, t + cooldown)."""
 
     def fn(key, chunks, state):
-        batch = _sorted_batch(chunks)
-        if state.exists:
-            times_list, newest, last_alert = state.get
-            state_times = np.asarray(times_list or [], dtype=np.int64)
-        else:
-            state_times, newest, last_alert = np.zeros(0, dtype=np.int64), None, None
+        batch, state_times, newest, last_alert, held = _ready(key, chunks, state, buffered)
         times = batch["_us"].to_numpy(dtype=np.int64)
         effective, counts, keep, newest = _trailing(state_times, newest, times, window_us)
         candidates = np.flatnonzero(counts >= threshold)
@@ -108,15 +153,8 @@ def burst_alert_fn(window_us: int, threshold: int, cooldown_us: int):
             chosen.append(candidates[i])
             last_alert = int(cand_times[i])
             i = int(np.searchsorted(cand_times, last_alert + cooldown_us, side="left"))
-        state.update((keep.tolist(), newest, last_alert))
-        rows = np.asarray(chosen, dtype=np.int64)
-        yield pd.DataFrame({
-            "partition": batch["partition"].to_numpy()[rows].astype("int64"),
-            "offset": batch["offset"].to_numpy()[rows].astype("int64"),
-            "_us": effective[rows].astype("int64"),
-            "district_key": key[0],
-            "event_count": counts[rows].astype("int64"),
-        })
+        _save(state, buffered, keep, newest, last_alert, held)
+        yield _rows(key, batch, chosen, effective, counts)
 
     return fn
 

@@ -170,3 +170,45 @@ def test_hopping_stream_equals_batch(spark, topic_parts, scratch):
     got = spark.read.parquet(run.store.path("alerts"))
     cols = ["district_key", "window_start", "event_count"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def _split_by_offsets(src, dest, parts):
+    """Like a broker's micro-batches: each file holds a contiguous offset range per partition,
+    so arrival times interleave between files."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    os.makedirs(dest, exist_ok=True)
+    paths = []
+    for i in range(parts):
+        path = os.path.join(dest, f"offsets-{i:02d}.parquet")
+        con.execute(f"""COPY (SELECT * EXCLUDE (q) FROM (
+                          SELECT *, ntile({parts}) OVER (PARTITION BY "partition" ORDER BY "offset") AS q
+                          FROM '{src}') WHERE q = {i + 1}) TO '{path}' (FORMAT parquet)""")
+        paths.append(path)
+    return paths
+
+
+def test_buffered_bursts_exact_under_interleaved_batches(spark, data_root, scratch):
+    import datetime
+
+    from blotter.sources.topic import TOPIC_SCHEMA
+
+    base = os.path.join(data_root, "sf0.01")
+    src = os.path.join(base, "crime_topic.parquet")
+    parts = _split_by_offsets(src, os.path.join(scratch, "src"), 4)
+    # A made-up record long after the last arrival closes the buffer.
+    last = spark.read.parquet(src).agg(F.max("timestamp")).collect()[0][0]
+    closer = [(None, b'{"district": "closing"}', "crime_events", 99, 0, last + datetime.timedelta(days=400), 0)]
+    closing = os.path.join(scratch, "closing")
+    spark.createDataFrame(closer, TOPIC_SCHEMA).coalesce(1).write.parquet(closing)
+    closing_file = os.path.join(scratch, "src", "offsets-99.parquet")
+    shutil.copyfile(os.path.join(closing, [f for f in os.listdir(closing) if f.endswith(".parquet")][0]),
+                    closing_file)
+    run = StreamRun(f"{scratch}/buffered")
+    for upto in (2, 5):
+        stream = _stream_over(spark, [*parts, closing_file][:upto], scratch)
+        jobs.live_burst_alerts(stream, run, buffered="365 days").awaitTermination()
+    got = run.store.read(spark, "alerts")
+    expected = batch.arrival_burst_alerts(spark, base)
+    cols = ["district_key", "district", "timestamp", "event_count"]
+    assert _rows(got, cols) == _rows(expected, cols)
