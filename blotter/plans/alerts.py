@@ -12,6 +12,7 @@ from blotter.plans.common import default_store
 from blotter.operators.counts import top_k
 from blotter.plans.reports import stored_rates
 from blotter.sources.stores import JdbcStore, ParquetStore
+from blotter.session import stage
 from blotter.sources.tables import read_table
 
 
@@ -122,23 +123,32 @@ class Dashboard:
 
 def dashboard(spark: SparkSession, base: str, k: int = 100, detail: int = 10,
               rates: int = 10) -> Dashboard:
+    """The dashboard's parts. The k latest alerts are staged once and feed the list, the detail
+    view and both breakdowns."""
     alerts = _alerts(spark, base)
     log = read_table(spark, base, "alert_log")
-    latest = al.latest_alerts(alerts, k)
+    latest = stage(al.latest_alerts(alerts, k), "latest-alerts")
     rates_table = stored_rates(read_table(spark, base, "crime_records"))
     return Dashboard(
         summary=al.alert_summary(alerts, log),
         latest=latest,
-        latest_detail=al.latest_alerts(alerts, detail).select("district", "event_count", "timestamp"),
-        by_hour=al.alerts_by_hour(alerts, k),
-        by_district=al.alerts_by_district(alerts, k),
+        latest_detail=al.latest_alerts(latest, detail).select("district", "event_count", "timestamp"),
+        by_hour=latest.groupBy(F.hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("count")),
+        by_district=latest.groupBy("district").agg(F.count(F.lit(1)).alias("count")),
         top_rates=top_k(rates_table, [F.desc("arrest_rate"), F.asc_nulls_first("crime_type")], rates),
     )
 
 
-def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """One row: alerts in the table, documents in the log, the newest alert's district."""
-    return dashboard(spark, base).summary
+def dashboard_refresh(spark: SparkSession, base: str,
+                      store: ParquetStore | JdbcStore | None = None) -> DataFrame:
+    """Refresh the dashboard: the latest alerts (and 10 in detail), their hourly and district
+    breakdowns and the top stored rates are stored as ``dashboard_*`` tables; the summary row
+    (alerts in the table, documents in the log, the newest alert's district) is returned."""
+    board = dashboard(spark, base)
+    store = store or default_store(spark, base)
+    for name in ("latest", "latest_detail", "by_hour", "by_district", "top_rates"):
+        store.overwrite(getattr(board, name), f"dashboard_{name}")
+    return board.summary
 
 
 DASHBOARD_REFRESH_SQL = """

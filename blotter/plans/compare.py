@@ -11,6 +11,7 @@ from blotter.operators import compare as cmp
 from blotter.operators.counts import pearson, top_k
 from blotter.plans.common import default_store
 from blotter.sources.stores import JdbcStore, ParquetStore
+from blotter.session import stage
 from blotter.sources.tables import read_table
 
 
@@ -83,10 +84,14 @@ class DistrictComparison:
 
 
 def district_comparison(spark: SparkSession, base: str) -> DistrictComparison:
+    """The three parts from one pass over the incidents: per-district totals are staged (one
+    row per district) and feed the join, the ranking and the correlation."""
     incidents = read_table(spark, base, "crime_records")
     violence = read_table(spark, base, "violence_victims")
-    rates = cmp.district_rates(incidents)
-    joined = cmp.crime_vs_violence(incidents, violence)
+    rates = stage(cmp.district_rates(incidents), "district-rates")
+    victims = cmp.side_counts(violence, "violence_count")
+    joined = rates.join(victims, "district", "inner").select(
+        "district", "total_crimes", "violence_count", "arrest_rate")
     return DistrictComparison(
         busiest=top_k(joined, [F.desc("total_crimes"), F.asc_nulls_first("district")], 15),
         top_rates=top_k(rates, [F.desc("arrest_rate"), F.asc_nulls_first("district")], 15),
@@ -94,9 +99,16 @@ def district_comparison(spark: SparkSession, base: str) -> DistrictComparison:
     )
 
 
-def district_comparison_report(spark: SparkSession, base: str) -> DataFrame:
-    """The 15 busiest districts present in the violence dataset, with victim counts and rates."""
-    return district_comparison(spark, base).busiest
+def district_comparison_report(spark: SparkSession, base: str,
+                               store: ParquetStore | JdbcStore | None = None) -> DataFrame:
+    """The comparison report: the rate ranking and Pearson's r are stored
+    (``comparison_top_rates``, ``comparison_correlation``), and the 15 busiest districts present
+    in the violence dataset, with victim counts and rates, are returned."""
+    report = district_comparison(spark, base)
+    store = store or default_store(spark, base)
+    store.overwrite(report.top_rates, "comparison_top_rates")
+    store.overwrite(report.correlation, "comparison_correlation")
+    return report.busiest
 
 
 DISTRICT_COMPARISON_REPORT_SQL = CRIME_VS_VIOLENCE_SQL.rstrip() + """

@@ -17,9 +17,15 @@ def fit_hotspots(spark: SparkSession, base: str, k: int = 5, seed: int = 42) ->
     return fit_centers(points, k=k, seed=seed)
 
 
-def fit_hotspot_centers(spark: SparkSession, base: str) -> DataFrame:
-    """``cluster_id, latitude, longitude``: five k-means centres numbered by position."""
-    return fit_hotspots(spark, base).to_df(spark)
+def fit_hotspot_centers(spark: SparkSession, base: str,
+                        store: ParquetStore | JdbcStore | None = None) -> DataFrame:
+    """``cluster_id, latitude, longitude``: five k-means centres numbered by position. The
+    number of valid points trained on is stored as ``hotspot_training_points``."""
+    fit = fit_hotspots(spark, base)
+    store = store or default_store(spark, base)
+    store.overwrite(spark.createDataFrame([(fit.valid_points,)], "valid_points long"),
+                    "hotspot_training_points")
+    return fit.to_df(spark)
 
 
 def hotspot_table(spark: SparkSession, base: str,

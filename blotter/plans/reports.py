@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.values import district_int, finite_double
+from blotter.functions.values import arrest_flag, district_int, finite_double, percent
 from blotter.functions.json import json_object
 from blotter.operators import incidents as inc
 from blotter.operators.counts import count_by, min_support, pearson, rate_by, top_k
 from blotter.operators.revisions import head_sample as ordered_head
+from blotter.plans.common import default_store
+from blotter.session import stage
+from blotter.sources.stores import JdbcStore, ParquetStore
 from blotter.sources.tables import DECLARED_COLUMNS, bind_columns, read_table
 
 INCIDENTS = "crime_records"
@@ -343,24 +346,44 @@ class IncidentReport:
     top_districts: DataFrame
     districts: DataFrame
 
+    def side_reports(self) -> dict[str, DataFrame]:
+        return {"row_count": self.row_count, "top_types": self.top_types,
+                "top_arrest_types": self.top_arrest_types, "top_districts": self.top_districts}
+
 
 def _report(df: DataFrame, min_total: int, district_k: int,
             district_names: tuple[str, str, str, str]) -> IncidentReport:
+    """Every part from one pass: rows and arrests per (type, district) are counted once and
+    staged (a table as small as the number of such pairs); the parts sum it up."""
     district, total, arrests, rate = district_names
-    types = count_by(df, "Primary_Type", "primary_type")
-    per_type = min_support(type_rates(df), min_total)
-    districts = count_by(df, "District", "district")
-    per_district = rate_by(df, [F.col("District").alias(district)], total=total, arrests=arrests,
-                           rate=rate)
+    pairs = stage(df.groupBy("Primary_Type", "District").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(arrest_flag("Arrest")).alias("_a")), "report-pairs")
+
+    def rolled(key: str, alias: str, n: str, a: str) -> DataFrame:
+        summed = pairs.groupBy(F.col(key).alias(alias)).agg(F.sum("_n").alias(n), F.sum("_a").alias(a))
+        return summed.withColumn(rate, percent(a, n))
+
+    per_type = rolled("Primary_Type", "primary_type", "total", "arrests")
+    per_district = rolled("District", district, total, arrests)
+    types = per_type.select("primary_type", F.col("total").alias("count"))
+    districts = per_district.select(F.col(district).alias("district"), F.col(total).alias("count"))
     return IncidentReport(
-        row_count=df.agg(F.count(F.lit(1)).alias("rows")),
+        row_count=pairs.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows")),
         top_types=top_k(types, [F.desc("count"), F.asc_nulls_first("primary_type")], 10),
-        top_arrest_types=top_k(per_type, [F.desc("arrest_rate"), F.asc_nulls_first("primary_type")], 10),
+        top_arrest_types=top_k(min_support(per_type, min_total),
+                               [F.desc("arrest_rate"), F.asc_nulls_first("primary_type")], 10),
         top_districts=top_k(districts, [F.desc("count"), F.asc_nulls_first("district")], district_k),
         districts=per_district,
     )
 
 
+def write_side_reports(store: ParquetStore | JdbcStore, prefix: str,
+                       parts: dict[str, DataFrame]) -> None:
+    """Store a job's side reports as tables ``<prefix>_<part>``."""
+    for name, part in parts.items():
+        store.overwrite(part, f"{prefix}_{name}")
+
+
 def incident_report(spark: SparkSession, base: str) -> IncidentReport:
     """The clean batch report: row count, the 10 most frequent types, the 10 types over 100
     rows by arrest rate, the 15 busiest districts, and the 15 districts by arrest rate."""
@@ -371,9 +394,13 @@ def incident_report(spark: SparkSession, base: str) -> IncidentReport:
     return report
 
 
-def incident_report_batch(spark: SparkSession, base: str) -> DataFrame:
-    """The clean report's main table: the 15 districts with the highest arrest rate."""
-    return incident_report(spark, base).districts
+def incident_report_batch(spark: SparkSession, base: str,
+                          store: ParquetStore | JdbcStore | None = None) -> DataFrame:
+    """The clean report: its side reports are stored (``incident_report_*`` tables) and its
+    main table, the 15 districts with the highest arrest rate, is returned."""
+    report = incident_report(spark, base)
+    write_side_reports(store or default_store(spark, base), "incident_report", report.side_reports())
+    return report.districts
 
 
 INCIDENT_REPORT_BATCH_SQL = ARREST_RATE_BY_DISTRICT_SQL.rstrip() + """
@@ -391,9 +418,13 @@ def typed_report(spark: SparkSession, base: str) -> IncidentReport:
     return report
 
 
-def typed_incident_report(spark: SparkSession, base: str) -> DataFrame:
-    """The typed report's main table: every district's statistics, by district."""
-    return typed_report(spark, base).districts
+def typed_incident_report(spark: SparkSession, base: str,
+                          store: ParquetStore | JdbcStore | None = None) -> DataFrame:
+    """The typed report: side reports stored (``typed_report_*`` tables); every district's
+    statistics, by district, returned."""
+    report = typed_report(spark, base)
+    write_side_reports(store or default_store(spark, base), "typed_report", report.side_reports())
+    return report.districts
 
 
 TYPED_INCIDENT_REPORT_SQL = """

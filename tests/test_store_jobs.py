@@ -69,3 +69,29 @@ def test_report_side_outputs(spark, data_root):
     typed = reports.typed_report(spark, _base(data_root))
     assert sum(r["total"] for r in typed.districts.collect()) == rows
     assert all(r["total"] > 50 for r in typed.top_arrest_types.collect())
+
+
+def test_jobs_store_their_side_reports(spark, data_root, scratch):
+    from blotter.plans import hotspots
+
+    base = _base(data_root)
+    store = ParquetStore(scratch)
+    raw = spark.read.parquet(os.path.join(base, "crime_records.parquet"))
+    main = reports.incident_report_batch(spark, base, store)
+    assert main.count() <= 15
+    assert store.read(spark, "incident_report_row_count").collect()[0]["rows"] == raw.count()
+    top = store.read(spark, "incident_report_top_types").collect()
+    assert len(top) <= 10 and top == sorted(top, key=lambda r: -r["count"])
+    assert all(r["total"] > 100 for r in store.read(spark, "incident_report_top_arrest_types").collect())
+    assert store.read(spark, "incident_report_top_districts").count() <= 15
+    reports.typed_incident_report(spark, base, store)
+    assert store.read(spark, "typed_report_top_districts").count() <= 20
+    compare.district_comparison_report(spark, base, store)
+    assert store.read(spark, "comparison_correlation").count() == 1
+    assert store.read(spark, "comparison_top_rates").count() <= 15
+    alerts.dashboard_refresh(spark, base, store)
+    assert store.read(spark, "dashboard_latest").count() <= 100
+    assert store.read(spark, "dashboard_latest_detail").columns == ["district", "event_count", "timestamp"]
+    hotspots.fit_hotspot_centers(spark, base, store)
+    trained = store.read(spark, "hotspot_training_points").collect()[0]["valid_points"]
+    assert trained == reports.valid_points(spark, base).count()
