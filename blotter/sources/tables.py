@@ -34,15 +34,28 @@ def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> D
     return df.toDF(*[renames.get(c, c.replace(" ", "_")) for c in df.columns])
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A header CSV as nullable strings with normalised column names.
 
-    Doubled quotes inside quoted cells are one quote, and empty cells are NULL.
+    Doubled quotes inside quoted cells are one quote, empty cells are NULL and white space
+    around values is kept. ``multiline``
+    allows quoted cells with line breaks (each file is then parsed by one task).
     """
-    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=multiline,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return normalize_columns(raw)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write rows as a header CSV that ``csv_scan`` reads back unchanged: header names with
+    spaces for underscores, doubled quotes inside quoted cells, NULL as an empty cell."""
+    named = df.toDF(*[c.replace("_", " ") for c in df.columns])
+    # The writer trims cell white space unless told not to; values keep it here.
+    named.write.mode("overwrite").csv(path, header=True, escape='"', quoteAll=False,
+                                      ignoreLeadingWhiteSpace=False,
+                                      ignoreTrailingWhiteSpace=False)
+
+
 def bind_columns(df: DataFrame, columns: Sequence[str] = DECLARED_COLUMNS) -> DataFrame:
     """Select ``columns`` by name as strings; absent ones become NULL, order does not matter."""
     lower = {c.lower(): c for c in df.columns}

@@ -82,3 +82,17 @@ def test_csv_scan_binds_by_name(spark, scratch):
     assert row["District"] == "007"
     assert row["Latitude"] is None
     assert list(bind_columns(raw, ["District", "Ward"]).collect()[0]) == ["007", None]
+
+
+def test_csv_round_trip(spark, data_root, scratch):
+    import os
+
+    from blotter.sources.tables import write_csv
+
+    source = spark.read.parquet(os.path.join(data_root, "odd", "crime_records.parquet"))
+    write_csv(source, f"{scratch}/csv")
+    back = csv_scan(spark, f"{scratch}/csv", multiline=True)
+    assert back.columns == source.columns
+    # In the export an empty cell is a missing value, so '' comes back as NULL.
+    expected = [tuple(None if v == "" else v for v in r) for r in source.collect()]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
