@@ -64,3 +64,19 @@ def test_fanout_to_jdbc_replay_adds_no_duplicates(spark, scratch):
     fanout(batch, 0)
     fanout(batch.limit(1), 1)
     assert store.read(spark, "alerts").count() == 2
+
+
+def test_alert_log_round_trip(spark, data_root, scratch):
+    import os
+
+    from blotter.operators.alerts import alert_json, parse_alert_log, stored_alerts
+
+    alerts = stored_alerts(spark.read.parquet(os.path.join(data_root, "odd", "alert_rows.parquet")))
+    docs = alert_json(alerts).select(F.col("id").cast("string").alias("_id"), F.col("value").alias("document"))
+    DocumentLog(f"{scratch}/log").write_batch(docs, 0)
+    back = spark.read.json(f"{scratch}/log").select("_id", "document")
+    parsed = parse_alert_log(back)
+    got = sorted((int(r["_id"]), r["district"], r["timestamp"], r["event_count"], r["threshold"], r["severity"])
+                 for r in parsed.collect())
+    expected = sorted(tuple(r) for r in alerts.collect())
+    assert got == expected
