@@ -238,3 +238,21 @@ def test_head_sample_is_a_prefix_of_the_full_order(spark, base):
     expected = [tuple(r[c] for c in COLUMNS) for r in sorted(rows, key=order)[:n]]
     df = spark.read.parquet(os.path.join(base, "crime_records.parquet"))
     assert [tuple(r) for r in head_sample(df, n).collect()] == expected
+
+
+def test_current_versions(spark, base):
+    from blotter.operators.revisions import current_versions
+
+    def rank(r):
+        t = parse_time(r["Updated_On"])
+        return ((t is not None, t or datetime.datetime.min),
+                *[(r[c] is not None, r[c] or "") for c in COLUMNS])
+
+    best = {}
+    for r in _rows(base, "crime_records"):
+        if r["ID"] not in best or rank(r) > rank(best[r["ID"]]):
+            best[r["ID"]] = r
+    expected = sorted(tuple(r[c] for c in COLUMNS) for r in best.values())
+    df = spark.read.parquet(os.path.join(base, "crime_records.parquet"))
+    got = sorted(tuple(r) for r in current_versions(df).collect())
+    assert got == expected
