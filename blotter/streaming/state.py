@@ -13,13 +13,12 @@ newer than the watermark are held back until a later record moves it.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.types import LongType, StringType, StructField, StructType, ArrayType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 # The functions of this module run in Python workers; ship them by value so executors need
 # no installed copy of the package.
