@@ -1,5 +1,7 @@
 """Batch jobs over the incident topic's records: decoding, classification, keys, running and
-trailing counts, and the burst rule by reported incident time."""
+trailing counts, and the burst rule both by reported incident time and by arrival time (the
+batch truth for the live detector). Redelivered copies (same topic, partition and offset) count
+once throughout."""
 
 from __future__ import annotations
 
