@@ -77,3 +77,12 @@ def hotspot_counts(points: DataFrame, fit: HotspotFit, spark: SparkSession,
         nearest_center(fit.centers, F.col("latitude"), F.col("longitude")).alias("cluster_id"))
     counts = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("int").alias("crime_count"))
     return fit.to_df(spark, digits).join(counts, "cluster_id", "inner").orderBy("cluster_id")
+
+
+def assign_points(points: DataFrame, fit: HotspotFit, spark: SparkSession) -> DataFrame:
+    """``id, latitude, longitude, cluster_id``: every valid point with its nearest centre."""
+    if not fit.centers:
+        return spark.createDataFrame([], "id string, latitude double, longitude double, cluster_id int")
+    return points.select("id", "latitude", "longitude",
+                         nearest_center(fit.centers, F.col("latitude"), F.col("longitude"))
+                         .cast("int").alias("cluster_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.hotspots import HotspotFit, fit_centers, hotspot_counts
+from blotter.operators.hotspots import HotspotFit, assign_points, fit_centers, hotspot_counts
 from blotter.operators.incidents import valid_coordinates
 from blotter.plans.common import default_store
 from blotter.sources.stores import JdbcStore, ParquetStore
@@ -37,3 +37,10 @@ def hotspot_table(spark: SparkSession, base: str,
     table = hotspot_counts(points, fit, spark)
     store.overwrite(table, "hotspots")
     return store.read(spark, "hotspots")
+
+
+def hotspot_assignments(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid incident with the hotspot it belongs to (the nearest of the five k-means
+    centres, ties to the lower id): the per-incident form of the hotspot table, for maps."""
+    points = valid_coordinates(read_table(spark, base, "crime_records"))
+    return assign_points(points, fit_centers(points), spark)

@@ -44,3 +44,16 @@ def test_export_centres_are_means_of_their_points(spark, data_root):
     for m in means:
         _, lat, lon = centres[m["c"] - 1]
         assert abs(lat - m["la"]) <= 1e-3 and abs(lon - m["lo"]) <= 1e-3
+
+
+def test_assignments_agree_with_the_table(spark, data_root):
+    from blotter.operators.hotspots import assign_points
+
+    base = os.path.join(data_root, "odd")
+    points = valid_coordinates(spark.read.parquet(os.path.join(base, "crime_records.parquet")))
+    fit = fit_centers(points)
+    table = {r["cluster_id"]: r["crime_count"] for r in hotspot_counts(points, fit, spark).collect()}
+    assigned = assign_points(points, fit, spark)
+    assert assigned.count() == points.count()
+    counts = {r["cluster_id"]: r["count"] for r in assigned.groupBy("cluster_id").count().collect()}
+    assert counts == table
