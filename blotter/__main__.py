@@ -14,7 +14,7 @@ import inspect
 import sys
 
 from blotter.plans import alerts, bursts, compare, export, hotspots, reports, stores, streams, topic
-from blotter.session import build_session
+from blotter.session import build_session, discard_staged
 
 PLAN_MODULES = [reports, compare, bursts, topic, export, alerts, stores, hotspots, streams]
 
@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").format(args.format).save(args.write)
     else:
         result.show(args.show, truncate=False)
+    discard_staged(spark)
     return 0
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import hashlib
+import re
 import uuid
+import weakref
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
@@ -42,14 +47,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Checkpoints, stream state and stored result tables live below it, so they survive the loss
-    of any executor. When the deployment sets no checkpoint folder, a folder below the SQL
-    warehouse (the cluster's table storage) is used instead.
+    Checkpoints, stream state, staged intermediates and stored result tables live below it, so
+    they survive the loss of any executor. Only a session on a single machine may leave the
+    setting out; it then uses a folder below the SQL warehouse. On a cluster that would be a
+    folder that the executors do not share, so the missing setting is an error there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_blotter_shared"
     if spark.sparkContext.getCheckpointDir() is None:
@@ -68,8 +76,45 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage of an intermediate that later steps read more than once: it is
     computed a single time, survives the loss of executors, and re-reads are column-pruned.
+    The folder is deleted by ``unstage``, by ``discard_staged`` or when the program ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/blotter/staged/{label}-{uuid.uuid4().hex}"
+    if not _staged:
+        atexit.register(_discard_at_exit, spark)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _staged[path] = weakref.ref(staged)
+    return staged
+
+
+def unstage(df: DataFrame) -> None:
+    """Delete the folder behind a table that ``stage`` returned, once nothing reads it any more."""
+    for path in [p for p, staged in _staged.items() if staged() is df]:
+        _delete(df.sparkSession, path)
+
+
+def discard_staged(spark: SparkSession) -> None:
+    """Delete every folder that ``stage`` has written in this program.
+
+    Call it after the result of a job has been written or shown; a result that is still to be
+    computed may read staged tables.
+    """
+    for path in list(_staged):
+        _delete(spark, path)
+
+
+# Folders that stage() has written in this program, with the table that reads each.
+_staged: dict[str, weakref.ref[DataFrame]] = {}
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _staged[path]
+
+
+def _discard_at_exit(spark: SparkSession) -> None:
+    # A JVM that has already ended can delete nothing; the folders then stay.
+    with contextlib.suppress(Py4JError, OSError):
+        discard_staged(spark)
