@@ -213,7 +213,7 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = DROPOUT, se
                                  dtype=object)
             for (variant, _), group in texts.dropna().groupby(
                     [variants, texts.str.len().fillna(0).cumsum() // _CHARS_AT_ONCE]):
-                for at, text, ids in zip(group.index, group, pieces.encode(list(group), variant),
+                for at, text, ids in zip(group.index, group, pieces.encode(list(group), int(variant)),
                                          strict=True):
                     found.loc[at] = [ids, len(ids), pieces.decode(ids) == text]
             yield found.astype({"n_pieces": "Int32", "restored": "boolean"})
