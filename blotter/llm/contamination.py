@@ -209,7 +209,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     do empty and NULL texts. Repeated items are found under each of their ids.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").distinct()
+    items = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     indexes = 1 + size // INDEX_BYTES
     found = None

@@ -30,7 +30,7 @@ _CHUNK = re.compile(r" *[^ \n]+| +|\n")
 # to a number of characters. Both bound the memory of a task.
 _SHORT = 32
 _CHUNKS_AT_ONCE = 100_000
-_CHARS_AT_ONCE = 6_000_000
+_CHARS_AT_ONCE = 2_500_000
 _MASK = (1 << 64) - 1
 _NEVER = np.iinfo(np.int32).max
 
@@ -205,21 +205,26 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = DROPOUT, se
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("pieces array<int>, n_pieces int, restored boolean")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        pieces = PieceModel(shared.value, dropout, seed)
-        for texts, variants in batches:
-            found = pd.DataFrame({"pieces": None, "n_pieces": None, "restored": None}, texts.index,
-                                 dtype=object)
-            for (variant, _), group in texts.dropna().groupby(
-                    [variants, texts.str.len().fillna(0).cumsum() // _CHARS_AT_ONCE]):
-                for at, text, ids in zip(group.index, group, pieces.encode(list(group), int(variant)),
-                                         strict=True):
-                    found.loc[at] = [ids, len(ids), pieces.decode(ids) == text]
-            yield found.astype({"n_pieces": "Int32", "restored": "boolean"})
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = PieceModel(shared.value, dropout, seed)
+        for batch in batches:
+            for variant, rows in batch.groupby("variant"):
+                chars = rows["text"].str.len().fillna(0).cumsum()
+                for _, part in rows.groupby(chars // _CHARS_AT_ONCE):
+                    texts = part["text"].tolist()
+                    found = model.encode([text or "" for text in texts], int(variant))
+                    yield pd.DataFrame({
+                        "doc_id": part["doc_id"].array,
+                        "pieces": [None if t is None else ids for t, ids in zip(texts, found, strict=True)],
+                        "n_pieces": pd.array([None if t is None else len(ids) for t, ids in
+                                              zip(texts, found, strict=True)], "Int32"),
+                        "restored": pd.array([None if t is None else model.decode(ids) == t for t, ids in
+                                              zip(texts, found, strict=True)], "boolean")})
 
     variant = F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).cast("int")
-    return docs.select("doc_id", encode("text", variant).alias("e")).select("doc_id", "e.*")
+    rows = docs.select("doc_id", "text", variant.alias("variant"))
+    return rows.mapInPandas(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                                    "pieces array<int>, n_pieces int, restored boolean")
 
 
 def read_model(path: str | None = None) -> bytes:

@@ -125,7 +125,8 @@ def group_limits(measures: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), *[F.kll_sketch_agg_double(c).alias(c) for c in SLACK]),
         "quality-sketches")
     merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(c).alias(c) for c in SLACK]]
-    whole = own.agg(*merged).select(*[_limit(F.col(c), c) for c in SLACK]).first()
+    whole = own.agg(*merged).select(*[F.when(F.col("rows") > 0, _limit(F.col(c), c))
+                                      for c in SLACK]).first()
     of_lang = own.groupBy(F.col("lang").alias("l")).agg(*merged).select(
         "l", *[F.when(F.col("rows") >= MIN_GROUP_ROWS, _limit(F.col(c), c))
                .otherwise(F.lit(whole[i])).alias(f"lang_{c}") for i, c in enumerate(SLACK)])

@@ -43,9 +43,9 @@ IDENTIFIERS = (
     "timeout timestamp token true type undefined update url user username value variable version "
     "0123456789 1234567890 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ your_api_key_here "
     "xxxxxxxxxxxxxxxx 0000000000000000")
-# Compressed bytes per character that a candidate must add. Random letters and digits add 0.75
-# and more, names made of known words 0.7 and less.
-MIN_NOVELTY = 0.72
+# Compressed bytes per character that a candidate must add. Random letters and digits add 0.66
+# and more, nearly all names made of known words less.
+MIN_NOVELTY = 0.66
 
 
 class Span(NamedTuple):
