@@ -32,8 +32,16 @@ def utf8_text(raw: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True only when the text is one JSON object (not an array, scalar, null or bad text)."""
-    return F.coalesce(F.json_object_keys(as_col(text)).isNotNull(), F.lit(False))
+    """True only when the text is one JSON object and nothing else.
+
+    Arrays, scalars, null and bad text are not, nor is an object with text behind it or with a raw
+    control character inside a string.
+    """
+    c = as_col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    parsed = F.from_json(c, "_corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & parsed["_corrupt"].isNull(),
+                      F.lit(False))
 
 
 def has_field(text: Column | str, name: str) -> Column:

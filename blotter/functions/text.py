@@ -11,9 +11,10 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 # One CSV cell, starting at the line start or after a comma: either a quoted cell (doubled
-# quotes inside, running to the line end when the closing quote is missing) or plain text.
-CSV_CELL = r'(?<=^|,)(?:"(?:[^"]|"")*(?:"|$)|[^,]*)'
-_QUOTED_BODY = r'^"((?:[^"]|"")*)"?$'
+# quotes inside, running to the line end when the closing quote is missing) or plain text. The
+# possessive repeats never step back, so a long cell takes no deep recursion.
+CSV_CELL = r'(?<=^|,)(?:"(?:[^"]|"")*+(?:"|$)|[^,]*)'
+_QUOTED_BODY = r'^"((?:[^"]|"")*+)"?$'
 
 
 def is_utf8(raw: Column | str) -> Column:

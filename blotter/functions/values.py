@@ -27,7 +27,7 @@ def arrest_flag(text: Column | str) -> Column:
 
 def district_int(text: Column | str) -> Column:
     """District text as an integer, surrounding white space ignored ('008' is 8, '8.0' is NULL)."""
-    trimmed = F.trim(as_col(text))
+    trimmed = F.btrim(as_col(text), F.lit(" \t\r\n\x0b\x0c"))
     return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("int"))
 
 

@@ -35,7 +35,8 @@ def fit_centers(points: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 2
                 tol: float = 1e-4) -> HotspotFit:
     """Fit k-means on ``latitude, longitude`` (finite doubles) in plain degrees, Euclidean.
 
-    With fewer distinct points than k there are fewer centres, and without points none.
+    Ten rounds of choosing starting centres leave enough of them in the city when a few points lie
+    far away. With fewer distinct points than k there are fewer centres, and without points none.
     """
     if points.isEmpty():
         return HotspotFit([], 0)
@@ -43,7 +44,7 @@ def fit_centers(points: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 2
         array_to_vector(F.array(F.col("latitude"), F.col("longitude"))).alias("features"))
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initSteps=10, featuresCol="features",
                        distanceMeasure="euclidean").fit(features)
         sizes = model.summary.clusterSizes
         centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())

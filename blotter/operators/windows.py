@@ -152,7 +152,7 @@ def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], val
     ).select(F.col(key).alias("_okey"), F.col(_BUCKET).alias("_obucket"), "_offset")
     joined = local.join(
         offsets,
-        (local[key].eqNullSafe(offsets["_okey"])) & (local[_BUCKET] == offsets["_obucket"]),
+        (local[key] == offsets["_okey"]) & (local[_BUCKET] == offsets["_obucket"]),
         "inner",
     )
     return (joined.withColumn(out, F.col("_local") + F.col("_offset"))

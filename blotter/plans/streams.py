@@ -18,6 +18,8 @@ from blotter.streaming import jobs
 from blotter.streaming.jobs import StreamRun
 
 TOPIC_TABLE = "crime_topic.parquet"
+# Bytes of topic files that one micro-batch reads.
+BATCH_BYTES = 4 << 30
 
 _EVENT_STRINGS = ", ".join(f"{f} string" for f in
                            ["case_number", "date", "block", "primary_type", "district", "arrest",
@@ -36,11 +38,13 @@ ALERTS = ("district_key string, district int, timestamp timestamp, event_count i
           "threshold int, severity string, alert_id string")
 
 
-def _topic_records(spark: SparkSession, base: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The topic's records in ``base`` as a stream (files named like the topic table)."""
+def _topic_records(spark: SparkSession, base: str) -> DataFrame:
+    """The topic table in ``base``, one file or a folder of part files, as a stream."""
     ensure_utc(spark)
-    return topic_stream(spark, path=base, fmt="parquet", glob=TOPIC_TABLE,
-                        max_files_per_trigger=max_files_per_trigger)
+    # The file source takes a plain path for a folder; a pattern may match either.
+    pattern = f"{base.rstrip('/')}/{TOPIC_TABLE[:-1]}[{TOPIC_TABLE[-1]}]"
+    return topic_stream(spark, path=pattern, fmt="parquet",
+                        options={"maxBytesPerTrigger": str(BATCH_BYTES)})
 
 
 def stream_run(spark: SparkSession, name: str, base: str) -> StreamRun:

@@ -51,11 +51,13 @@ class StreamRun:
         return writer.trigger(availableNow=True)
 
 
-def deduplicated(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Drop redelivered copies (same topic, partition, offset and arrival time). The watermark
-    lets Spark forget record ids once no copy can arrive any more."""
-    return records.withWatermark("timestamp", lateness).dropDuplicates(
-        [*tp.RECORD_ID, "timestamp"])
+def deduplicated(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies, which have the same topic, partition and offset.
+
+    There is no watermark here: it would also drop every record that arrives late. The ids seen so
+    far stay in the state store, which keeps them on disk with RocksDB.
+    """
+    return records.dropDuplicates(tp.RECORD_ID)
 
 
 def _with_us(df: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def latest_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def _keyed(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    keyed = tp.keyed_messages(deduplicated(records, lateness))
+    keyed = tp.keyed_messages(deduplicated(records).withWatermark("timestamp", lateness))
     # The watermarked time column stays in, as event-time timeouts require it.
     return _with_us(keyed).select("partition", "offset", "_us", "district_key", "timestamp")
 

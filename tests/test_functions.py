@@ -96,3 +96,21 @@ def test_csv_round_trip(spark, data_root, scratch):
     # In the export an empty cell is a missing value, so '' comes back as NULL.
     expected = [tuple(None if v == "" else v for v in r) for r in source.collect()]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_long_quoted_cells_and_text_behind_json(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.functions.json import is_json_object
+    from blotter.functions.text import CSV_CELL
+    from blotter.functions.values import district_int
+
+    cell = '"' + "x," * 50_000 + "x"
+    rows = spark.createDataFrame([(f'a,{cell}"',), (f"a,{cell}",)], "line string")
+    found = rows.select(F.regexp_extract_all("line", F.lit(CSV_CELL), F.lit(0)).alias("cells"))
+    assert [r.cells for r in found.collect()] == [["a", f'{cell}"'], ["a", cell]]
+    texts = ['{"a":"b"}', '{"a":1} more', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":"b\tc"}', "[1]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object("t").alias("ok"))
+    assert [r.ok for r in rows.collect()] == [True, False, False, False, False, False]
+    rows = spark.createDataFrame([("8\t",)], "t string").select(district_int("t").alias("d"))
+    assert rows.first().d == 8

@@ -57,3 +57,9 @@ def test_assignments_agree_with_the_table(spark, data_root):
     assert assigned.count() == points.count()
     counts = {r["cluster_id"]: r["count"] for r in assigned.groupBy("cluster_id").count().collect()}
     assert counts == table
+
+
+def test_far_points_leave_five_centres(spark, data_root):
+    from blotter.plans.hotspots import fit_hotspot_centers
+
+    assert fit_hotspot_centers(spark, os.path.join(data_root, "sf0.1")).count() == 5

@@ -212,3 +212,16 @@ def test_buffered_bursts_exact_under_interleaved_batches(spark, data_root, scrat
     expected = batch.arrival_burst_alerts(spark, base)
     cols = ["district_key", "district", "timestamp", "event_count"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_streams_read_a_folder_of_part_files(spark, data_root, scratch):
+    """Part files cut by offset interleave arrival times; no late record may be lost."""
+    from blotter.plans import streams, topic
+
+    single = os.path.join(data_root, "sf0.001")
+    (spark.read.parquet(os.path.join(single, "crime_topic.parquet")).repartitionByRange(4, "offset")
+     .write.parquet(os.path.join(scratch, "crime_topic.parquet")))
+    valid = topic.running_district_count(spark, single).count()
+    for base in (single, scratch):
+        counts = streams.stream_running_count(spark, base)
+        assert counts.groupBy().sum("event_count").first()[0] == valid
