@@ -22,11 +22,13 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Words that make a context sensitive, and how far after one a candidate may start.
+# Words that make a context sensitive, and how far after one a candidate may start; secrets in
+# between don't count, so a list of keys is found to its end.
 _SENSITIVE = ("passw", "secret", "token", "apikey", "api_key", "api key", "credential",
               "private key", "private_key", "authorization", "bearer", "signature", "access key")
 _REACH = 60
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# An equals sign ends a name; only at the end of a value it is padding.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 _SURROUNDING = 400
 
 # What names and code near a secret are made of; a candidate that repeats it is not novel.
@@ -93,20 +95,22 @@ def find_secrets(text: str | None) -> list[Span]:
 def _novel_spans(text: str, known: list[Span]) -> list[Span]:
     """Incompressible tokens near a sensitive word that no other rule has found."""
     found, known = [], sorted(known)
-    at, before = 0, 0
+    at, before, context = 0, 0, ""
     for m in _CANDIDATE.finditer(text):
         while at < len(known) and known[at].end <= m.start():
             at += 1
-        taken = at < len(known) and known[at].start < m.end()
-        context = text[max(before, m.start() - _REACH):m.start()].lower()
+        secret = at < len(known) and known[at].start < m.end()
+        context = (context + text[max(before, m.start() - _REACH):m.start()].lower())[-_REACH:]
         before = m.end()
-        if taken or not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])) \
-                or not any(word in context for word in _SENSITIVE):
-            continue
-        around = (text[max(0, m.start() - _SURROUNDING):m.start()]
-                  + text[m.end():m.end() + _SURROUNDING])
-        if novelty(m[0], around) >= MIN_NOVELTY:
-            found.append(Span(m.start(), 3, m.end()))
+        if not secret and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) \
+                and any(word in context for word in _SENSITIVE):
+            around = (text[max(0, m.start() - _SURROUNDING):m.start()]
+                      + text[m.end():m.end() + _SURROUNDING])
+            if secret := novelty(m[0], around) >= MIN_NOVELTY:
+                found.append(Span(m.start(), 3, m.end()))
+        name = m[0][-_REACH:].lower()
+        if not secret or any(word in name for word in _SENSITIVE):
+            context = (context + name)[-_REACH:]
     return found
 
 
