@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from blotter.sources.tables import read_table
 
-# The share of merges that are skipped, the key that decides which, and how many different
-# segmentations a word can get within one corpus.
+# The share of merges that are skipped, and the key that decides which.
 DROPOUT = 0.1
 SEED = 17
-VARIANTS = 4
 MODEL_FILE = "piece_bpe_32k.model"
 
 _SPACE = "▁"
@@ -30,8 +28,9 @@ _CHUNK = re.compile(r" *[^ \n]+| +|\n")
 # to a number of characters. Both bound the memory of a task.
 _SHORT = 32
 _CHUNKS_AT_ONCE = 100_000
-_CHARS_AT_ONCE = 2_500_000
+_CHARS_AT_ONCE = 1_000_000
 _MASK = (1 << 64) - 1
+_ODD = 0xD6E8FEB86659FD93
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -74,18 +73,20 @@ class PieceModel:
                        if piece[:cut] in self.ids and piece[cut:] in self.ids)
         self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
 
-    def skipped(self, merged, at, middle, variant: int):
+    def skipped(self, merged, at, middle, where):
         """Whether a merge is skipped: a keyed hash of the new piece and its place says so.
 
-        Takes numbers or arrays of unsigned 64-bit numbers.
+        ``where`` tells apart the occurrences of a word. Takes numbers or arrays of unsigned
+        64-bit numbers.
         """
-        key = (self.seed * 0x9E3779B97F4A7C15 + variant * 0xD6E8FEB86659FD93) & _MASK
-        place = (merged << 40 | at << 20 | middle) ^ (np.uint64(key) if isinstance(at, np.ndarray) else key)
-        mixed = place * 0xBF58476D1CE4E5B9 & _MASK
+        key = self.seed * 0x9E3779B97F4A7C15 & _MASK
+        key = np.uint64(key) + where * np.uint64(_ODD) if isinstance(at, np.ndarray) else key + where * _ODD & _MASK
+        mixed = (merged << 40 | at << 20 | middle) ^ key
+        mixed = mixed * 0xBF58476D1CE4E5B9 & _MASK
         mixed = (mixed ^ mixed >> 29) * 0x94D049BB133111EB & _MASK
         return mixed >> 32 < self.limit
 
-    def segment(self, chunk: str, variant: int = 0) -> list[int]:
+    def segment(self, chunk: str, where: int = 0) -> list[int]:
         """The piece ids of one chunk.
 
         The agenda holds the possible merges, best first and from the left. One that is skipped
@@ -103,7 +104,7 @@ class PieceModel:
         while agenda:
             _, at, middle, stop = heapq.heappop(agenda)
             if end[at] != middle or end[middle] != stop \
-                    or self.skipped(self.ids[chunk[at:stop]], at, middle, variant):
+                    or self.skipped(self.ids[chunk[at:stop]], at, middle, where):
                 continue
             end[at], end[middle] = stop, 0
             if stop < size:
@@ -118,12 +119,16 @@ class PieceModel:
                 [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
         return found
 
-    def segment_short(self, chunks: list[str], variant: int) -> tuple[np.ndarray, np.ndarray]:
+    def segment_short(self, chunks: list[str], where: np.ndarray | int | None = None,
+                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What ``segment`` gives for many short chunks of known characters, all at once.
 
-        Each round takes the first merge of every chunk's agenda. Returns the pieces of all
-        chunks one after the other, and how many each has.
+        Each round takes the first merge of every chunk's agenda; without ``where`` none is
+        skipped. Returns the pieces of all chunks one after the other, how many each has, and the
+        merges as columns of chunk, new piece, and where its two parts start.
         """
+        if where is not None:
+            where = np.broadcast_to(np.asarray(where, np.uint64), len(chunks))
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         pieces = np.fromiter(map(self.ids.__getitem__, chain.from_iterable(chunks)), np.int64,
                              lengths.sum())
@@ -139,18 +144,21 @@ class PieceModel:
             found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
             known = self.pairs[found] == pair
             at, merged = at[known], self.merged[found[known]]
-            kept = ~self.skipped(*(x.astype(np.uint64) for x in (merged, place[at], place[at + 1])),
-                                 variant)
-            cost[at[kept]], into[at[kept]] = self.order[merged[kept]], merged[kept]
+            if where is not None:
+                kept = ~self.skipped(*(x.astype(np.uint64) for x in (merged, place[at], place[at + 1])),
+                                     where[chunk[at]])
+                at, merged = at[kept], merged[kept]
+            cost[at], into[at] = self.order[merged], merged
 
         offer(np.arange(len(pieces)))
-        done = []
+        done, merges = [], [np.empty((4, 0), np.int64)]
         while len(pieces):
             first = np.flatnonzero(np.diff(chunk, prepend=-1))
             sizes = np.diff(first, append=len(chunk))
             best = np.minimum.reduceat(cost, first)
             at = np.flatnonzero((cost == np.repeat(best, sizes)) & (cost != _NEVER))
             at = at[np.diff(chunk[at], prepend=-1) != 0]
+            merges.append(np.stack([chunk[at], into[at], place[at], place[at + 1]]))
             pieces[at], cost[at] = into[at], _NEVER
             left = at[(at > 0)] - 1
             left = left[chunk[left] == chunk[left + 1]]
@@ -164,31 +172,63 @@ class PieceModel:
             pieces, chunk, place, cost, into = (x[stays] for x in (pieces, chunk, place, cost, into))
             offer(np.concatenate([new[at], new[left]]))
         owner, found = (np.concatenate(x) for x in zip(*done, strict=True))
-        return found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(chunks))
+        return (found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(chunks)),
+                np.concatenate(merges, axis=1))
 
-    def encode(self, texts: list[str], variant: int = 0) -> list[np.ndarray]:
-        """The piece ids of each text; an empty one has none."""
+    def encode(self, texts: list[str], keys: np.ndarray | None = None) -> list[np.ndarray]:
+        """The piece ids of each text; an empty one has none.
+
+        Every occurrence of a word draws its own skipped merges, from the text's key and the
+        word's place in the text. Most skip none that the plain segmentation takes, and share it.
+        """
         split = [_CHUNK.findall(" " + text) if text else [] for text in texts]
-        distinct = set(chain.from_iterable(split))
+        words = np.fromiter(map(len, split), np.int64, len(split))
+        chunks = list(chain.from_iterable(split))
+        if not chunks:
+            return [np.empty(0, np.int32) for _ in texts]
+        place = np.arange(len(chunks)) - np.repeat(np.cumsum(words) - words, words)
+        where = place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        if keys is not None:
+            where += np.repeat(keys.astype(np.uint64), words)
+        distinct = set(chunks)
         odd = set("".join(distinct)).difference(self.ids)
         short = [c for c in distinct if len(c) <= _SHORT and odd.isdisjoint(c)]
-        others = list(distinct.difference(short))
-        segmented = [self.segment_short(short[at:at + _CHUNKS_AT_ONCE], variant)
-                     for at in range(0, len(short), _CHUNKS_AT_ONCE)]
+        number = {c: i for i, c in enumerate(short)}
+        used = np.fromiter((number.get(c, -1) for c in chunks), np.int64, len(chunks))
+        segmented = []
+        if short:
+            *plain, merges = self.segment_short(short)
+            segmented.append(plain)
+            changed = self._changed(merges, len(short), used, where)
+            used[changed] = len(short) + np.arange(len(changed))
+            for at in range(0, len(changed), _CHUNKS_AT_ONCE):
+                part = changed[at:at + _CHUNKS_AT_ONCE]
+                segmented.append(self.segment_short([chunks[i] for i in part], where[part])[:2])
+        others = np.flatnonzero(used < 0)
+        used[others] = sum(len(counts) for _, counts in segmented) + np.arange(len(others))
         segmented += [(np.array(ids), np.array([len(ids)]))
-                      for ids in (self.segment(c, variant) for c in others)]
-        if not segmented:
-            return [np.empty(0, np.int32) for _ in texts]
+                      for ids in (self.segment(chunks[i], int(where[i])) for i in others)]
         pieces, counts = (np.concatenate(x) for x in zip(*segmented, strict=True))
-        number = {c: i for i, c in enumerate(chain(short, others))}
-        words = np.fromiter(map(len, split), np.int64, len(split))
-        used = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, words.sum())
         sizes = counts[used]
         ends = np.cumsum(sizes)
         first = (np.cumsum(counts) - counts)[used]
         whole = pieces[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])].astype(np.int32)
         return np.split(whole, np.concatenate([[0], ends])[np.cumsum(words)][:-1])
 
+    def _changed(self, merges: np.ndarray, n: int, used: np.ndarray, where: np.ndarray) -> np.ndarray:
+        """The occurrences that skip one of the merges of their word's plain segmentation.
+
+        ``used`` holds the number of each occurrence's word, from 0 to ``n``, or -1.
+        """
+        merges = merges[:, np.argsort(merges[0], kind="stable")]
+        counts = np.bincount(merges[0], minlength=n)
+        known = np.flatnonzero(used >= 0)
+        sizes = counts[used[known]]
+        of = np.repeat(known, sizes)
+        at = np.arange(len(of)) + np.repeat((np.cumsum(counts) - counts)[used[known]]
+                                            - np.cumsum(sizes) + sizes, sizes)
+        return np.unique(of[self.skipped(*merges[1:, at].astype(np.uint64), where[of])])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given."""
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
@@ -199,30 +239,28 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = DROPOUT, se
     """Each row's ``pieces``, their number, and whether they decode to the very text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Which merges are skipped
-    depends on the seed and on one of ``VARIANTS`` numbers drawn from the document's id, so a rerun
-    gives the same pieces and another seed gives others. A NULL text has NULL pieces, an empty one
-    has none.
+    depends on the seed, the document's id and the word's place in the text, so a rerun gives the
+    same pieces, and each occurrence of a word has its own. A NULL text has NULL pieces, an empty
+    one has none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = PieceModel(shared.value, dropout, seed)
         for batch in batches:
-            for variant, rows in batch.groupby("variant"):
-                chars = rows["text"].str.len().fillna(0).cumsum()
-                for _, part in rows.groupby(chars // _CHARS_AT_ONCE):
-                    texts = part["text"].tolist()
-                    found = model.encode([text or "" for text in texts], int(variant))
-                    yield pd.DataFrame({
-                        "doc_id": part["doc_id"].array,
-                        "pieces": [None if t is None else ids for t, ids in zip(texts, found, strict=True)],
-                        "n_pieces": pd.array([None if t is None else len(ids) for t, ids in
-                                              zip(texts, found, strict=True)], "Int32"),
-                        "restored": pd.array([None if t is None else model.decode(ids) == t for t, ids in
-                                              zip(texts, found, strict=True)], "boolean")})
-
-    variant = F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).cast("int")
-    rows = docs.select("doc_id", "text", variant.alias("variant"))
+            chars = batch["text"].str.len().fillna(0).cumsum()
+            for _, part in batch.groupby(chars // _CHARS_AT_ONCE):
+                texts = part["text"].tolist()
+                found = model.encode([text or "" for text in texts], part["key"].to_numpy())
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].array,
+                    "pieces": [None if t is None else ids for t, ids in zip(texts, found, strict=True)],
+                    "n_pieces": pd.array([None if t is None else len(ids) for t, ids in
+                                          zip(texts, found, strict=True)], "Int32"),
+                    "restored": pd.array([None if t is None else model.decode(ids) == t for t, ids in
+                                          zip(texts, found, strict=True)], "boolean")})
+
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
     return rows.mapInPandas(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                                     "pieces array<int>, n_pieces int, restored boolean")
 
