@@ -71,6 +71,67 @@ def toxic_passages(scores: np.ndarray, at: np.ndarray, other: float) -> list[Pas
     return [Passage(a, b, high - low) for low, high, a, b in stack]
 
 
+def _best_once(words: list[bytes], scores: list[float], at: list[int], first: int, stop: int,
+               other: float) -> tuple[float, int, int]:
+    """The best run of the occurrences from ``first`` up to ``stop`` if a word counts once in it.
+
+    The search ends where the words behind the best run so far have cost more than all words
+    that count can bring: no better run reaches across them.
+    """
+    best, total = (0.0, first, first), 0.0
+    last: dict[bytes, int] = {}
+    for i in range(first, stop):
+        if total + other * (at[i] - at[best[2]] - len(last)) < 0:
+            break
+        if last.pop(words[i], None) is None:
+            total += scores[i]
+        last[words[i]] = i
+        if total <= best[0]:
+            continue
+        # A best run starts at the latest occurrence of one of its words.
+        score = 0.0
+        for n, j in enumerate(reversed(last.values()), 1):
+            score += scores[j]
+            cost = other * (at[i] - at[j] + 1 - n)
+            if score + cost > best[0]:
+                best = (score + cost, j, i)
+            elif total + other * (at[i] - at[j] + 1 - len(last)) <= best[0]:
+                break
+    return best
+
+
+def passages_of_distinct_words(words: list[bytes], scores: np.ndarray, at: np.ndarray, other: float,
+                               least: float = 0.0) -> list[Passage]:
+    """The toxic passages of a text in which a repeated word counts once for each passage.
+
+    ``words`` with their ``scores``, above zero, stand at the places ``at``. What is a passage if
+    every occurrence counts holds all passages in which repeats don't. Inside it the best runs are
+    taken one by one; of those that score more than ``least``, some too near to each other to be
+    told apart are one passage, with the score of the best.
+    """
+    found, values, places = [], scores.tolist(), at.tolist()
+    for run in toxic_passages(scores, at, other):
+        first, stop = np.searchsorted(at, [run.first, run.last + 1]).tolist()
+        if len(set(words[first:stop])) == stop - first:
+            found.append(run)
+            continue
+        parts, left = [], [(first, stop)]
+        while left:
+            a, b = left.pop()
+            if a < b:
+                score, i, j = _best_once(words, values, places, a, b, other)
+                parts.append(Passage(places[i], places[j], score))
+                left += [(a, i), (j + 1, b)]
+        joined: list[Passage] = []
+        for part in sorted(p for p in parts if p.score > least):
+            while joined and min(joined[-1].score, part.score) + other * (part.first - joined[-1].last - 1) > 0:
+                before = joined.pop()
+                part = Passage(before.first, part.last, max(before.score, part.score))
+            joined.append(part)
+        found += joined + [p for p in parts if p.score <= least]
+    return found
+
+
 class _Scores(dict):
     """The score of each word met so far; 0 stands for a word without a telling term."""
 
@@ -157,12 +218,11 @@ def strongest_passages(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
         for text in texts:
             words = words_of(text)
             values = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
-            # A repeated word counts once.
             at = np.flatnonzero(values)
-            at = np.sort(at[np.unique([words[i] for i in at], return_index=True)[1]])
-            found = toxic_passages(values[at], at, OTHER_WORD)
+            least = math.log(len(words) + 1)
+            found = passages_of_distinct_words([words[i] for i in at], values[at], at, OTHER_WORD, least)
             rows.append((len(words), max((p.score for p in found), default=0.0),
-                         [p._asdict() for p in found if p.score > math.log(len(words) + 1)]))
+                         [p._asdict() for p in found if p.score > least]))
         return pd.DataFrame(rows, columns=["n_words", "best", "passages"])
 
     return docs.select("doc_id", scan("text").alias("s")).select("doc_id", "s.*")
