@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -29,12 +30,16 @@ from blotter.sources.tables import read_table
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Characters that are aligned at once, and those whose documents share one list of id pairs. Both
 # bound a task's memory; only a longer single text exceeds them.
-CHARS_AT_ONCE, CHARS_IN_BLOCK = 1_000_000, 16_000_000
+CHARS_AT_ONCE, CHARS_IN_BLOCK = 1_000_000, 8_000_000
+# Words whose pieces a task keeps, at most, and their length.
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 40
 # Products that a matrix multiplication expands at once.
 PRODUCTS_AT_ONCE = 8_000_000
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_WORD = re.compile(r" +[^ ]*")
+
 
 class Rows(NamedTuple):
     """A sparse matrix in compressed rows: those of row ``i`` are ``starts[i]`` to ``starts[i + 1]``."""
@@ -49,11 +54,13 @@ class Rows(NamedTuple):
                  width: int) -> Rows:
         """The matrix with these entries; those at the same place add up."""
         place = rows * width + columns
-        if len(place) and (place[1:] < place[:-1]).any():
+        step = np.diff(place, prepend=-1)
+        if len(place) and step.min() < 0:
             order = np.argsort(place, kind="stable")
-            place, values = place[order], values[order]
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        rows, columns = np.divmod(place[first], width)
+            rows, columns, values = rows[order], columns[order], values[order]
+            step = np.diff(place[order], prepend=-1)
+        first = np.flatnonzero(step)
+        rows, columns = rows[first], columns[first]
         return cls(np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=height))]), columns,
                    np.add.reduceat(values, first) if len(first) else values, width)
 
@@ -101,6 +108,8 @@ class ByteTokens:
         self.bytes = [b""] * (1 + max(ranks.values()))
         for token, i in ranks.items():
             self.bytes[i] = token
+        if not all(bytes([b]) in ranks for b in range(256)):
+            raise ValueError("the vocabulary lacks some bytes")
         self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -108,16 +117,36 @@ class ByteTokens:
 
 
 class PieceTokens:
-    """A SentencePiece model that puts a space before each text itself."""
+    """A SentencePiece BPE model that puts a space before each text itself.
+
+    No piece of such a model reaches over the start of a word, so each word of a text has the pieces
+    that it has alone, and those of common words are kept.
+    """
 
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.known: dict[str, list[int]] = {}
+        self.space = [self.model.piece_to_id("▁")]
         ids = range(self.model.get_piece_size())
         self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else
                       piece.replace("▁", " ").encode() for i, piece in zip(ids, map(self.model.id_to_piece, ids))]
 
+        if any(b" " in piece.lstrip(b" ") for piece in self.bytes):
+            raise ValueError("a piece of the model reaches over the start of a word")
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        # The model adds the first space of each word; one of nothing else would be an empty text.
+        self.known |= zip(new, self.model.encode([word[1:] for word in new], num_threads=1), strict=True)
+        self.known[" "] = self.space
+        found = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                del self.known[word]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        return found
 
 
 def overlap_links(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Rows:
@@ -173,14 +202,15 @@ class Aligner:
                         for i in range(len(side.bytes))]
 
     def tokens(self, texts: list[str | None]) -> list[list[list[int]]]:
-        """The ids of A and B for each text; none where either doesn't restore a space and the text."""
-        sides = [side.encode([t or "" for t in texts]) for side in (self.a, self.b)]
+        """The ids of A and B for each text; none where B doesn't restore a space and the text.
+
+        A always does: its vocabulary holds every byte.
+        """
+        a, b = (side.encode([t or "" for t in texts]) for side in (self.a, self.b))
         for i, text in enumerate(texts):
-            raw = b" " + (text or "").encode()
-            if not text or any(b"".join(map(side.bytes.__getitem__, ids[i])) != raw
-                               for side, ids in zip((self.a, self.b), sides, strict=True)):
-                sides[0][i] = sides[1][i] = []
-        return sides
+            if not text or b"".join(map(self.b.bytes.__getitem__, b[i])) != b" " + text.encode():
+                a[i] = b[i] = []
+        return [a, b]
 
     def align(self, texts: list[str | None]) -> Aligned:
         (n_a, a), (n_b, b) = ((np.fromiter(map(len, side), np.int64, len(side)),

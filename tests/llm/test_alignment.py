@@ -71,6 +71,11 @@ def test_ids_equal_the_tokenizer_library(files):
     texts = [t for t in TEXTS if t]
     assert alignment.ByteTokens(files[0]).encode(texts) == \
         [x.ids for x in library.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    import sentencepiece
+    whole = sentencepiece.SentencePieceProcessor(model_proto=files[1])
+    texts += ["  two  spaces  ", "   ", "a▁b ▁ c", "x" * 90 + " end "]
+    pieces = alignment.PieceTokens(files[1])
+    assert pieces.encode(texts) == pieces.encode(texts) == whole.encode(texts)
 
 
 def test_sparse_products_equal_dense_ones(monkeypatch):
