@@ -4,38 +4,41 @@ and cumulative counts.
 The burst rule: an event alerts when its key's trailing count reaches ``threshold`` and the key
 is not muted; an alert mutes the key for [t, t + cooldown), and muted events still count.
 Whether an event alerts depends on the last *emitted* alert, which no window function
-expresses. The candidates (events at or above the threshold) are therefore split into runs
-wherever two consecutive candidates are at least a cooldown apart: the first candidate of a
-run always alerts, so runs are independent. Runs up to a size bound get one greedy pass each,
-many runs per task; longer runs are resolved by pointer doubling over "next alert" links, so no
-run is ever gathered into one task. Keys must not be NULL; callers substitute a default key.
+expresses. The candidates (events at or above the threshold) are put into one order and cut into
+ranges of a set size. A pause of a cooldown between two candidates makes the second one alert
+whatever came before, so a range can settle all candidates behind its first pause. What comes before
+it depends on the last alert of the range before: the range is summed up as a function from that
+alert to its own last one. These functions, one for each range, are applied in turn, and then every
+range settles its open candidates. Keys must not be NULL; callers substitute a default key.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from blotter.functions.values import district_int
 from blotter.operators.counts import over_threshold
-from blotter.session import stage
 from blotter.operators.windows import (
-    BUCKET_US,
-    MAX_BUCKET_ROWS,
+    RANGE_ROWS,
     SECOND_US,
+    carry_over,
     floor_div,
-    hot_buckets,
+    in_ranges,
+    key_changes,
     running_count,
-    running_sum,
     trailing_count,
+    with_notes,
 )
+from blotter.session import stage
 
 # The functions of this module run in Python workers; ship them by value so executors need
 # no installed copy of the package.
@@ -44,153 +47,170 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MINUTE_US = 60 * SECOND_US
 
 
-def _greedy_cooldown(key: str, time_us: str, cooldown_us: int):
-    """A greedy pass over partitions sorted by (key, run, time, order).
+def alert_places(times: np.ndarray, cooldown_us: int, last: int | None = None) -> list[int]:
+    """Which of a key's candidates alert, by their sorted times, after an alert at ``last``."""
+    places = []
+    i = 0 if last is None else int(np.searchsorted(times, last + cooldown_us))
+    while i < len(times):
+        places.append(i)
+        i = int(np.searchsorted(times, times[i] + cooldown_us))
+    return places
+
 
-    Rows arrive as Arrow batches in partition order; a run may continue from one batch into
-    the next, so the key, run and last alert time are carried across batches.
+def last_alerts(times: np.ndarray, cooldown_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last alert of candidates without a pause, for each one that can be the first to alert.
+
+    An earlier alert mutes no candidate that is a cooldown behind the first, so only those up to
+    there can be. Following the next alert of every candidate twice as far each time leads to the
+    last one in few steps.
     """
+    times = np.unique(times)
+    following = np.searchsorted(times, times + cooldown_us)
+    reached = np.where(following < len(times), following, np.arange(len(times)))
+    while (further := reached[reached]).tolist() != reached.tolist():
+        reached = further
+    firsts = times[:int(np.searchsorted(times, times[0] + cooldown_us)) + 1]
+    return firsts, times[reached[:len(firsts)]]
+
 
-    def select_alerts(batches):
-        carry = (None, None, None)  # key, run, last alert time
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
+def _settle_ranges(key: str, time_us: str, cooldown_us: int):
+    """Emit a range's alerts behind its first pause, the ``_open`` candidates before it, and one
+    row that notes the range's first and last key and its last alert, depending on the first."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId()
+        first = last = newest = alert = fields = None
+        opened: list[np.ndarray] = []
+        is_open = True
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
                 continue
-            keys = pdf[key].to_numpy(dtype=object)
-            runs = pdf["_run"].to_numpy(dtype=np.int64)
-            times = pdf[time_us].to_numpy(dtype=np.int64)
-            change = np.ones(n, dtype=bool)
-            change[1:] = (runs[1:] != runs[:-1]) | (keys[1:] != keys[:-1])
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], n)
-            continues = carry[2] is not None and keys[0] == carry[0] and runs[0] == carry[1]
-            keep = np.zeros(n, dtype=bool)
-            # A run of one candidate that does not continue a carried run always alerts.
-            single = (ends - starts) == 1
-            if continues:
-                single[0] = False
-            keep[starts[single]] = True
-            last = None
-            for j in np.flatnonzero(~single):
-                s, e = int(starts[j]), int(ends[j])
-                seg = times[s:e]
-                last = carry[2] if (j == 0 and continues) else None
-                i = 0 if last is None else int(np.searchsorted(seg, last + cooldown_us, side="left"))
-                while i < e - s:
-                    keep[s + i] = True
-                    last = int(seg[i])
-                    i = int(np.searchsorted(seg, last + cooldown_us, side="left"))
+            keys, times = batch.column(key), batch.column(time_us).to_numpy()
+            if fields is None:
+                first, last, newest, fields = keys[0].as_py(), keys[0].as_py(), int(times[0]), batch.schema
+            pause = np.diff(times, prepend=newest) >= cooldown_us
+            starts = key_changes(keys)
+            pause[starts[1:]] = True
+            pause[0] |= keys[0].as_py() != last
+            runs = np.unique(np.concatenate([[0], np.flatnonzero(pause)]))
+            ends = np.append(runs[1:], n)
+            keep, open_rows = np.zeros(n, bool), np.zeros(n, bool)
+            # A run of a single candidate behind a pause alerts; most do in quiet keys.
+            single = (ends - runs == 1) & pause[runs]
+            keep[runs[single]] = True
+            for a, b in zip(runs[~single].tolist(), ends[~single].tolist(), strict=True):
+                if is_open and a == 0 and not pause[0]:
+                    opened.append(times[a:b])
+                    keep[a:b] = open_rows[a:b] = True
+                    continue
+                places = alert_places(times[a:b], cooldown_us, None if pause[a] else alert)
+                keep[[a + i for i in places]] = True
+                if places:
+                    alert = int(times[a + places[-1]])
             if single[-1]:
-                last = int(times[starts[-1]])
-            carry = (keys[-1], int(runs[-1]), last)
-            yield pdf[keep]
+                alert = int(times[-1])
+            is_open = is_open and not pause.any()
+            last, newest = keys[-1].as_py(), int(times[-1])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(n, number)), pa.array(open_rows), *(
+                    pa.nulls(n, t) for t in _NOTES)], [*fields.names, *_NOTE_NAMES]).filter(pa.array(keep))
+        if fields is not None:
+            firsts, lasts = last_alerts(np.concatenate(opened), cooldown_us) if is_open else ([], [alert])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.nulls(1, f.type) for f in fields), pa.array([number]), pa.array([False]), *(
+                    pa.array([v], t) for v, t in zip((first, last, firsts, lasts), _NOTES, strict=True))],
+                [*fields.names, *_NOTE_NAMES])
+
+    return settle
+
+
+_NOTES = [pa.string(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+_NOTE_NAMES = ["_range", "_open", "_first", "_last", "_firsts", "_lasts"]
 
-    return select_alerts
+
+def _carry_alerts(cooldown_us: int):
+    """The last alert before each range, of the key that the range starts with."""
+
+    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = alert = None
+        for batch in batches:
+            found = []
+            for number, first, last, firsts, lasts in zip(
+                    *(batch[c] for c in ("_range", "_first", "_last", "_firsts", "_lasts")), strict=True):
+                before = alert if first == key else None
+                found.append((number, before))
+                if not len(firsts):
+                    alert = int(lasts[0])
+                else:
+                    at = 0 if before is None else int(np.searchsorted(firsts, before + cooldown_us))
+                    alert = int(lasts[at]) if at < len(firsts) else before
+                key = last
+            yield pd.DataFrame({"_range": [f[0] for f in found],
+                                "_before": pd.array([f[1] for f in found], "Int64")})
+
+    return carry
+
+
+def _settle_open(time_us: str, cooldown_us: int):
+    """The alerts among the open candidates of ranges, given the last alert before each range."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = alert = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            times, ranges = batch.column(time_us).to_numpy(), batch.column("_range").to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(ranges)) + 1])
+            keep = []
+            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(times)], strict=True):
+                if ranges[a] != current:
+                    current, alert = ranges[a], batch.column("_before")[a].as_py()
+                places = alert_places(times[a:b], cooldown_us, alert)
+                keep += [a + i for i in places]
+                if places:
+                    alert = int(times[keep[-1]])
+            yield batch.take(pa.array(keep, pa.int64()))
+
+    return settle
 
 
 def cooldown(candidates: DataFrame, key: str, time_us: str, order: Sequence[str],
-             cooldown_us: int, bucket_us: int = BUCKET_US, count: str = "event_count",
-             max_run: int = 1_000_000, max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+             cooldown_us: int, count: str = "event_count", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Keep the candidates that alert under a mute of [t, t + cooldown) after each alert.
 
     Rows equal in time and ``order`` (exact repeats) are ordered by their trailing ``count``,
-    which is their position, so every step sees the same sequence. Runs of up to ``max_run``
-    candidates get one greedy pass in a single task; longer runs (a district that stays above
-    the threshold for a long time) are resolved by ``chain_alerts`` without collecting them.
-    """
-    order = [*order, count]
-    near = trailing_count(candidates, key, time_us, order, cooldown_us, out="_near",
-                          bucket_us=bucket_us, max_bucket_rows=max_bucket_rows)
-    starts = near.withColumn("_start", (F.col("_near") == 1).cast("long")).drop("_near")
-    # Numbering the runs reads the flagged candidates twice (per-bucket sizes, then offsets);
-    # staging them keeps the windows above from being computed twice.
-    starts = stage(starts, "burst-candidates")
-    runs = running_sum(starts, key, time_us, order, "_start", out="_run", bucket_us=bucket_us,
-                       max_bucket_rows=max_bucket_rows)
-    sizes = runs.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_run_size"))
-    sized = stage(runs.join(sizes, [key, "_run"], "inner"), "burst-runs")
-    fields = [f for f in runs.schema.fields if f.name not in ("_start", "_run_size")]
-    short = sized.filter(F.col("_run_size") <= max_run).select(*[f.name for f in fields])
-    ordered = short.repartition(key, "_run").sortWithinPartitions(key, "_run", time_us, *order)
-    alerts = ordered.mapInPandas(_greedy_cooldown(key, time_us, cooldown_us), StructType(fields))
-    longest = sized.agg(F.max("_run_size")).collect()[0][0] or 0
-    result = alerts.drop("_run")
-    if longest > max_run:
-        long_runs = sized.filter(F.col("_run_size") > max_run)
-        chained = chain_alerts(long_runs, key, time_us, order, cooldown_us, longest, bucket_us,
-                               max_bucket_rows)
-        result = result.unionByName(chained.select(*result.columns))
-    return result
-
-
-def chain_alerts(runs: DataFrame, key: str, time_us: str, order: Sequence[str], cooldown_us: int,
-                 longest: int, bucket_us: int = BUCKET_US,
-                 max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
-    """The greedy cooldown over long runs, computed in parallel by pointer doubling.
-
-    Each candidate v links to ``next(v)``, the first candidate at or after t(v) + cooldown; the
-    alerts of a run are exactly the chain of links from its first candidate. The link is found
-    with a leading-window count (a trailing count on negated time). Jump tables
-    ``J_k(v) = next^(2^k)(v)`` are built by self-joins, each staged so lineage stays
-    short, and the chain is marked from the run heads by applying the jumps from the largest
-    down. That takes about 2 log2(longest run) joins, none of which holds a run in one task.
+    which is their position, so every step sees the same sequence.
     """
-    numbered = running_count(runs, key, time_us, order, out="_pos", bucket_us=bucket_us,
-                             max_bucket_rows=max_bucket_rows)
-    numbered = numbered.withColumn("_neg_us", -F.col(time_us)).withColumn("_neg_pos", -F.col("_pos"))
-    lead = trailing_count(numbered, key, "_neg_us", ["_neg_pos"], cooldown_us, out="_lead",
-                          bucket_us=bucket_us, max_bucket_rows=max_bucket_rows)
-    nodes = lead.select(*[c for c in runs.columns if c != "_run_size"], "_pos",
-                        (F.col("_pos") + F.col("_lead")).alias("_next"))
-    nodes = stage(nodes, "chain-nodes")
-    link = nodes.select(key, "_run", "_pos", "_next")
-    jumps = [link]
-    levels = max(1, int(longest).bit_length())
-    for _ in range(levels):
-        prev = jumps[-1]
-        a, b = prev.alias("a"), prev.alias("b")
-        nxt = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._run") == F.col("b._run"))
-                     & (F.col("a._next") == F.col("b._pos")), "left")
-        step = nxt.select(F.col(f"a.{key}").alias(key), F.col("a._run").alias("_run"),
-                          F.col("a._pos").alias("_pos"), F.col("b._next").alias("_next"))
-        step = stage(step, "chain-jump")
-        jumps.append(step)
-        if step.filter(F.col("_next").isNotNull()).isEmpty():
-            break
-    marked = stage(nodes.filter(F.col("_start") == 1).select(key, "_run", "_pos"), "chain-marked")
-    for jump in reversed(jumps):
-        reached = marked.join(jump, [key, "_run", "_pos"], "inner").filter(F.col("_next").isNotNull())
-        # A jump may land in the next run; only positions inside the same run are alerts.
-        added = reached.select(key, "_run", F.col("_next").alias("_pos"))
-        marked = stage(marked.unionByName(added), "chain-marked")
-    alerts = nodes.join(marked.dropDuplicates([key, "_run", "_pos"]), [key, "_run", "_pos"], "left_semi")
-    return alerts.drop("_pos", "_next", "_start", "_run_size", "_run")
+    by = [time_us, *order, count]
+    rows = stage(candidates, "burst-candidates")
+    fields = with_notes(rows).add("_range", LongType()).add("_open", BooleanType()) \
+        .add("_first", "string").add("_last", "string") \
+        .add("_firsts", ArrayType(LongType())).add("_lasts", ArrayType(LongType()))
+    settled = stage(in_ranges(rows, rows.count(), [key, *by], range_rows).mapInArrow(
+        _settle_ranges(key, time_us, cooldown_us), fields), "settled-ranges")
+    carried = carry_over(settled.filter(F.col("_first").isNotNull()).select(
+        "_range", "_first", "_last", "_firsts", "_lasts"), _carry_alerts(cooldown_us), "_range long, _before long")
+    found = settled.filter(F.col("_first").isNull())
+    waiting = found.filter("_open").select("_range", *rows.columns).join(carried, "_range") \
+        .repartition("_range").sortWithinPartitions("_range", *by)
+    return found.filter("not _open").select(rows.columns).unionByName(
+        waiting.mapInArrow(_settle_open(time_us, cooldown_us), waiting.schema).select(rows.columns))
 
 
 def burst_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
                  window_us: int = 60 * SECOND_US, threshold: int = 5,
-                 cooldown_us: int = 10 * SECOND_US, bucket_us: int = BUCKET_US,
-                 max_run: int = 1_000_000, distinct_rows: bool = False,
-                 max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+                 cooldown_us: int = 10 * SECOND_US, distinct_rows: bool = False,
+                 range_rows: int = RANGE_ROWS) -> DataFrame:
     """Events that raise a burst alert, with their trailing count as ``event_count``.
 
     ``events`` needs the key, a time in microseconds and tie-breaking order columns; rows with a
     NULL time must already be removed. ``distinct_rows`` drops identical rows (copies) first.
     """
-    if max_bucket_rows is not None:
-        if distinct_rows:
-            events = stage(events.distinct(), "distinct-events")
-            distinct_rows = False
-        # Candidates are a subset of the events: one size check decides for every step.
-        hot = max_bucket_rows == 0 or hot_buckets(events, key, time_us, max(bucket_us, window_us),
-                                                  max_bucket_rows)
-        max_bucket_rows = 0 if hot else None
-    counted = trailing_count(events, key, time_us, order, window_us, bucket_us=bucket_us,
-                             distinct_rows=distinct_rows, max_bucket_rows=max_bucket_rows)
+    counted = trailing_count(events, key, time_us, order, window_us, distinct_rows=distinct_rows,
+                             range_rows=range_rows)
     candidates = over_threshold(counted, threshold, inclusive=True)
-    return cooldown(candidates, key, time_us, order, cooldown_us, bucket_us=bucket_us,
-                    max_run=max_run, max_bucket_rows=max_bucket_rows)
+    return cooldown(candidates, key, time_us, order, cooldown_us, range_rows=range_rows)
 
 
 def alert_record(df: DataFrame, key: str, ts: str, threshold: int, count: str = "event_count",
@@ -247,7 +267,7 @@ def hopping_alerts(events: DataFrame, key: str, time_us: str, length_us: int = 5
 
 
 def cumulative_alerts(events: DataFrame, key: str, time_us: str, order: Sequence[str],
-                      threshold: int = 100, bucket_us: int = BUCKET_US) -> DataFrame:
+                      threshold: int = 100, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Every event numbered above ``threshold`` within its key; there is no cooldown."""
-    numbered = running_count(events, key, time_us, order, bucket_us=bucket_us)
+    numbered = running_count(events, key, time_us, order, range_rows=range_rows)
     return over_threshold(numbered, threshold, inclusive=False)

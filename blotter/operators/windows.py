@@ -1,45 +1,44 @@
 """Per-key running and trailing counts without putting a whole key into one task.
 
 A window partitioned by district alone would give each district one task, and one district can
-hold a large share of all rows. These operators partition by (key, time bucket) instead:
-
-- running counts number rows inside each bucket and add the sizes of the key's earlier
-  buckets, taken from a small per-bucket aggregate;
-- trailing counts copy the last ``window`` of each bucket into the next one as context rows,
-  count inside the bucket, and drop the copies (buckets are never shorter than the window).
-
-Both give exactly the result of one window over the whole key. Times are microseconds since the
-epoch, and every order has explicit tie-breakers so that results do not depend on partitioning.
-
-A time bucket can itself be hot (say, a district with a huge number of rows stamped with the
-same instant). Before counting, the rows per (key, bucket) are measured; when a bucket exceeds
-``max_bucket_rows``, the counts switch to range partitioning over the full order, which Spark
-balances by sampling even inside a single instant, and trailing counts are taken as differences
-of global positions.
+hold a large share of all rows. Here the rows of all keys are put into one order, by key, time and
+tie-breakers, and cut into ranges of a set size, whatever the keys and times: a busy district, hour
+or instant spans several ranges. Each task sums up its range in order and notes what the last key
+has reached. Since only the first key of a range can have begun in an earlier one, one small row per
+range is enough to carry the sums on.
+
+- A running count sums up ones.
+- A trailing count adds one at each row and takes it away again when the row leaves the window, so
+  it is a running sum too.
+
+Times are microseconds since the epoch, keys must not be NULL, and every order has explicit
+tie-breakers so that results do not depend on partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from blotter.session import stage
 
+# The functions of this module run in Python workers; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
-DAY_US = 24 * HOUR_US
-
-# Time buckets of an hour: a district's hour is a modest task even for the busiest district,
-# and a 60-second window copies under 2% of the rows into the next bucket.
-BUCKET_US = HOUR_US
-
-# Rows of one (key, bucket) above which the counts use range partitioning instead.
-MAX_BUCKET_ROWS = 20_000_000
 
-_BUCKET = "_bucket"
-_CONTEXT = "_context"
+# Rows that one task sorts and sums up. More rows make more ranges, never larger ones.
+RANGE_ROWS = 2_000_000
 
 
 def floor_div(column: str, n: int) -> Column:
@@ -48,120 +47,131 @@ def floor_div(column: str, n: int) -> Column:
     return F.expr(f"(`{column}` - pmod(`{column}`, {n}L)) div {n}L")
 
 
-def _bucket_of(time_us: str, bucket_us: int) -> Column:
-    return floor_div(time_us, bucket_us)
+def in_ranges(df: DataFrame, n_rows: int, by: Sequence[str], range_rows: int = RANGE_ROWS) -> DataFrame:
+    """``df`` in ranges of about ``range_rows`` rows over the columns ``by``, each range in order.
 
-
-def hot_buckets(df: DataFrame, key: str, time_us: str, bucket_us: int,
-                max_bucket_rows: int = MAX_BUCKET_ROWS) -> bool:
-    """True when some (key, time bucket) holds more than ``max_bucket_rows`` rows. One partial
-    aggregate over the input; only the largest count reaches the driver."""
-    sizes = df.groupBy(key, _bucket_of(time_us, bucket_us).alias(_BUCKET)).agg(
-        F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).collect()[0][0]
-    return bool(largest) and largest > max_bucket_rows
+    The task with number ``i`` then reads range ``i``. ``n_rows`` is the number of rows of ``df``,
+    which should be a stored table, as Spark reads a sample of it first.
+    """
+    return df.repartitionByRange(n_rows // range_rows + 1, *by).sortWithinPartitions(*by)
 
 
-def _ranged(df: DataFrame, key: str, time_us: str, order: Sequence[str]) -> DataFrame:
-    """Rows tagged with their range partition over (key, time, order), staged so the tags are
-    fixed. Partition numbers grow with the order, so they serve as buckets."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, key, time_us, *order) \
-               .withColumn(_BUCKET, F.spark_partition_id().cast("long"))
-    return stage(ranged, "ranged")
+def with_notes(df: DataFrame) -> StructType:
+    """The columns of ``df``, all nullable: a row that notes something about a range lacks them."""
+    return StructType([StructField(f.name, f.dataType) for f in df.schema.fields])
 
 
-def _trailing_by_position(df: DataFrame, key: str, time_us: str, order: Sequence[str],
-                          window_us: int, out: str, bucket_us: int) -> DataFrame:
-    """Trailing counts as position differences: a row's position in its key minus the number
-    of the key's rows at or before t - window, read off a probe row placed there."""
-    with_id = stage(df.withColumn("_rid", F.monotonically_increasing_id()), "trailing-rows")
-    rows = with_id.withColumn("_kind", F.lit(0)).withColumn("_term", F.lit(1))
-    probes = with_id.select(
-        key, (F.col(time_us) - F.lit(window_us)).alias(time_us), "_rid",
-        F.lit(1).alias("_kind"), F.lit(0).alias("_term"))
-    both = rows.unionByName(probes, allowMissingColumns=True)
-    placed = running_sum(both, key, time_us, ["_kind", *order, "_rid"], "_term", out="_pos",
-                         bucket_us=bucket_us, max_bucket_rows=0)
-    old = placed.filter(F.col("_kind") == 1).select("_rid", F.col("_pos").alias("_old"))
-    real = placed.filter(F.col("_kind") == 0)
-    counted = real.join(old, "_rid", "inner").withColumn(out, F.col("_pos") - F.col("_old"))
-    return counted.drop("_rid", "_kind", "_term", "_pos", "_old")
+def key_changes(keys: pa.Array) -> np.ndarray:
+    """Where a new key starts in a sorted column, the first row included."""
+    codes = keys.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(np.diff(codes)) + 1])
 
 
-def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str], window_us: int,
-                   out: str = "event_count", bucket_us: int = BUCKET_US,
-                   distinct_rows: bool = False,
-                   max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
-    """For each row at time t, the key's rows with time in (t - window, t], ties up to itself.
+def carry_over(notes: DataFrame, step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               schema: StructType | str) -> DataFrame:
+    """Go through the notes of all ranges in order, one row each.
 
-    Ties at t are ordered by ``order``; rows after the current one in that order are not
-    counted, so a burst of rows in the same instant is numbered 1, 2, 3, ...
-
-    With ``distinct_rows``, identical rows (redelivered copies) count once. ``max_bucket_rows``
-    bounds the rows of one (key, bucket) before the count switches to range partitioning (0:
-    always; None: no check, and copies are then removed inside the window's own shuffle).
+    A single task does so, row by row, in constant memory; there is one row for RANGE_ROWS rows of
+    the data. The result has at most one row per range, which is what makes it safe to broadcast.
     """
-    bucket_us = max(bucket_us, window_us)
-    if distinct_rows and max_bucket_rows is not None:
-        # Copies are dropped with map-side combining (a hot group of copies shrinks on every
-        # task before the shuffle) and staged, so the size check and the count read them once.
-        df = stage(df.distinct(), "distinct-rows")
-        distinct_rows = False
-    if max_bucket_rows is not None and hot_buckets(df, key, time_us, bucket_us, max_bucket_rows):
-        return _trailing_by_position(df, key, time_us, order, window_us, out, bucket_us)
-    bucket = _bucket_of(time_us, bucket_us)
-    near_next = F.col(time_us) > (bucket + 1) * F.lit(bucket_us) - F.lit(window_us)
-    copies = F.when(near_next, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    spread = (df.withColumn(_BUCKET, bucket)
-                .withColumn(_CONTEXT, F.explode(copies))
-                .withColumn(_BUCKET, F.col(_BUCKET) + F.col(_CONTEXT).cast("long")))
-    if distinct_rows:
-        spread = spread.repartition(key, _BUCKET).distinct()
-    part = Window.partitionBy(key, _BUCKET)
-    position = F.row_number().over(part.orderBy(time_us, *order))
-    expired = F.count(F.lit(1)).over(
-        part.orderBy(time_us).rangeBetween(Window.unboundedPreceding, -window_us))
-    counted = spread.withColumn(out, position - expired)
-    return counted.filter(~F.col(_CONTEXT)).drop(_BUCKET, _CONTEXT)
+    return F.broadcast(notes.repartition(1).sortWithinPartitions("_range").mapInPandas(step, schema))
+
+
+def _sum_ranges(key: str, term: str, out: str, counted_only: bool):
+    """Sum up ``term`` per key inside a range; the last row notes the first key, the last one and
+    the sum that the last one has reached."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId()
+        first = last = None
+        total, fields = 0, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, terms = batch.column(key), batch.column(term).to_numpy()
+            starts = key_changes(keys)
+            sums = np.cumsum(terms)
+            before = np.concatenate([[0], sums[starts[1:] - 1]])
+            if fields is None:
+                first, fields = keys[0].as_py(), batch.schema
+            elif keys[0].as_py() == last:
+                before[0] -= total
+            sums -= np.repeat(before, np.diff(starts, append=len(sums)))
+            last, total = keys[-1].as_py(), int(sums[-1])
+            n = len(sums)
+            summed = pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(sums), pa.array(np.full(n, number)), pa.nulls(n, pa.string()),
+                 pa.nulls(n, pa.string())], [*fields.names, out, "_range", "_first", "_last"])
+            yield summed.filter(pa.array(terms > 0)) if counted_only else summed
+        if fields is not None:
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.nulls(1, f.type) for f in fields), pa.array([total]), pa.array([number]),
+                 pa.array([first], pa.string()), pa.array([last], pa.string())],
+                [*fields.names, out, "_range", "_first", "_last"])
+
+    return add_up
+
+
+def _carry_sums(out: str):
+    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, total = None, 0
+        for batch in batches:
+            found = []
+            for number, first, last, n in zip(batch["_range"], batch["_first"], batch["_last"], batch[out],
+                                              strict=True):
+                if first == key:
+                    found.append((number, key, total))
+                total = total + n if last == key else n
+                key = last
+            yield pd.DataFrame(found, columns=["_range", "_key", "_before"])
+
+    return carry
+
+
+def _carried_sum(rows: DataFrame, n_rows: int, key: str, by: Sequence[str], term: str, out: str,
+                 range_rows: int, counted_only: bool = False) -> DataFrame:
+    """Running sum of ``term`` per key. ``counted_only`` drops the rows that take away."""
+    fields = with_notes(rows).add(out, LongType()).add("_range", LongType()) \
+        .add("_first", "string").add("_last", "string")
+    summed = stage(in_ranges(rows, n_rows, [key, *by], range_rows).mapInArrow(
+        _sum_ranges(key, term, out, counted_only), fields), "range-sums")
+    notes = summed.filter(F.col("_first").isNotNull()).select("_range", "_first", "_last", out)
+    carried = carry_over(notes, _carry_sums(out), "_range long, _key string, _before long")
+    inside = summed.filter(F.col("_first").isNull()).drop("_first", "_last", term)
+    joined = inside.join(carried.withColumnRenamed("_range", "_in"),
+                         (F.col("_range") == F.col("_in")) & (F.col(key) == F.col("_key")), "left")
+    return joined.withColumn(out, F.col(out) + F.coalesce("_before", F.lit(0))) \
+                 .drop("_range", "_in", "_key", "_before")
 
 
 def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], value: str | None,
-                out: str = "event_count", bucket_us: int = BUCKET_US,
-                max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
-    """Cumulative sum of ``value`` (a count of rows when None) per key in (time, order) order.
-
-    ``max_bucket_rows=0`` always uses range partitioning; None never checks.
-    """
-    term = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
-    if max_bucket_rows is not None and (
-            max_bucket_rows == 0 or hot_buckets(df, key, time_us, bucket_us, max_bucket_rows)):
-        with_bucket = _ranged(df, key, time_us, order)
-    else:
-        with_bucket = df.withColumn(_BUCKET, _bucket_of(time_us, bucket_us))
-    with_bucket = with_bucket.withColumn("_term", term)
-    local = with_bucket.withColumn(
-        "_local",
-        F.sum("_term").over(Window.partitionBy(key, _BUCKET).orderBy(time_us, *order)
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sizes = with_bucket.groupBy(key, _BUCKET).agg(F.sum("_term").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.partitionBy(key).orderBy(_BUCKET)
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(F.col(key).alias("_okey"), F.col(_BUCKET).alias("_obucket"), "_offset")
-    joined = local.join(
-        offsets,
-        (local[key] == offsets["_okey"]) & (local[_BUCKET] == offsets["_obucket"]),
-        "inner",
-    )
-    return (joined.withColumn(out, F.col("_local") + F.col("_offset"))
-                  .drop(_BUCKET, "_term", "_local", "_okey", "_obucket", "_offset"))
+                out: str = "event_count", range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Cumulative sum of ``value`` (a count of rows when None) per key in (time, order) order."""
+    term = F.lit(1) if value is None else F.col(value)
+    rows = stage(df.withColumn("_term", term.cast("long")), "running-rows")
+    return _carried_sum(rows, rows.count(), key, [time_us, *order], "_term", out, range_rows)
 
 
 def running_count(df: DataFrame, key: str, time_us: str, order: Sequence[str],
-                  out: str = "event_count", bucket_us: int = BUCKET_US,
-                  max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+                  out: str = "event_count", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Position of each row within its key in (time, order) order, from 1."""
-    return running_sum(df, key, time_us, order, None, out=out, bucket_us=bucket_us,
-                       max_bucket_rows=max_bucket_rows)
+    return running_sum(df, key, time_us, order, None, out=out, range_rows=range_rows)
+
+
+def trailing_count(df: DataFrame, key: str, time_us: str, order: Sequence[str], window_us: int,
+                   out: str = "event_count", distinct_rows: bool = False,
+                   range_rows: int = RANGE_ROWS) -> DataFrame:
+    """For each row at time t, the key's rows with time in (t - window, t], ties up to itself.
+
+    Ties at t are ordered by ``order``; rows after the current one in that order are not
+    counted, so a burst of rows in the same instant is numbered 1, 2, 3, ...
+    With ``distinct_rows``, identical rows (redelivered copies) count once.
+    """
+    # Copies go with map-side combining, so a hot group of copies shrinks on every task.
+    rows = stage(df.distinct() if distinct_rows else df, "trailing-rows")
+    leaving = rows.select(key, (F.col(time_us) + F.lit(window_us)).alias(time_us),
+                          F.lit(-1).cast("long").alias("_term"))
+    both = rows.withColumn("_term", F.lit(1).cast("long")).unionByName(leaving, allowMissingColumns=True)
+    # At the same time, rows leave the window before others enter it.
+    return _carried_sum(both, 2 * rows.count(), key, [time_us, "_term", *order], "_term", out, range_rows,
+                        counted_only=True)

@@ -65,34 +65,33 @@ event_rows = st.lists(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(event_rows, st.sampled_from([60, 90, 400]), st.sampled_from([1_000_000, 2]))
-def test_bursts_match_brute_force(spark, raw, bucket_s, max_run):
-    # Seconds with sub-second jitter; a small bucket forces runs and windows across buckets,
-    # and a small max_run sends long runs through the parallel chain.
+@given(event_rows, st.sampled_from([2, 7, 30, 1_000_000]))
+def test_bursts_match_brute_force(spark, raw, range_rows):
+    # Seconds with sub-second jitter; small ranges force windows and mutes across several of them.
     rows = [(k, s * S // 4 + j, f"{n:05d}") for n, (k, s, j) in enumerate(raw)]
     expected = brute_bursts(rows, 20 * S, 3, 7 * S)
     got = _alerts(_events(spark, rows), window_us=20 * S, threshold=3, cooldown_us=7 * S,
-                  bucket_us=bucket_s * S, max_run=max_run)
+                  range_rows=range_rows)
     assert got == expected
 
 
 @pytest.mark.parametrize("seconds,expected", CASES)
-def test_burst_cases_through_the_chain(spark, seconds, expected):
+def test_burst_cases_across_ranges(spark, seconds, expected):
     rows = [("d", s * S, f"{i:04d}") for i, s in enumerate(seconds)]
-    assert _alerts(_events(spark, rows), max_run=0) == [("d", s * S, n) for s, n in expected]
+    assert _alerts(_events(spark, rows), range_rows=1) == [("d", s * S, n) for s, n in expected]
 
 
-def test_dense_run_through_the_chain(spark):
+def test_dense_run_across_ranges(spark):
     # A district above the threshold for ten minutes, one event every 0.3 s.
     rows = [("d", i * 300_000, f"{i:05d}") for i in range(2000)] + [("e", 5 * S, "e")]
     expected = brute_bursts(rows, 60 * S, 5, 10 * S)
-    assert _alerts(_events(spark, rows), max_run=100) == expected
+    assert _alerts(_events(spark, rows), range_rows=100) == expected
     assert _alerts(_events(spark, rows)) == expected
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(event_rows)
-def test_counts_ignore_bucketing(spark, raw):
+def test_counts_ignore_ranges(spark, raw):
     rows = [(k, s * S // 2, f"{n:05d}") for n, (k, s, _) in enumerate(raw)]
     df = _events(spark, rows)
     expected_trailing = {}
@@ -102,16 +101,16 @@ def test_counts_ignore_bucketing(spark, raw):
         for n, (us, i) in enumerate(evs):
             expected_running[i] = n + 1
             expected_trailing[i] = sum(1 for u, _ in evs[: n + 1] if u > us - 30 * S)
-    for bucket, limit in [(30 * S, None), (45 * S, 10**9), (10_000 * S, 0)]:
-        tr = trailing_count(df, "k", "us", ["id"], 30 * S, bucket_us=bucket, max_bucket_rows=limit)
+    for size in (2, 15, 10**9):
+        tr = trailing_count(df, "k", "us", ["id"], 30 * S, range_rows=size)
         assert {r["id"]: r["event_count"] for r in tr.collect()} == expected_trailing
-        rc = running_count(df, "k", "us", ["id"], bucket_us=bucket, max_bucket_rows=limit)
+        rc = running_count(df, "k", "us", ["id"], range_rows=size)
         assert {r["id"]: r["event_count"] for r in rc.collect()} == expected_running
 
 
 def test_cumulative_alerts_past_threshold(spark):
     rows = [("d", i * S, f"{i:04d}") for i in range(102)] + [("e", 5 * S, "e0")]
-    out = cumulative_alerts(_events(spark, rows), "k", "us", ["id"], threshold=100, bucket_us=20 * S)
+    out = cumulative_alerts(_events(spark, rows), "k", "us", ["id"], threshold=100, range_rows=20)
     assert sorted((r["k"], r["event_count"]) for r in out.collect()) == [("d", 101), ("d", 102)]
 
 
@@ -142,21 +141,21 @@ def test_runs_split_across_arrow_batches(spark, raw):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(event_rows)
-def test_bursts_through_range_partitioning(spark, raw):
-    # Many rows share an instant, as in a hot bucket; the range-partitioned path must agree.
+def test_bursts_of_tied_rows(spark, raw):
+    # Many rows share an instant, which then spans several ranges.
     rows = [(k, (s // 40) * S, f"{n:05d}") for n, (k, s, _) in enumerate(raw)]
     expected = brute_bursts(rows, 20 * S, 3, 7 * S)
     got = _alerts(_events(spark, rows), window_us=20 * S, threshold=3, cooldown_us=7 * S,
-                  max_bucket_rows=0)
+                  range_rows=5)
     assert got == expected
 
 
 def test_one_instant_holding_most_rows(spark):
     rows = [("d", 5 * S, f"{i:05d}") for i in range(3000)] + [("d", i * S, f"x{i}") for i in range(10)]
     df = _events(spark, rows)
-    counted = trailing_count(df, "k", "us", ["id"], 60 * S, max_bucket_rows=100)
+    counted = trailing_count(df, "k", "us", ["id"], 60 * S, range_rows=100)
     got = sorted(r["event_count"] for r in counted.filter("us = 5000000").collect())
     # Five earlier rows, then the 3000 tied rows in id order, then 'x5' (it sorts after them).
     assert got == list(range(6, 3007))
-    numbered = running_count(df, "k", "us", ["id"], max_bucket_rows=100)
+    numbered = running_count(df, "k", "us", ["id"], range_rows=100)
     assert sorted(r["event_count"] for r in numbered.collect()) == list(range(1, 3011))
