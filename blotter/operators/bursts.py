@@ -227,9 +227,11 @@ def alert_record(df: DataFrame, key: str, ts: str, threshold: int, count: str =
 
 
 def hopping_counts(events: DataFrame, key: str, time_us: str, length_us: int = 5 * MINUTE_US,
-                   slide_us: int = MINUTE_US) -> DataFrame:
+                   slide_us: int = MINUTE_US, count: str | None = None) -> DataFrame:
     """Rows per key and window [s, s + length) for every s on a multiple of ``slide``.
 
+    With ``count``, each row stands for as many as that column says.
+
     Rows are first counted per key and slide bucket (one small row per non-empty bucket), and
     each bucket count is then added to the length / slide windows that contain it, so the
     expansion happens after the data has been reduced.
@@ -238,7 +240,7 @@ def hopping_counts(events: DataFrame, key: str, time_us: str, length_us: int = 5
         raise ValueError("window length must be a multiple of the slide")
     span = length_us // slide_us
     per_slot = events.groupBy(key, floor_div(time_us, slide_us).alias("_slot")) \
-                     .agg(F.count(F.lit(1)).alias("_n"))
+                     .agg((F.sum(count) if count else F.count(F.lit(1))).alias("_n"))
     spread = per_slot.withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
     windows = spread.groupBy(key, (F.col("_slot") - F.col("_back")).alias("_start_slot")) \
                     .agg(F.sum("_n").alias("event_count"))

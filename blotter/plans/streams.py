@@ -29,13 +29,7 @@ _EVENT_STRINGS = ", ".join(f"{f} string" for f in
 LINES = "partition int, offset bigint, line string"
 COUNTS = "district_key string, event_count bigint"
 TRAILING = "partition int, offset bigint, timestamp timestamp, district_key string, event_count bigint"
-HOPPING = ("district_key string, district int, window_start timestamp, timestamp timestamp, "
-           "event_count bigint, threshold int, severity string")
 EVENTS = f"partition int, offset bigint, timestamp timestamp, {_EVENT_STRINGS}"
-CUMULATIVE = ("district_key string, district int, timestamp timestamp, event_count bigint, "
-              "threshold int, severity string")
-ALERTS = ("district_key string, district int, timestamp timestamp, event_count int, "
-          "threshold int, severity string, alert_id string")
 
 
 def _topic_records(spark: SparkSession, base: str) -> DataFrame:
@@ -78,10 +72,10 @@ def stream_trailing_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_hopping_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts of closed five-minute arrival windows with more than 100 messages of a district."""
+    """Alerts of five-minute arrival windows with more than 100 messages of a district."""
     run = stream_run(spark, "hopping-alerts", base)
     _finish(jobs.hopping_alerts(_topic_records(spark, base), run))
-    return run.store.read(spark, "alerts", HOPPING)
+    return jobs.current_hopping_alerts(spark, jobs.busy_windows_of(run))
 
 
 def ingest_event_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -95,13 +89,13 @@ def topology_cumulative_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts on every valid message past a district's hundredth."""
     run = stream_run(spark, "cumulative-alerts", base)
     _finish(jobs.cumulative_alerts(_topic_records(spark, base), run))
-    return run.store.read(spark, "alerts", CUMULATIVE)
+    return jobs.current_cumulative_alerts(spark, jobs.numbered_messages_of(run))
 
 
 def live_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """The live detector's alerts as delivered to the alert table."""
+    """The live detector's alerts, delivered to table, log and topic when the input ends."""
     run = stream_run(spark, "live-bursts", base)
     _finish(jobs.live_burst_alerts(_topic_records(spark, base), run))
-    alerts = run.store.read(spark, "alerts", ALERTS)
-    return alerts.select("district_key", "district", "timestamp", "event_count", "threshold",
-                         "severity", "alert_id")
+    rule = jobs.burst_alerts_of(run)
+    jobs.deliver_alerts(spark, rule, jobs.default_fanout(run))
+    return jobs.current_burst_alerts(spark, rule)

@@ -8,6 +8,8 @@ import hashlib
 import re
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -85,9 +87,27 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     staged = spark.read.schema(df.schema).parquet(path)
     _staged[path] = weakref.ref(staged)
+    if (own := _block.get()) is not None:
+        own.append(path)
     return staged
 
 
+@contextlib.contextmanager
+def staged_until_done(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stage`` writes inside the block when the block ends, results included.
+
+    For work that is done over and over in one program, such as the micro-batches of a stream.
+    """
+    token = _block.set([])
+    try:
+        yield
+    finally:
+        for path in _block.get():
+            if path in _staged:
+                _delete(spark, path)
+        _block.reset(token)
+
+
 def unstage(df: DataFrame) -> None:
     """Delete the folder behind a table that ``stage`` returned, once nothing reads it any more."""
     for path in [p for p, staged in _staged.items() if staged() is df]:
@@ -106,6 +126,8 @@ def discard_staged(spark: SparkSession) -> None:
 
 # Folders that stage() has written in this program, with the table that reads each.
 _staged: dict[str, weakref.ref[DataFrame]] = {}
+# Those that it has written in the current block of staged_until_done(), if there is one.
+_block: ContextVar[list[str] | None] = ContextVar("staged_in_block", default=None)
 
 
 def _delete(spark: SparkSession, path: str) -> None:

@@ -56,6 +56,13 @@ class ParquetStore:
             return spark.createDataFrame([], schema)
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
+    def read_batches(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """The rows of a table of micro-batches, with their ``batch_id``; none if there is no table."""
+        try:
+            return spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
     def exists(self, spark: SparkSession, name: str) -> bool:
         try:
             spark.read.parquet(self.path(name)).schema

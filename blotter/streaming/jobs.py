@@ -17,19 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.json import EVENT_FIELDS
 from blotter.functions.values import district_int
 from blotter.sources import topic as tp
-from blotter.sources.stores import DocumentLog, MessageSink, ParquetStore, alert_documents
+from blotter.sources.stores import DocumentLog, JdbcStore, MessageSink, ParquetStore, alert_documents
+from blotter.streaming.revisions import BurstAlerts, BusyWindows, NumberedMessages
 from blotter.streaming.state import (
     BUFFERED_STATE,
     COUNT_OUTPUT,
-    COUNTER_STATE,
     TRAILING_STATE,
-    burst_alert_fn,
-    cumulative_count_fn,
     trailing_count_fn,
 )
 
 from blotter.operators.windows import SECOND_US
 
+ALERT_COLUMNS = ("district_key string, district int, timestamp timestamp, event_count int, "
+                 "threshold int, severity string, alert_id string")
+
 
 @dataclass
 class StreamRun:
@@ -126,103 +127,155 @@ def trailing_counts(records: DataFrame, run: StreamRun, window_s: int = 60,
     return _parquet_sink(out, run, "trailing")
 
 
-def burst_alert_stream(records: DataFrame, window_s: int = 60, threshold: int = 5,
-                       cooldown_s: int = 10, buffered: str | None = None) -> DataFrame:
-    """Alerts of the burst rule on arrival time, with a deterministic ``alert_id``.
+@dataclass
+class AlertFanout:
+    """Deliver each batch of alerts to the alert table, the document log and the alert topic, in
+    that order. ``outbox`` is a folder that notes which batches each of them has taken, so a
+    replayed batch is delivered only where it is missing."""
 
-    ``buffered`` as for ``trailing_counts``: exact under interleaved micro-batches, at the cost
-    of holding the newest messages until a later record moves the watermark.
-    """
-    state_schema, timeout, lateness = _state_mode(buffered)
-    alerts = _keyed(records, lateness).groupBy("district_key").applyInPandasWithState(
-        burst_alert_fn(window_s * SECOND_US, threshold, cooldown_s * SECOND_US, bool(buffered)),
-        COUNT_OUTPUT, state_schema, "append", timeout)
-    return alerts.select(
+    store: ParquetStore | JdbcStore
+    log: DocumentLog
+    topic: MessageSink
+    outbox: ParquetStore
+    table: str = "alerts"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        documents = alert_documents(batch)
+        sinks = {
+            "table": lambda: self.store.write_batch(batch, self.table, batch_id),
+            "log": lambda: self.log.write_batch(
+                documents.select("alert_id", F.col("value").alias("document")), batch_id),
+            "topic": lambda: self.topic.publish(documents, batch_id),
+        }
+        for name, send in sinks.items():
+            if not self.outbox.exists(batch.sparkSession, f"sent_{name}/batch_id={batch_id}"):
+                send()
+                self.outbox.write_batch(batch.sparkSession.range(1), f"sent_{name}", batch_id)
+
+
+def burst_alerts_of(run: StreamRun, window_s: int = 60, threshold: int = 5, cooldown_s: int = 10) -> BurstAlerts:
+    """The live detector's results in a job's folder."""
+    return BurstAlerts(f"{run.root.rstrip('/')}/bursts", window_s * SECOND_US, threshold, cooldown_s * SECOND_US)
+
+
+def current_burst_alerts(spark: SparkSession, rule: BurstAlerts) -> DataFrame:
+    """The alerts as the records so far have them, each with a deterministic ``alert_id``."""
+    name = f"burst-{rule.window_us // SECOND_US}-{rule.threshold}-{rule.cooldown_us // SECOND_US}"
+    return rule.current(spark).select(
         "district_key",
         district_int("district_key").alias("district"),
         F.timestamp_micros("_us").alias("timestamp"),
         F.col("event_count").cast("int").alias("event_count"),
-        F.lit(threshold).cast("int").alias("threshold"),
+        F.lit(rule.threshold).cast("int").alias("threshold"),
         F.lit("HIGH").alias("severity"),
-        F.sha2(F.concat_ws("|", F.lit(f"burst-{window_s}-{threshold}-{cooldown_s}"),
-                           "district_key", F.col("partition").cast("string"),
+        F.sha2(F.concat_ws("|", F.lit(name), "district_key", F.col("partition").cast("string"),
                            F.col("offset").cast("string")), 256).alias("alert_id"),
     )
 
 
-@dataclass
-class AlertFanout:
-    """Deliver each alert batch to the alert table, the document log and the alert topic, in
-    that order. Each write is keyed by the batch id, so a replayed batch adds no duplicates."""
+def default_fanout(run: StreamRun) -> AlertFanout:
+    """Table, log and topic as files in the job's folder."""
+    out = f"{run.root.rstrip('/')}/out"
+    return AlertFanout(run.store, DocumentLog(f"{out}/alert_log"),
+                       MessageSink("crime_alerts", fmt="text", path=f"{out}/topics"), run.store)
 
-    store: ParquetStore
-    log: DocumentLog
-    topic: MessageSink
-    table: str = "alerts"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self.store.write_batch(batch, self.table, batch_id)
-            documents = alert_documents(batch)
-            self.log.write_batch(documents.select(
-                "alert_id", F.col("value").alias("document")), batch_id)
-            self.topic.publish(documents, batch_id)
-        finally:
-            batch.unpersist()
+def deliver_alerts(spark: SparkSession, rule: BurstAlerts, fanout: AlertFanout, before_us: int | None = None) -> None:
+    """Deliver the alerts that were not delivered yet, or those before a time.
+
+    They are stored before they are sent, and what an earlier call stored but didn't send to every
+    sink is sent first, so a stop at any point loses none.
+    """
+    outbox, stored = fanout.outbox, f"{ALERT_COLUMNS}, batch_id int"
+    sent = outbox.read_batches(spark, "outbox", stored)
+    alerts = current_burst_alerts(spark, rule)
+    if before_us is not None:
+        alerts = alerts.filter(F.unix_micros("timestamp") < before_us)
+    number = (sent.agg(F.max("batch_id")).first()[0] or 0) + 1
+    outbox.write_batch(alerts.join(sent.select("alert_id"), "alert_id", "left_anti"), "outbox", number)
+
+    def batch(n: int) -> DataFrame:
+        return spark.read.schema(ALERT_COLUMNS).parquet(f"{outbox.path('outbox')}/batch_id={n}")
+
+    last = number - batch(number).isEmpty()
+    # Batches are sent in turn: those before one that the last sink has taken are complete.
+    first = last + 1
+    while first > 1 and not outbox.exists(spark, f"sent_topic/batch_id={first - 1}"):
+        first -= 1
+    for n in range(first, last + 1):
+        fanout(batch(n), n)
 
 
 def live_burst_alerts(records: DataFrame, run: StreamRun, fanout: AlertFanout | None = None,
                       window_s: int = 60, threshold: int = 5, cooldown_s: int = 10,
-                      buffered: str | None = None) -> StreamingQuery:
-    """The live detector: burst alerts delivered to table, log and topic."""
-    root = run.root.rstrip("/")
-    fanout = fanout or AlertFanout(run.store, DocumentLog(f"{root}/out/alert_log"),
-                                   MessageSink("crime_alerts", fmt="text", path=f"{root}/out/topics"))
-    alerts = burst_alert_stream(records, window_s, threshold, cooldown_s, buffered)
-    writer = (alerts.writeStream.outputMode("append").foreachBatch(fanout)
-                    .option("checkpointLocation", run.checkpoint("alerts")))
+                      lateness_s: int = 600) -> StreamingQuery:
+    """The live detector. ``current_burst_alerts`` holds its alerts, exact for the records so far.
+
+    A job that runs on delivers an alert once the newest record is ``lateness_s`` past it; later
+    records that would still change it change the table only. After the end of a finite input,
+    ``deliver_alerts`` sends the rest.
+    """
+    rule, fanout = burst_alerts_of(run, window_s, threshold, cooldown_s), fanout or default_fanout(run)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        rule(batch, batch_id)
+        if run.processing_time and rule.arrivals.spans:
+            newest = max(last for _, last in rule.arrivals.spans.values())
+            deliver_alerts(batch.sparkSession, rule, fanout, newest - lateness_s * SECOND_US)
+
+    keyed = _with_us(tp.keyed_messages(deduplicated(records)))
+    writer = (keyed.writeStream.outputMode("append").foreachBatch(revise)
+                   .option("checkpointLocation", run.checkpoint("alerts")))
     return run.trigger(writer).start()
 
 
+def numbered_messages_of(run: StreamRun, threshold: int = 100) -> NumberedMessages:
+    """The cumulative rule's results in a job's folder."""
+    return NumberedMessages(f"{run.root.rstrip('/')}/numbers", threshold)
+
+
+def current_cumulative_alerts(spark: SparkSession, rule: NumberedMessages) -> DataFrame:
+    """One alert for every message past the threshold, numbered by arrival time."""
+    return rule.current(spark).select(
+        "district_key", district_int("district_key").alias("district"),
+        F.timestamp_micros("_us").alias("timestamp"), "event_count",
+        F.lit(rule.threshold).cast("int").alias("threshold"), F.lit("HIGH").alias("severity"))
+
+
 def cumulative_alerts(records: DataFrame, run: StreamRun, threshold: int = 100) -> list[StreamingQuery]:
     """Parse and validate, key by district, count per district and alert on every message past
     ``threshold``; rejected messages go to a quarantine with their status."""
-    distinct = deduplicated(records)
-    checked = tp.with_message(distinct).withColumn("status", tp.status())
+    checked = tp.with_message(deduplicated(records)).withColumn("status", tp.status())
     rejected = checked.filter(F.col("status") != F.lit(tp.OK)).select(
         "partition", "offset", "timestamp", F.col("value"), "status")
-    valid = checked.filter(F.col("status") == F.lit(tp.OK)).withColumn(
-        "district_key", F.col("_event.district"))
-    numbered = _with_us(valid).select("partition", "offset", "_us", "district_key") \
-        .groupBy("district_key").applyInPandasWithState(
-            cumulative_count_fn(threshold), COUNT_OUTPUT, COUNTER_STATE, "append", "NoTimeout")
-    alerts = numbered.select(
-        "district_key", district_int("district_key").alias("district"),
-        F.timestamp_micros("_us").alias("timestamp"), "event_count",
-        F.lit(threshold).cast("int").alias("threshold"), F.lit("HIGH").alias("severity"))
-    return [_parquet_sink(rejected, run, "quarantine"), _parquet_sink(alerts, run, "alerts")]
-
-
-def hopping_alert_stream(records: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
-                         threshold: int = 100, lateness: str = "1 minute") -> DataFrame:
-    """Alerts for keys with more than ``threshold`` messages in a hopping arrival window; each
-    appears once, when the watermark passes the window's end."""
-    keyed = tp.keyed_messages(
-        records.withWatermark("timestamp", lateness).dropDuplicates([*tp.RECORD_ID, "timestamp"]))
-    counts = keyed.groupBy(F.window("timestamp", length, slide), "district_key").agg(
-        F.count(F.lit(1)).alias("event_count"))
-    hot = counts.filter(F.col("event_count") > threshold)
-    return hot.select(
+    valid = checked.filter(F.col("status") == F.lit(tp.OK)).withColumn("district_key", F.col("_event.district"))
+    writer = (_with_us(valid).select("partition", "offset", "_us", "district_key").writeStream
+              .foreachBatch(numbered_messages_of(run, threshold))
+              .option("checkpointLocation", run.checkpoint("alerts")))
+    return [_parquet_sink(rejected, run, "quarantine"), run.trigger(writer).start()]
+
+
+def busy_windows_of(run: StreamRun, threshold: int = 100) -> BusyWindows:
+    """The window rule's results in a job's folder."""
+    return BusyWindows(f"{run.root.rstrip('/')}/hopping", threshold)
+
+
+def current_hopping_alerts(spark: SparkSession, rule: BusyWindows) -> DataFrame:
+    """One alert for each busy window, with its final count."""
+    return rule.current(spark).select(
         "district_key", district_int("district_key").alias("district"),
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("timestamp"),
-        F.col("event_count").cast("long"), F.lit(threshold).cast("int").alias("threshold"),
-        F.lit("HIGH").alias("severity"))
+        F.timestamp_micros("_us").alias("window_start"),
+        F.timestamp_micros(F.col("_us") + rule.length_us).alias("timestamp"), "event_count",
+        F.lit(rule.threshold).cast("int").alias("threshold"), F.lit("HIGH").alias("severity"))
 
 
 def hopping_alerts(records: DataFrame, run: StreamRun, threshold: int = 100) -> StreamingQuery:
-    """Append each closed window's alert to the alert table."""
-    return _parquet_sink(hopping_alert_stream(records, threshold=threshold), run, "alerts")
+    """Alerts for keys with more than ``threshold`` messages in a five-minute arrival window that
+    slides by a minute."""
+    keyed = _with_us(tp.keyed_messages(deduplicated(records))).select("_us", "district_key")
+    writer = (keyed.writeStream.foreachBatch(busy_windows_of(run, threshold))
+                   .option("checkpointLocation", run.checkpoint("hopping")))
+    return run.trigger(writer).start()
 
 
 def ingest_events(records: DataFrame, run: StreamRun) -> StreamingQuery:

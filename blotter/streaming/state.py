@@ -39,8 +39,6 @@ BUFFERED_STATE = StructType([
     StructField("pending_offset", ArrayType(LongType()), True),
 ])
 
-COUNTER_STATE = StructType([StructField("count", LongType(), True)])
-
 COUNT_OUTPUT = StructType([
     StructField("partition", LongType(), True),
     StructField("offset", LongType(), True),
@@ -132,47 +130,3 @@ def trailing_count_fn(window_us: int, buffered: bool = False):
         yield _rows(key, batch, np.arange(len(batch)), times, counts)
 
     return fn
-
-
-def burst_alert_fn(window_us: int, threshold: int, cooldown_us: int, buffered: bool = False):
-    """Emit the messages that raise a burst alert: count at or above ``threshold`` while the key
-    is not muted; an alert mutes the key for [t, t + cooldown)."""
-
-    def fn(key, chunks, state):
-        batch, state_times, newest, last_alert, held = _ready(key, chunks, state, buffered)
-        times = batch["_us"].to_numpy(dtype=np.int64)
-        effective, counts, keep, newest = _trailing(state_times, newest, times, window_us)
-        candidates = np.flatnonzero(counts >= threshold)
-        cand_times = effective[candidates]
-        chosen = []
-        i = 0
-        if last_alert is not None and len(cand_times):
-            i = int(np.searchsorted(cand_times, last_alert + cooldown_us, side="left"))
-        while i < len(cand_times):
-            chosen.append(candidates[i])
-            last_alert = int(cand_times[i])
-            i = int(np.searchsorted(cand_times, last_alert + cooldown_us, side="left"))
-        _save(state, buffered, keep, newest, last_alert, held)
-        yield _rows(key, batch, chosen, effective, counts)
-
-    return fn
-
-
-def cumulative_count_fn(threshold: int):
-    """Number each message within its key (never evicted) and emit those above ``threshold``."""
-
-    def fn(key, chunks, state):
-        batch = _sorted_batch(chunks)
-        seen = state.get[0] if state.exists else 0
-        numbers = np.arange(seen + 1, seen + len(batch) + 1, dtype=np.int64)
-        state.update((int(seen + len(batch)),))
-        over = numbers > threshold
-        yield pd.DataFrame({
-            "partition": batch["partition"].to_numpy()[over].astype("int64"),
-            "offset": batch["offset"].to_numpy()[over].astype("int64"),
-            "_us": batch["_us"].to_numpy()[over].astype("int64"),
-            "district_key": key[0],
-            "event_count": numbers[over],
-        })
-
-    return fn

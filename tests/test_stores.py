@@ -30,7 +30,8 @@ def test_fanout_replay_adds_no_duplicates(spark, scratch):
     batch = spark.createDataFrame(rows, ALERT)
     store = ParquetStore(f"{scratch}/out")
     fanout = AlertFanout(store, DocumentLog(f"{scratch}/log"),
-                         MessageSink("crime_alerts", fmt="text", path=f"{scratch}/topics"))
+                         MessageSink("crime_alerts", fmt="text", path=f"{scratch}/topics"),
+                         ParquetStore(f"{scratch}/outbox"))
     fanout(batch, 3)
     fanout(batch, 3)
     assert store.read(spark, "alerts").count() == 2
@@ -59,7 +60,8 @@ def test_fanout_to_jdbc_replay_adds_no_duplicates(spark, scratch):
                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
                       {"alerts": "district_key VARCHAR(64), severity VARCHAR(20), alert_id VARCHAR(64)"})
     fanout = AlertFanout(store, DocumentLog(f"{scratch}/log"),
-                         MessageSink("crime_alerts", fmt="text", path=f"{scratch}/topics"))
+                         MessageSink("crime_alerts", fmt="text", path=f"{scratch}/topics"),
+                         ParquetStore(f"{scratch}/outbox"))
     fanout(batch, 0)
     fanout(batch, 0)
     fanout(batch.limit(1), 1)

@@ -61,17 +61,87 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_burst_stream_equals_batch_across_restart(spark, topic_parts, scratch):
-    base, parts = topic_parts
+def _shuffled(src, dest, parts):
+    """Records of the topic dealt over files without regard to time, copies included."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    os.makedirs(dest, exist_ok=True)
+    paths = [os.path.join(dest, f"shuffled-{i:02d}.parquet") for i in range(parts)]
+    for i, path in enumerate(paths):
+        con.execute(f"""COPY (SELECT * FROM '{src}' WHERE hash("partition", "offset") % {parts} = {i})
+                        TO '{path}' (FORMAT parquet)""")
+    return paths
+
+
+@pytest.fixture(scope="module", params=["time", "offset", "shuffled"])
+def split_parts(request, data_root):
+    """The topic in four files: by time, by offset as a broker's micro-batches are, and shuffled."""
+    import tempfile
+
+    base = os.path.join(data_root, "sf0.01")
+    split = {"time": _split_topic, "offset": _split_by_offsets, "shuffled": _shuffled}[request.param]
+    return base, split(os.path.join(base, "crime_topic.parquet"), tempfile.mkdtemp(prefix="blotter-topic-"), 4)
+
+
+ALERT = ["district_key", "district", "timestamp", "event_count"]
+
+
+def test_live_bursts_equal_batch_across_restart(spark, split_parts, scratch):
+    base, parts = split_parts
     run = StreamRun(f"{scratch}/run")
-    jobs.live_burst_alerts(_stream_over(spark, parts[:2], scratch), run).awaitTermination()
-    jobs.live_burst_alerts(_stream_over(spark, parts, scratch), run).awaitTermination()
-    got = run.store.read(spark, "alerts")
-    expected = batch.arrival_burst_alerts(spark, base)
-    cols = ["district_key", "district", "timestamp", "event_count"]
-    assert _rows(got, cols) == _rows(expected, cols)
+    for upto in (2, 4, 4):
+        jobs.live_burst_alerts(_stream_over(spark, parts[:upto], scratch), run).awaitTermination()
+    rule = jobs.burst_alerts_of(run)
+    got = jobs.current_burst_alerts(spark, rule)
+    assert _rows(got, ALERT) == _rows(batch.arrival_burst_alerts(spark, base), ALERT)
     assert got.select("alert_id").distinct().count() == got.count()
-    assert spark.read.json(f"{scratch}/run/out/alert_log").count() == got.count()
+    # Delivering again adds nothing to any sink, nor does a stop before the last sink has taken a batch.
+    fanout = jobs.default_fanout(run)
+    jobs.deliver_alerts(spark, rule, fanout)
+    os.rename(f"{scratch}/run/out/sent_topic", f"{scratch}/forgotten")
+    for _ in range(2):
+        jobs.deliver_alerts(spark, rule, fanout)
+    ids = _rows(got, ["alert_id"])
+    assert _rows(run.store.read(spark, "alerts"), ["alert_id"]) == ids
+    assert _rows(spark.read.json(f"{scratch}/run/out/alert_log"), ["alert_id"]) == ids
+    assert spark.read.text(f"{scratch}/run/out/topics/crime_alerts").count() == len(ids)
+
+
+def test_burst_stream_on_odd_records(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    parts = _split_by_offsets(os.path.join(base, "crime_topic.parquet"), f"{scratch}/src", 2)
+    run = StreamRun(f"{scratch}/run")
+    jobs.live_burst_alerts(_stream_over(spark, parts, scratch), run).awaitTermination()
+    got = jobs.current_burst_alerts(spark, jobs.burst_alerts_of(run))
+    assert _rows(got, ALERT) == _rows(batch.arrival_burst_alerts(spark, base), ALERT)
+
+
+def test_cumulative_alerts_equal_batch_across_restart(spark, split_parts, scratch):
+    base, parts = split_parts
+    run = StreamRun(f"{scratch}/run")
+    for upto in (3, 4):
+        for query in jobs.cumulative_alerts(_stream_over(spark, parts[:upto], scratch), run, threshold=20):
+            query.awaitTermination()
+    got = jobs.current_cumulative_alerts(spark, jobs.numbered_messages_of(run, threshold=20))
+    truth = batch.running_district_count(spark, base).filter("event_count > 20")
+    cols = ["district_key", "timestamp", "event_count"]
+    assert _rows(got, cols) == _rows(truth, cols)
+
+
+def test_hopping_stream_equals_batch(spark, split_parts, scratch):
+    from blotter.operators.bursts import hopping_alerts as batch_hopping
+    from blotter.sources import topic as tp
+
+    base, parts = split_parts
+    records = spark.read.parquet(os.path.join(base, "crime_topic.parquet"))
+    keyed = tp.keyed_messages(tp.distinct_records(records)).withColumn("_us", F.unix_micros("timestamp"))
+    expected = batch_hopping(keyed, "district_key", "_us", threshold=3)
+    run = StreamRun(f"{scratch}/hop")
+    for upto in (2, 4):
+        jobs.hopping_alerts(_stream_over(spark, parts[:upto], scratch), run, threshold=3).awaitTermination()
+    got = jobs.current_hopping_alerts(spark, jobs.busy_windows_of(run, threshold=3))
+    assert got.columns == expected.columns
+    assert _rows(got, got.columns) == _rows(expected, got.columns) and got.count() > 0
 
 
 def test_trailing_and_running_streams_equal_batch(spark, topic_parts, scratch):
@@ -90,17 +160,8 @@ def test_trailing_and_running_streams_equal_batch(spark, topic_parts, scratch):
     assert _rows(final, ["district_key", "event_count"]) == _rows(truth, ["district_key", "event_count"])
 
 
-def test_cumulative_and_ingest_streams(spark, topic_parts, scratch):
+def test_ingest_stream(spark, topic_parts, scratch):
     base, parts = topic_parts
-    run = StreamRun(f"{scratch}/run")
-    for q in jobs.cumulative_alerts(_stream_over(spark, parts[:3], scratch), run):
-        q.awaitTermination()
-    for q in jobs.cumulative_alerts(_stream_over(spark, parts, scratch), run):
-        q.awaitTermination()
-    got = spark.read.parquet(run.store.path("alerts"))
-    truth = batch.running_district_count(spark, base).filter("event_count > 100")
-    assert _rows(got, ["district_key", "event_count"]) == _rows(truth, ["district_key", "event_count"])
-
     ingest = StreamRun(f"{scratch}/ingest")
     staging = f"{scratch}/ingest-files"
     jobs.ingest_events(_stream_over(spark, parts[:2], staging), ingest).awaitTermination()
@@ -117,61 +178,6 @@ def test_cumulative_and_ingest_streams(spark, topic_parts, scratch):
     assert set(r["status"] for r in quarantine.select("status").distinct().collect()) <= {"malformed", "parse_error"}
 
 
-def test_hopping_stream_closes_windows(spark, scratch):
-    from blotter.sources.topic import TOPIC_SCHEMA
-    import datetime
-
-    # Made-up records: 4 messages of one district within a minute, then a far-later record
-    # that moves the watermark past every window.
-    t0 = datetime.datetime(2024, 1, 1, 0, 0, 10)
-    rows = [(None, b'{"district": "008"}', "crime_events", 0, i, t0 + datetime.timedelta(seconds=i), 0)
-            for i in range(4)]
-    rows.append((None, b'{"district": "001"}', "crime_events", 0, 9, t0 + datetime.timedelta(hours=1), 0))
-    folder = f"{scratch}/hop"
-    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(folder)
-    run = StreamRun(f"{scratch}/hoprun")
-    stream = topic_stream(spark, path=folder, fmt="parquet", glob="*.parquet")
-    jobs._parquet_sink(jobs.hopping_alert_stream(stream, threshold=3), run, "alerts").awaitTermination()
-    # The watermark only moves between micro-batches, so a second, empty run closes them.
-    jobs._parquet_sink(jobs.hopping_alert_stream(
-        topic_stream(spark, path=folder, fmt="parquet", glob="*.parquet"), threshold=3), run, "alerts").awaitTermination()
-    got = sorted(spark.read.parquet(run.store.path("alerts")).collect(), key=lambda r: r["window_start"])
-    assert [r["window_start"].minute for r in got] == [56, 57, 58, 59, 0]
-    assert all(r["event_count"] == 4 and r["district_key"] == "008" for r in got)
-    assert len(got) == 5
-
-
-def test_hopping_stream_equals_batch(spark, topic_parts, scratch):
-    from blotter.operators.bursts import hopping_alerts as batch_hopping
-    from blotter.sources import topic as tp
-    from blotter.sources.topic import TOPIC_SCHEMA
-    import datetime
-
-    base, parts = topic_parts
-    records = spark.read.parquet(os.path.join(base, "crime_topic.parquet"))
-    keyed = tp.keyed_messages(tp.distinct_records(records)).withColumn("_us", F.unix_micros("timestamp"))
-    expected = batch_hopping(keyed, "district_key", "_us", threshold=3)
-    # A made-up record far after the last arrival, so that the watermark closes every window.
-    last = records.agg(F.max("timestamp")).collect()[0][0]
-    closer = [(None, b'{"district": "closing"}', "crime_events", 99, 0, last + datetime.timedelta(days=1), 0)]
-    closing = os.path.join(scratch, "closing.parquet")
-    spark.createDataFrame(closer, TOPIC_SCHEMA).coalesce(1).write.parquet(closing)
-    staged = _stream_over(spark, parts, scratch)
-    run = StreamRun(f"{scratch}/hop")
-    jobs._parquet_sink(jobs.hopping_alert_stream(staged, threshold=3), run, "alerts").awaitTermination()
-    files = [f for f in os.listdir(closing) if f.endswith(".parquet")]
-    shutil.copyfile(os.path.join(closing, files[0]), os.path.join(scratch, "live", "zz-closing.parquet"))
-    stamp = 1_700_000_000 + 60 * 10
-    os.utime(os.path.join(scratch, "live", "zz-closing.parquet"), (stamp, stamp))
-    for _ in range(2):
-        again = topic_stream(spark, path=os.path.join(scratch, "live"), fmt="parquet", glob="*.parquet",
-                             max_files_per_trigger=1)
-        jobs._parquet_sink(jobs.hopping_alert_stream(again, threshold=3), run, "alerts").awaitTermination()
-    got = spark.read.parquet(run.store.path("alerts"))
-    cols = ["district_key", "window_start", "event_count"]
-    assert _rows(got, cols) == _rows(expected, cols)
-
-
 def _split_by_offsets(src, dest, parts):
     """Like a broker's micro-batches: each file holds a contiguous offset range per partition,
     so arrival times interleave between files."""
@@ -188,7 +194,7 @@ def _split_by_offsets(src, dest, parts):
     return paths
 
 
-def test_buffered_bursts_exact_under_interleaved_batches(spark, data_root, scratch):
+def test_buffered_counts_exact_under_interleaved_batches(spark, data_root, scratch):
     import datetime
 
     from blotter.sources.topic import TOPIC_SCHEMA
@@ -207,11 +213,10 @@ def test_buffered_bursts_exact_under_interleaved_batches(spark, data_root, scrat
     run = StreamRun(f"{scratch}/buffered")
     for upto in (2, 5):
         stream = _stream_over(spark, [*parts, closing_file][:upto], scratch)
-        jobs.live_burst_alerts(stream, run, buffered="365 days").awaitTermination()
-    got = run.store.read(spark, "alerts")
-    expected = batch.arrival_burst_alerts(spark, base)
-    cols = ["district_key", "district", "timestamp", "event_count"]
-    assert _rows(got, cols) == _rows(expected, cols)
+        jobs.trailing_counts(stream, run, buffered="365 days").awaitTermination()
+    got = run.store.read(spark, "trailing").filter("district_key != 'closing'")
+    cols = ["partition", "offset", "district_key", "event_count"]
+    assert _rows(got, cols) == _rows(batch.trailing_district_count(spark, base), cols)
 
 
 def test_streams_read_a_folder_of_part_files(spark, data_root, scratch):
