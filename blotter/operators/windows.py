@@ -123,7 +123,7 @@ def _carry_sums(out: str):
                     found.append((number, key, total))
                 total = total + n if last == key else n
                 key = last
-            yield pd.DataFrame(found, columns=["_range", "_key", "_before"])
+            yield pd.DataFrame(found, columns=["_range", "_first_key", "_before"])
 
     return carry
 
@@ -136,12 +136,12 @@ def _carried_sum(rows: DataFrame, n_rows: int, key: str, by: Sequence[str], term
     summed = stage(in_ranges(rows, n_rows, [key, *by], range_rows).mapInArrow(
         _sum_ranges(key, term, out, counted_only), fields), "range-sums")
     notes = summed.filter(F.col("_first").isNotNull()).select("_range", "_first", "_last", out)
-    carried = carry_over(notes, _carry_sums(out), "_range long, _key string, _before long")
+    carried = carry_over(notes, _carry_sums(out), "_range long, _first_key string, _before long")
     inside = summed.filter(F.col("_first").isNull()).drop("_first", "_last", term)
     joined = inside.join(carried.withColumnRenamed("_range", "_in"),
-                         (F.col("_range") == F.col("_in")) & (F.col(key) == F.col("_key")), "left")
+                         (F.col("_range") == F.col("_in")) & (F.col(key) == F.col("_first_key")), "left")
     return joined.withColumn(out, F.col(out) + F.coalesce("_before", F.lit(0))) \
-                 .drop("_range", "_in", "_key", "_before")
+                 .drop("_range", "_in", "_first_key", "_before")
 
 
 def running_sum(df: DataFrame, key: str, time_us: str, order: Sequence[str], value: str | None,
