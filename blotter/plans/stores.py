@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import parse_time
 from blotter.operators import incidents as inc
-from blotter.operators.revisions import merge_revisions
+from blotter.operators.revisions import current_versions
 from blotter.plans.common import default_store
 from blotter.plans.reports import ARREST_RATES_TABLE_SQL, stored_rates
 from blotter.session import stage
+from blotter.sources.export_lines import parse_lines
 from blotter.sources.stores import JdbcStore, ParquetStore
-from blotter.sources.tables import read_table
+from blotter.sources.tables import INCIDENT_COLUMNS, read_table
+from blotter.sources.versioned import VersionedTable
 
 
 def store_typed_incidents(spark: SparkSession, base: str,
@@ -35,20 +37,36 @@ def store_typed_incidents(spark: SparkSession, base: str,
     return store.read(spark, "incidents", schema=dated.schema)
 
 
+def incident_table(store: ParquetStore, name: str) -> VersionedTable:
+    """A stored incident table with one current version for each ID."""
+    return VersionedTable(store.path(name), "ID", INCIDENT_COLUMNS)
+
+
 def merge_incident_revisions(spark: SparkSession, base: str,
                              store: ParquetStore | None = None) -> DataFrame:
     """Upsert the export into the current-version table: one row per ID, revised last.
 
-    The merged result is staged in the shared folder before it replaces the stored table, so
-    the overwrite never reads the files it is replacing. Merging the same input again changes
-    nothing.
+    Only the parts of the table that the export changes are written anew, so merging the same input
+    again writes nothing.
+    """
+    table = incident_table(store or default_store(spark, base), "incidents_current")
+    table.merge(read_table(spark, base, "crime_records"), current_versions)
+    return table.read(spark)
+
+
+def import_export_files(spark: SparkSession, base: str, store: ParquetStore | None = None) -> DataFrame:
+    """Import raw export files into the incident table: the lines are cleaned, parsed and merged by ID.
+
+    The table starts with the incidents exported so far. Lines without an ID can't be merged; they go
+    to ``import_quarantine`` with their file and line number.
     """
     store = store or default_store(spark, base)
-    incoming = read_table(spark, base, "crime_records")
-    stored = store.read(spark, "incidents_current") if store.exists(spark, "incidents_current") else None
-    merged = stage(merge_revisions(stored, incoming), "merged-incidents")
-    store.overwrite(merged, "incidents_current")
-    return store.read(spark, "incidents_current")
+    table = incident_table(store, "incidents_imported")
+    table.merge(read_table(spark, base, "crime_records"), current_versions)
+    parsed = stage(parse_lines(read_table(spark, base, "crime_csv_lines")), "parsed-lines")
+    store.overwrite(parsed.filter("ID is null"), "import_quarantine")
+    table.merge(parsed.filter("ID is not null"), current_versions)
+    return table.read(spark)
 
 
 def store_crime_trends(spark: SparkSession, base: str,

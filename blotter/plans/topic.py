@@ -28,7 +28,7 @@ def decode_event_messages(spark: SparkSession, base: str) -> DataFrame:
     return tp.decode_messages(_records(spark, base))
 
 
-_MESSAGES = """msg AS (
+MESSAGES_SQL = """msg AS (
   SELECT topic, "partition", "offset", "timestamp" AS ts,
          CASE WHEN json_valid(try(decode(value))) AND json_type(try(decode(value))) = 'OBJECT'
               THEN try(decode(value)) END AS doc
@@ -38,7 +38,7 @@ _FIELDS = ["case_number", "date", "block", "primary_type", "district", "arrest",
            "longitude"]
 
 DECODE_EVENT_MESSAGES_SQL = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES_SQL}
 SELECT "partition", "offset", ts AS "timestamp",
        {", ".join(f"json_extract_string(doc, '$.{f}') AS {f}" for f in _FIELDS)},
        doc IS NULL AS corrupt
@@ -51,14 +51,14 @@ def classify_event_messages(spark: SparkSession, base: str) -> DataFrame:
     return tp.classify_messages(_records(spark, base))
 
 
-_STATUS = """CASE WHEN doc IS NULL THEN 'parse_error'
+STATUS_SQL = """CASE WHEN doc IS NULL THEN 'parse_error'
             WHEN coalesce(json_extract_string(doc, '$.case_number'), '') = ''
               OR coalesce(json_extract_string(doc, '$.district'), '') = '' THEN 'malformed'
             ELSE 'ok' END"""
 
 CLASSIFY_EVENT_MESSAGES_SQL = f"""
-WITH {_MESSAGES}
-SELECT "partition", "offset", ts AS "timestamp", {_STATUS} AS status FROM msg
+WITH {MESSAGES_SQL}
+SELECT "partition", "offset", ts AS "timestamp", {STATUS_SQL} AS status FROM msg
 """
 
 _DISTINCT = """dmsg AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM msg)"""
@@ -71,7 +71,7 @@ def key_by_district(spark: SparkSession, base: str) -> DataFrame:
 
 
 KEY_BY_DISTRICT_SQL = f"""
-WITH {_MESSAGES}, {_DISTINCT}
+WITH {MESSAGES_SQL}, {_DISTINCT}
 SELECT "partition", "offset", ts AS "timestamp",
        coalesce(json_extract_string(doc, '$.district'), '000') AS district_key
 FROM dmsg WHERE doc IS NOT NULL
@@ -88,8 +88,8 @@ def running_district_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 RUNNING_DISTRICT_COUNT_SQL = f"""
-WITH {_MESSAGES}, {_DISTINCT},
-v AS (SELECT *, json_extract_string(doc, '$.district') AS district_key FROM dmsg WHERE {_STATUS} = 'ok')
+WITH {MESSAGES_SQL}, {_DISTINCT},
+v AS (SELECT *, json_extract_string(doc, '$.district') AS district_key FROM dmsg WHERE {STATUS_SQL} = 'ok')
 SELECT "partition", "offset", ts AS "timestamp", district_key,
        row_number() OVER (PARTITION BY district_key ORDER BY ts, "partition", "offset") AS event_count
 FROM v
@@ -113,7 +113,7 @@ def trailing_district_count(spark: SparkSession, base: str, window_s: int = 60)
 
 
 TRAILING_DISTRICT_COUNT_SQL = f"""
-WITH {_MESSAGES}, {_DISTINCT},
+WITH {MESSAGES_SQL}, {_DISTINCT},
 k AS (SELECT *, coalesce(json_extract_string(doc, '$.district'), '000') AS district_key, epoch_us(ts) AS us
       FROM dmsg WHERE doc IS NOT NULL)
 SELECT "partition", "offset", ts AS "timestamp", district_key,
@@ -138,7 +138,7 @@ def event_time_burst_alerts(spark: SparkSession, base: str, window_s: int = 60,
     return alert_record(alerts, "district_key", "ts", threshold)
 
 
-_EVENT_TIMED = f"""{_MESSAGES}, {_DISTINCT},
+_EVENT_TIMED = f"""{MESSAGES_SQL}, {_DISTINCT},
 timed AS (
   SELECT coalesce(json_extract_string(doc, '$.district'), '000') AS k, ts AS arrival, "partition", "offset",
          CASE WHEN regexp_full_match(json_extract_string(doc, '$.date'),
@@ -160,7 +160,7 @@ def arrival_burst_alerts(spark: SparkSession, base: str, window_s: int = 60, thr
     return alert_record(alerts, "district_key", "timestamp", threshold)
 
 
-_ARRIVAL_TIMED = f"""{_MESSAGES}, {_DISTINCT},
+_ARRIVAL_TIMED = f"""{MESSAGES_SQL}, {_DISTINCT},
 timed AS (SELECT coalesce(json_extract_string(doc, '$.district'), '000') AS k, ts, "partition", "offset"
           FROM dmsg WHERE doc IS NOT NULL)"""
 

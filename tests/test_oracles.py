@@ -10,9 +10,9 @@ import os
 import duckdb
 import pytest
 
-from blotter.plans import alerts, bursts, compare, places, reports, stores, topic
+from blotter.plans import alerts, bursts, cases, compare, places, reports, stores, topic
 
-MODULES = [reports, compare, alerts, bursts, places, stores, topic]
+MODULES = [reports, compare, alerts, bursts, cases, places, stores, topic]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name)
     for m in MODULES
