@@ -29,6 +29,8 @@ MIN_SIGMAS = 4.0
 # The log-odds of any word without a telling term: a passage may hold a good fifty of them for
 # each telling one before it stops being stronger than its parts.
 OTHER_WORD = -0.05
+# Words from one occurrence of a word to the next that counts in full.
+REPEAT_WORDS = 200
 THRESHOLD = 0.3
 
 
@@ -44,92 +46,46 @@ def terms_of(word: str) -> list[str]:
 
 
 def toxic_passages(scores: np.ndarray, at: np.ndarray, other: float) -> list[Passage]:
-    """All maximal-scoring runs of words, in one pass.
+    """All maximal-scoring runs of words, in one pass and linear time.
 
     ``scores`` belong to the words ``at``; every other word of the text scores ``other``, below
     zero. Each found run can't be lengthened or cut without losing score, and none overlap. A
     stack holds the runs so far with the totals before and behind them; a new run joins those
-    that it continues upwards.
+    that it continues upwards. Each run knows the last one before it that started lower, so the
+    search for such a run skips all between them.
     """
-    stack: list[tuple[float, float, int, int]] = []
+    stack: list[tuple[float, float, int, int, int]] = []
     total, done = 0.0, 0
     for place, score in zip(at.tolist(), scores.tolist(), strict=True):
         left = total + other * (place - done)
         total, done = left + score, place + 1
         if score <= 0:
             continue
-        run = (left, total, place, place)
+        low, first = left, place
         while True:
             k = len(stack) - 1
-            while k >= 0 and stack[k][0] >= run[0]:
-                k -= 1
-            if k < 0 or stack[k][1] >= run[1]:
-                stack.append(run)
+            while k >= 0 and stack[k][0] >= low:
+                k = stack[k][4]
+            if k < 0 or stack[k][1] >= total:
+                stack.append((low, total, first, place, k))
                 break
-            run = (stack[k][0], run[1], stack[k][2], run[3])
+            low, first = stack[k][0], stack[k][2]
             del stack[k:]
-    return [Passage(a, b, high - low) for low, high, a, b in stack]
+    return [Passage(a, b, high - low) for low, high, a, b, _ in stack]
 
 
-def _best_once(words: list[bytes], scores: list[float], at: list[int], first: int, stop: int,
-               other: float) -> tuple[float, int, int]:
-    """The best run of the occurrences from ``first`` up to ``stop`` if a word counts once in it.
+def without_repeats(words: list[bytes], scores: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The scores of words at the places ``at``, lower the shorter ago the same word stood there.
 
-    The search ends where the words behind the best run so far have cost more than all words
-    that count can bring: no better run reaches across them.
+    A repeat right behind it counts nothing, one REPEAT_WORDS later in full. So saying a word again
+    and again makes no passage stronger, and a later passage of the same words is as strong.
     """
-    best, total = (0.0, first, first), 0.0
     last: dict[bytes, int] = {}
-    for i in range(first, stop):
-        if total + other * (at[i] - at[best[2]] - len(last)) < 0:
-            break
-        if last.pop(words[i], None) is None:
-            total += scores[i]
-        last[words[i]] = i
-        if total <= best[0]:
-            continue
-        # A best run starts at the latest occurrence of one of its words.
-        score = 0.0
-        for n, j in enumerate(reversed(last.values()), 1):
-            score += scores[j]
-            cost = other * (at[i] - at[j] + 1 - n)
-            if score + cost > best[0]:
-                best = (score + cost, j, i)
-            elif total + other * (at[i] - at[j] + 1 - len(last)) <= best[0]:
-                break
-    return best
-
-
-def passages_of_distinct_words(words: list[bytes], scores: np.ndarray, at: np.ndarray, other: float,
-                               least: float = 0.0) -> list[Passage]:
-    """The toxic passages of a text in which a repeated word counts once for each passage.
-
-    ``words`` with their ``scores``, above zero, stand at the places ``at``. What is a passage if
-    every occurrence counts holds all passages in which repeats don't. Inside it the best runs are
-    taken one by one; of those that score more than ``least``, some too near to each other to be
-    told apart are one passage, with the score of the best.
-    """
-    found, values, places = [], scores.tolist(), at.tolist()
-    for run in toxic_passages(scores, at, other):
-        first, stop = np.searchsorted(at, [run.first, run.last + 1]).tolist()
-        if len(set(words[first:stop])) == stop - first:
-            found.append(run)
-            continue
-        parts, left = [], [(first, stop)]
-        while left:
-            a, b = left.pop()
-            if a < b:
-                score, i, j = _best_once(words, values, places, a, b, other)
-                parts.append(Passage(places[i], places[j], score))
-                left += [(a, i), (j + 1, b)]
-        joined: list[Passage] = []
-        for part in sorted(p for p in parts if p.score > least):
-            while joined and min(joined[-1].score, part.score) + other * (part.first - joined[-1].last - 1) > 0:
-                before = joined.pop()
-                part = Passage(before.first, part.last, max(before.score, part.score))
-            joined.append(part)
-        found += joined + [p for p in parts if p.score <= least]
-    return found
+    since = []
+    for word, place in zip(words, at.tolist(), strict=True):
+        since.append(place - last.get(word, -REPEAT_WORDS))
+        last[word] = place
+    return scores * np.minimum((np.array(since, float) - 1) / (REPEAT_WORDS - 1), 1)
 
 
 class _Scores(dict):
@@ -220,7 +176,7 @@ def strongest_passages(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
             values = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
             at = np.flatnonzero(values)
             least = math.log(len(words) + 1)
-            found = passages_of_distinct_words([words[i] for i in at], values[at], at, OTHER_WORD, least)
+            found = toxic_passages(without_repeats([words[i] for i in at], values[at], at), at, OTHER_WORD)
             rows.append((len(words), max((p.score for p in found), default=0.0),
                          [p._asdict() for p in found if p.score > least]))
         return pd.DataFrame(rows, columns=["n_words", "best", "passages"])

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from blotter.llm import toxicity
@@ -23,19 +24,32 @@ def test_words_met_before_still_make_a_passage(spark):
     assert passages(spark, text) == (pytest.approx(20), [(2000, 2004), (2600, 2604)])
 
 
-def test_a_repeated_word_counts_once_in_a_passage(spark):
-    best, found = passages(spark, ["vilea", "vileb"] * 500)
-    assert best == pytest.approx(8) and found == [(0, 999)] * (8 > toxicity.math.log(1001))
+def test_a_repeated_word_counts_less_in_a_passage(spark):
+    # Each repeat follows two words later, and so counts a small part of its score.
+    best, found = passages(spark, ["vilea", "vileb"] * 20)
+    assert best == pytest.approx(8 + 38 * 4 / 199) and found == [(0, 39)]
+    fresh, _ = passages(spark, list(LEXICON))
+    assert fresh > best
 
 
-def test_best_passage_equals_brute_force():
-    import numpy as np
+def test_passages_equal_brute_force():
+    """A run is maximal if every part that starts or ends it scores above zero, and no longer run does."""
     random.seed(2)
-    for _ in range(200):
-        at = np.array(sorted(random.sample(range(60), 12)))
-        words = [random.choice([b"a", b"b", b"c", b"d"]) for _ in at]
-        score = {b"a": 1.0, b"b": 2.0, b"c": 0.5, b"d": 3.0}
-        found = toxicity.passages_of_distinct_words(words, np.array([score[w] for w in words]), at, -0.2)
-        brute = max(sum(map(score.get, kinds)) - 0.2 * (at[j] - at[i] + 1 - len(kinds))
-                    for i in range(12) for j in range(i, 12) for kinds in [set(words[i:j + 1])])
-        assert max(p.score for p in found) == pytest.approx(brute)
+    for _ in range(300):
+        n = 40
+        scores = np.array([random.choice([1.0, 2.5, 0.25]) if random.random() < 0.4 else -0.6180339887 for _ in range(n)])
+        sums = np.concatenate([[0], np.cumsum(scores)])
+        whole = [(a, b) for a in range(n) for b in range(a + 1, n + 1)
+                 if all(sums[a] < sums[i] for i in range(a + 1, b + 1)) and all(sums[i] < sums[b] for i in range(a, b))]
+        want = [(a, b - 1) for a, b in whole
+                if not any((c, d) != (a, b) and c <= a and b <= d for c, d in whole)]
+        at = np.flatnonzero(scores > 0)
+        found = toxicity.toxic_passages(scores[at], at, -0.6180339887)
+        assert [(p.first, p.last) for p in found] == want
+        assert [p.score for p in found] == pytest.approx([sums[b + 1] - sums[a] for a, b in want])
+
+
+def test_repeats_count_by_distance():
+    words, at = [b"a", b"b", b"a", b"a"], np.array([0, 1, 100, 101])
+    found = toxicity.without_repeats(words, np.full(4, 2.0), at)
+    assert found == pytest.approx([2, 2, 2 * 99 / 199, 0])
