@@ -29,6 +29,8 @@ _CHUNK = re.compile(r" *[^ \n]+| +|\n")
 _SHORT = 32
 _CHUNKS_AT_ONCE = 100_000
 _CHARS_AT_ONCE = 1_000_000
+# Words whose plain segmentation is kept from one call to the next.
+_KNOWN_WORDS = 300_000
 _MASK = (1 << 64) - 1
 _ODD = 0xD6E8FEB86659FD93
 _NEVER = np.iinfo(np.int32).max
@@ -72,6 +74,7 @@ class PieceModel:
                        for piece, i in self.ids.items() for cut in range(1, len(piece))
                        if piece[:cut] in self.ids and piece[cut:] in self.ids)
         self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        self._forget()
 
     def skipped(self, merged, at, middle, where):
         """Whether a merge is skipped: a keyed hash of the new piece and its place says so.
@@ -186,21 +189,20 @@ class PieceModel:
         chunks = list(chain.from_iterable(split))
         if not chunks:
             return [np.empty(0, np.int32) for _ in texts]
+        if len(self.known) > _KNOWN_WORDS:
+            self._forget()
         place = np.arange(len(chunks)) - np.repeat(np.cumsum(words) - words, words)
         where = place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         if keys is not None:
             where += np.repeat(keys.astype(np.uint64), words)
-        distinct = set(chunks)
-        odd = set("".join(distinct)).difference(self.ids)
-        short = [c for c in distinct if len(c) <= _SHORT and odd.isdisjoint(c)]
-        number = {c: i for i, c in enumerate(short)}
-        used = np.fromiter((number.get(c, -1) for c in chunks), np.int64, len(chunks))
+        self._learn(set(chunks).difference(self.known))
+        used = np.fromiter((self.known.get(c, -1) for c in chunks), np.int64, len(chunks))
         segmented = []
-        if short:
-            *plain, merges = self.segment_short(short)
+        if self.known:
+            *plain, merges = self.plain
             segmented.append(plain)
-            changed = self._changed(merges, len(short), used, where)
-            used[changed] = len(short) + np.arange(len(changed))
+            changed = self._changed(merges, len(self.known), used, where)
+            used[changed] = len(self.known) + np.arange(len(changed))
             for at in range(0, len(changed), _CHUNKS_AT_ONCE):
                 part = changed[at:at + _CHUNKS_AT_ONCE]
                 segmented.append(self.segment_short([chunks[i] for i in part], where[part])[:2])
@@ -215,12 +217,28 @@ class PieceModel:
         whole = pieces[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])].astype(np.int32)
         return np.split(whole, np.concatenate([[0], ends])[np.cumsum(words)][:-1])
 
+    def _learn(self, new: set[str]) -> None:
+        """Keep the plain segmentation of short words, and its merges in the order of the words."""
+        odd = set("".join(new)).difference(self.ids)
+        short = [c for c in new if len(c) <= _SHORT and odd.isdisjoint(c)]
+        if not short:
+            return
+        pieces, counts, merges = self.segment_short(short)
+        merges = merges[:, np.argsort(merges[0], kind="stable")]
+        merges[0] += len(self.known)
+        self.known.update(zip(short, range(len(self.known), len(self.known) + len(short)), strict=True))
+        self.plain = [np.concatenate(x, axis=-1) for x in zip(self.plain, (pieces, counts, merges), strict=True)]
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.plain = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty((4, 0), np.int64)]
+
     def _changed(self, merges: np.ndarray, n: int, used: np.ndarray, where: np.ndarray) -> np.ndarray:
         """The occurrences that skip one of the merges of their word's plain segmentation.
 
-        ``used`` holds the number of each occurrence's word, from 0 to ``n``, or -1.
+        ``used`` holds the number of each occurrence's word, from 0 to ``n``, or -1; ``merges`` are sorted
+        by word.
         """
-        merges = merges[:, np.argsort(merges[0], kind="stable")]
         counts = np.bincount(merges[0], minlength=n)
         known = np.flatnonzero(used >= 0)
         sizes = counts[used[known]]

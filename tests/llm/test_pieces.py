@@ -20,3 +20,15 @@ def test_each_occurrence_is_segmented_on_its_own():
                                      for i in range(400)), [])
     within = {tuple(model.segment(" international", i * step & (1 << 64) - 1)) for i in range(400)}
     assert len(within) > 4
+
+
+def test_kept_words_change_no_pieces(monkeypatch):
+    texts = ["the same words again and again", "again the same  words, ß 日本", "the end"] * 3
+    keys = np.arange(len(texts))
+    model = pieces.read_model()
+    at_once = pieces.PieceModel(model, 0.3).encode(texts, keys)
+    for most in (0, 5, 10**6):
+        monkeypatch.setattr(pieces, "_KNOWN_WORDS", most)
+        one = pieces.PieceModel(model, 0.3)
+        found = [one.encode([t], keys[i:i + 1])[0].tolist() for i, t in enumerate(texts)]
+        assert found == [x.tolist() for x in at_once]
