@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from blotter.session import shared_dir, stage
 MIN_REVISIT_BYTES = 1000
 # Records that one archive file holds, at most.
 RECORDS_PER_FILE = 2_000
+# Bytes of unpacked records that a task hands on at once.
+BATCH_BYTES = 32 << 20
 
 # The fields of a record's header line, by the version that the archive's first record declares.
 ARC_FIELDS = {
@@ -57,7 +61,7 @@ def arc_records(content: bytes) -> Iterator[dict[str, str | bytes]]:
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
-    """One row per record of ARC archives given as ``path`` and ``content``.
+    """One row per record of ARC archives given as ``path``, which no two may share, and ``content``.
 
     Returns what the equivalent WARC record needs: a ``record_id`` that depends on the archive's
     name and the record's place alone, the ``url`` and ISO ``date``, the HTTP header as ``http`` and
@@ -132,25 +136,28 @@ def write_warc(records: DataFrame, folder: str) -> None:
         .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields, in lower case, and the block of every record of a WARC archive."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
+def warc_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The header fields, in lower case, and the block of every record of a WARC archive.
+
+    Only one record at a time is in memory.
+    """
+    while archive.readline():
+        lines = iter(lambda: archive.readline().decode("utf-8", "replace").rstrip("\r\n"), "")
         fields = {name.lower(): value for name, _, value in (x.partition(": ") for x in lines)}
-        at = end + 4 + int(fields["content-length"])
-        yield fields, content[end + 4:at]
-        at += 4
+        yield fields, archive.read(int(fields["content-length"]))
+        archive.read(4)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder of gzipped WARC archives, revisits without their payload."""
+    columns = ["record_id", "record_type", "url", "date", "payload_digest", "payload_bytes",
+               "refers_to", "http", "payload"]
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for fields, block in warc_records(gzip.decompress(content)):
+                rows, size = [], 0
+                for fields, block in warc_records(gzip.GzipFile(fileobj=io.BytesIO(content))):
                     http, gap, payload = block.partition(b"\r\n\r\n")
                     if "application/http" not in fields["content-type"]:
                         http, payload = b"", block
@@ -161,9 +168,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         int(fields["x-payload-length"]),
                         fields.get("warc-refers-to", "").strip("<>") or None,
                         http.decode("utf-8", "replace"), payload))
-                yield pd.DataFrame(rows, columns=[
-                    "record_id", "record_type", "url", "date", "payload_digest", "payload_bytes",
-                    "refers_to", "http", "payload"])
+                    size += len(block)
+                    if size > BATCH_BYTES:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+                yield pd.DataFrame(rows, columns=columns)
 
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder) \
         .select("content").mapInPandas(

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -27,7 +28,8 @@ MIN_ANSWER_OVERLAP = 0.5
 K1, B = 1.2, 0.75
 # Postings per block; each block knows its highest impact.
 BLOCK = 64
-# Bytes of benchmark text that one index holds. More items are searched index by index.
+# Bytes of benchmark text that one index holds. More items are searched index by index, with the
+# term statistics of the whole benchmark.
 INDEX_BYTES = 32 << 20
 
 # ASCII letters in lower case; what is neither a letter nor a digit separates words.
@@ -45,6 +47,14 @@ def _runs(words: list[bytes], length: int = SHINGLE_WORDS) -> set[tuple[bytes, .
     return set(zip(*(words[i:] for i in range(length)), strict=False))
 
 
+class Spread(NamedTuple):
+    """A whole benchmark's items, their mean and greatest length, and how many hold each term."""
+    items: int
+    mean_words: float
+    longest: int
+    holding: dict[bytes, int]
+
+
 class Postings(NamedTuple):
     items: list[int]
     impacts: list[float]
@@ -55,10 +65,11 @@ class Postings(NamedTuple):
 class Index:
     """An inverted index of items, with impacts as shares of each item's own BM25 score.
 
-    An item's score against a passage is thus 1 when the passage holds all of its words.
+    An item's score against a passage is thus 1 when the passage holds all of its words. ``spread``
+    is that of the whole benchmark where the index holds a part of it.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], spread: Spread | None = None):
         self.ids = [i for i, _ in items]
         self.words = [words_of(text) for _, text in items]
         # The last sentence is the answer, what stands before it the question. Where that is
@@ -68,14 +79,14 @@ class Index:
         self.run = [min(SHINGLE_WORDS, len(words)) for words in self.words]
         self.question = [_runs(w[:len(w) - len(a)] if len(w) - len(a) >= SHINGLE_WORDS else w, n)
                          for w, a, n in zip(self.words, last, self.run, strict=True)]
-        self.longest = max(map(len, self.words), default=0)
         counts = [Counter(w) for w in self.words]
-        spread = Counter(term for c in counts for term in c)
-        mean = sum(map(len, self.words)) / max(1, len(items)) or 1
+        total, mean, self.longest, holding = spread or Spread(
+            len(items), sum(map(len, self.words)) / max(1, len(items)),
+            max(map(len, self.words), default=0), Counter(term for c in counts for term in c))
         found: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for item, c in enumerate(counts):
-            norm = K1 * (1 - B + B * len(self.words[item]) / mean)
-            impact = {t: math.log1p((len(items) - spread[t] + 0.5) / (spread[t] + 0.5))
+            norm = K1 * (1 - B + B * len(self.words[item]) / (mean or 1))
+            impact = {t: math.log1p((total - holding[t] + 0.5) / (holding[t] + 0.5))
                       * n * (K1 + 1) / (n + norm) for t, n in c.items()}
             own = sum(impact.values())
             for term, value in impact.items():
@@ -209,13 +220,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     do empty and NULL texts. Repeated items are found under each of their ids.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    indexes = 1 + size // INDEX_BYTES
-    found = None
+    words = F.udf(words_of, "array<binary>", useArrow=True)
+    items = stage(benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
+                  .withColumn("words", words("text")), "benchmark-items")
+    size, count, mean, longest = items.agg(F.sum(F.octet_length("text")), F.count("*"),
+                                           F.avg(F.size("words")), F.max(F.size("words"))).first()
+    holding = stage(items.select(F.explode(F.array_distinct("words")).alias("term"))
+                    .groupBy("term").agg(F.count("*").alias("n")), "benchmark-terms")
+    indexes = 1 + (size or 0) // INDEX_BYTES
+    found = []
     for k in range(indexes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == k)
-        index = spark.sparkContext.broadcast(Index(sorted(map(tuple, part.collect()), key=str)))
+        terms = holding.join(part.select(F.explode("words").alias("term")), "term", "left_semi")
+        index = spark.sparkContext.broadcast(Index(
+            sorted(map(tuple, part.select("item_id", "text").collect()), key=str),
+            Spread(count, mean or 0.0, longest or 0, {bytes(r.term): r.n for r in terms.collect()})))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -225,11 +244,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      for item, scores in index.value.leaks(text).items()],
                     columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-        rows = docs.select("doc_id", "text").mapInPandas(
+        found.append(stage(docs.select("doc_id", "text").mapInPandas(
             search, "doc_id long, item_id long, score double, question_overlap double, "
-                    "answer_overlap double")
-        found = rows if found is None else found.unionByName(rows)
-    return found
+                    "answer_overlap double"), "benchmark-matches"))
+        # The matches are written, so neither the executors nor this program need the index again.
+        index.destroy()
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

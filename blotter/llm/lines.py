@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from blotter.session import stage
 from blotter.sources.tables import read_table
 
-# Lines of fewer words are too common to mean anything and stay.
-MIN_WORDS = 3
+# Lines of fewer words stay.
+MIN_WORDS = 1
 # Lines of at least so many words count as repeats when one word was changed, added or left out.
 NEAR_WORDS = 10
 
+# A line whose copies make up one in so many of all lines is joined by broadcast. There can be no
+# more such lines than this, whatever the size of the corpus.
+MAX_COMMON = 10_000
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,13 +71,14 @@ def one_word_apart(a: list[str], b: list[str]) -> bool:
         short[same + (len(short) == len(long)):] == long[same + 1:])
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
+                   near_words: int = NEAR_WORDS) -> DataFrame:
     """The lines that repeat an earlier one, with the line that stays for them.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored. Lines end at a line
-    feed and are ranked by document id and line number. A line of at least ``MIN_WORDS`` words
+    feed and are ranked by document id and line number. A line of at least ``min_words`` words
     goes if an earlier line has the same words, letter case and white space aside. From
-    ``NEAR_WORDS`` words on, one word may differ, be missing or be added. Returns (``doc_id``,
+    ``near_words`` words on, one word may differ, be missing or be added. Returns (``doc_id``,
     ``line``, ``kept_doc_id``, ``kept_line``), lines counted from 0. Rows without an id take no
     part, and rows that repeat an id and text are one document.
     """
@@ -83,18 +88,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Short lines are filtered out behind the table: before it, the words would be split twice.
     lines = stage(split.select(
         "doc_id", "line", F.size(words).alias("n"), F.xxhash64(words).alias("key"),
-        F.when(F.size(words) >= NEAR_WORDS, _halves(words, F.size(words))).alias("halves")),
-        "line-keys").filter(F.col("n") >= MIN_WORDS)
+        F.when(F.size(words) >= near_words, _halves(words, F.size(words))).alias("halves")),
+        "line-keys").filter(F.col("n") >= max(min_words, 1))
     distinct = stage(lines.groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
         F.any_value("halves").alias("halves")), "distinct-lines")
     near = stage(_near_links(docs, distinct), "near-lines")
     # What stays for a line: the earliest line near it, else its own first copy.
-    kept = distinct.select("key", "first", "copies").join(near, "key", "left") \
-        .filter("copies > 1 OR earlier IS NOT NULL") \
-        .select("key", F.coalesce("earlier", "first").alias("kept"))
-    return (lines.select("doc_id", "line", "key").join(kept, "key")
-            .filter(F.struct("doc_id", "line") > F.col("kept"))
+    kept = stage(distinct.select("key", "first", "copies").join(near, "key", "left")
+                 .filter("copies > 1 OR earlier IS NOT NULL")
+                 .select("key", "copies", F.coalesce("earlier", "first").alias("kept")), "kept-lines")
+    # The copies of a common line stay spread over the tasks that read them.
+    is_common = F.col("copies") * MAX_COMMON >= lines.count()
+    common = F.broadcast(kept.filter(is_common))
+    found = lines.join(common, "key").unionByName(
+        lines.join(common.select("key"), "key", "left_anti").join(kept.filter(~is_common), "key"))
+    return (found.filter(F.struct("doc_id", "line") > F.col("kept"))
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.line").alias("kept_line")).distinct())
 
@@ -159,13 +168,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document whose every line repeats others is left with an empty text.
     """
-    dropped = repeated_lines(docs).groupBy(F.col("doc_id").alias("dropped_from")).agg(
-        F.collect_list("line").alias("dropped_lines"))
-    left = F.expr("""array_join(transform(array(split(text, '\\n')), v -> transform(
-        array_except(sequence(0, size(v) - 1), dropped_lines), i -> v[i]))[0], '\\n')""")
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(left)
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_from"), "left") \
-        .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    dropped = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    left = F.expr("""array_join(transform(array(split(doc.text, '\\n')), v -> transform(
+        array_except(sequence(0, size(v) - 1), dropped.lines), i -> v[i]))[0], '\\n')""")
+    text = F.when(F.col("dropped.lines").isNull(), F.col("doc.text")).otherwise(left)
+    return docs.alias("doc").join(dropped.alias("dropped"), F.col("doc.doc_id") == F.col("dropped.doc_id"), "left") \
+        .select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def document_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
