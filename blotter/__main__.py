@@ -13,10 +13,11 @@ import argparse
 import inspect
 import sys
 
-from blotter.plans import alerts, bursts, compare, export, hotspots, reports, stores, streams, topic
+from blotter.plans import (alerts, bursts, cases, compare, export, hotspots, places, quality, reports, stores,
+                           streams, topic)
 from blotter.session import build_session, discard_staged
 
-PLAN_MODULES = [reports, compare, bursts, topic, export, alerts, stores, hotspots, streams]
+PLAN_MODULES = [reports, compare, bursts, topic, export, alerts, stores, hotspots, places, cases, quality, streams]
 
 
 def jobs() -> dict[str, object]:

@@ -124,3 +124,25 @@ def station_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.select("district", "district_name", *[
         c if c == "median_km" else F.coalesce(c, F.lit(0)).cast("long").alias(c)
         for c in ("incidents", "median_km", "nearer_elsewhere", "nearest_incidents")])
+
+
+def cell_significance(points: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Getis-Ord Gi* for the cells of a grid over points with ``lat`` and ``lon``.
+
+    Only cells with points exist. ``z_score`` compares the points in a cell and the up to eight cells
+    around it with what chance would put there; it is NULL where nothing can be compared, as in a
+    grid of one cell. Each cell hands its count to its neighbours, so the cost is nine small rows a
+    cell, however crowded it is.
+    """
+    cell = [F.floor(F.col(c) * cells_per_degree).cast("int").alias(name)
+            for c, name in (("lat", "cell_row"), ("lon", "cell_col"))]
+    counts = stage(points.groupBy(*cell).agg(F.count("*").alias("crime_count")), "cell-counts")
+    cells, mean, deviation = counts.agg(F.count("*"), F.avg("crime_count"), F.stddev_pop("crime_count")).first()
+    steps = F.array(*[F.struct(F.lit(r).alias("r"), F.lit(c).alias("c")) for r in (-1, 0, 1) for c in (-1, 0, 1)])
+    near = counts.withColumn("step", F.explode(steps)).groupBy(
+        (F.col("cell_row") + F.col("step.r")).alias("cell_row"), (F.col("cell_col") + F.col("step.c")).alias("cell_col")) \
+        .agg(F.max(F.when((F.col("step.r") == 0) & (F.col("step.c") == 0), F.col("crime_count"))).alias("crime_count"),
+             F.sum("crime_count").alias("nearby_count"), F.count("*").alias("w")).filter("crime_count IS NOT NULL")
+    w = F.col("w")
+    spread = F.lit(deviation or 0.0) * F.sqrt(F.try_divide(w * cells - w * w, F.lit(cells - 1)))
+    return near.withColumn("z_score", F.try_divide(F.col("nearby_count") - w * F.lit(mean or 0.0), spread)).drop("w")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import parse_time
 from blotter.functions.values import district_int, percent
-from blotter.operators.space import DAY_US, EARTH_KM, followed_nearby, located, station_distances
+from blotter.operators.space import (DAY_US, EARTH_KM, cell_significance, followed_nearby, located,
+                                     station_distances)
 from blotter.sources.tables import read_table
 
 RADIUS_KM, PERIOD_DAYS = 0.2, 14
@@ -77,3 +78,31 @@ c AS (SELECT nearest, count(*) AS n FROM best GROUP BY 1)
 SELECT s.district, s.district_name, coalesce(o.incidents, 0), o.median_km, coalesce(o.elsewhere, 0), coalesce(c.n, 0)
 FROM s LEFT JOIN o ON o.station = s.district LEFT JOIN c ON c.nearest = s.district WHERE s.district IS NOT NULL
 """
+
+
+# Cells of about 500 m, and the z-score that chance exceeds in one cell of forty.
+CELLS_PER_DEGREE, SIGNIFICANT = 200, 1.96
+
+
+def significant_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Where incidents cluster more than chance explains: a grid over the city with a score per cell.
+
+    Unlike k-means centres, which any set of points has, a hotspot here stands out from the rest.
+    """
+    cells = cell_significance(located(read_table(spark, base, "crime_records")), CELLS_PER_DEGREE)
+    return cells.withColumn("hotspot", F.coalesce(F.col("z_score") > SIGNIFICANT, F.lit(False)))
+
+
+SIGNIFICANT_HOTSPOTS_SQL = f"""
+WITH {_LOCATED},
+c AS (SELECT CAST(floor(lat * {CELLS_PER_DEGREE}) AS INTEGER) AS r, CAST(floor(lon * {CELLS_PER_DEGREE}) AS INTEGER) AS k,
+             count(*) AS n FROM p GROUP BY 1, 2),
+s AS (SELECT count(*) AS n, avg(n) AS m, stddev_pop(n) AS d FROM c),
+near AS (SELECT a.r, a.k, a.n, sum(b.n) AS s, count(*) AS w
+         FROM c a JOIN c b ON b.r BETWEEN a.r - 1 AND a.r + 1 AND b.k BETWEEN a.k - 1 AND a.k + 1 GROUP BY 1, 2, 3),
+z AS (SELECT near.*, CASE WHEN s.n > 1 THEN (near.s - w * m) / nullif(d * sqrt((s.n * w - w * w) / (s.n - 1)), 0) END AS z
+      FROM near, s)
+SELECT r AS cell_row, k AS cell_col, n AS crime_count, CAST(s AS BIGINT) AS nearby_count, z AS z_score,
+       coalesce(z > {SIGNIFICANT}, false) AS hotspot
+FROM z
+"""

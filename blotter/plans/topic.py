@@ -166,3 +166,16 @@ timed AS (SELECT coalesce(json_extract_string(doc, '$.district'), '000') AS k, t
 
 ARRIVAL_BURST_ALERTS_SQL = burst_oracle_sql(
     _ARRIVAL_TIMED, '"partition", "offset"', 60 * SECOND_US, 5, 10 * SECOND_US)
+
+
+def arrival_trailing_alerts_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """The burst alerts that the topic's messages raise, per district and hour of day: when a desk
+    has to expect them."""
+    return arrival_burst_alerts(spark, base).groupBy(
+        "district_key", "district", F.hour("timestamp").alias("hour")).agg(F.count("*").alias("count"))
+
+
+ARRIVAL_TRAILING_ALERTS_BY_HOUR_SQL = f"""
+SELECT district_key, district, CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS count
+FROM ({ARRIVAL_BURST_ALERTS_SQL}) GROUP BY ALL
+"""
