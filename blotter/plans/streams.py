@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.plans.topic import MESSAGES_SQL
 from blotter.session import ensure_utc, job_dir
 from blotter.sources.topic import topic_stream
 from blotter.streaming import jobs
@@ -99,3 +100,32 @@ def live_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
     rule = jobs.burst_alerts_of(run)
     jobs.deliver_alerts(spark, rule, jobs.default_fanout(run))
     return jobs.current_burst_alerts(spark, rule)
+
+
+def stream_burst_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of five or more messages of a district, each less than 60 seconds after the one before,
+    with their start, end, size and cases: one row to follow instead of repeated alerts."""
+    run = stream_run(spark, "burst-episodes", base)
+    _finish(jobs.burst_episodes(_topic_records(spark, base), run))
+    return jobs.store_burst_episodes(spark, run, jobs.burst_episodes_of(run))
+
+
+STREAM_BURST_EPISODES_SQL = f"""
+WITH {MESSAGES_SQL},
+m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") ts,
+         coalesce(json_extract_string(doc, '$.district'), '000') AS district_key,
+         nullif(json_extract_string(doc, '$.case_number'), '') AS case_number
+  FROM msg WHERE doc IS NOT NULL),
+gaps AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY district_key ORDER BY ts)) >= 60000000,
+                     true) AS opens
+  FROM m),
+runs AS (
+  SELECT *, sum(opens::int) OVER (PARTITION BY district_key ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM gaps)
+SELECT district_key, TRY_CAST(CASE WHEN regexp_full_match(trim(district_key), '[+-]?[0-9]+')
+                                   THEN trim(district_key) END AS INT) AS district,
+       min(ts) AS start_time, max(ts) AS end_time, count(*) AS event_count,
+       coalesce(list_sort(list(DISTINCT case_number) FILTER (case_number IS NOT NULL)), []) AS case_numbers
+FROM runs GROUP BY district_key, run HAVING count(*) >= 5
+"""

@@ -18,7 +18,7 @@ from blotter.functions.json import EVENT_FIELDS
 from blotter.functions.values import district_int
 from blotter.sources import topic as tp
 from blotter.sources.stores import DocumentLog, JdbcStore, MessageSink, ParquetStore, alert_documents
-from blotter.streaming.revisions import BurstAlerts, BusyWindows, NumberedMessages
+from blotter.streaming.revisions import BurstAlerts, BurstEpisodes, BusyWindows, NumberedMessages
 from blotter.streaming.state import (
     BUFFERED_STATE,
     COUNT_OUTPUT,
@@ -278,6 +278,30 @@ def hopping_alerts(records: DataFrame, run: StreamRun, threshold: int = 100) ->
     return run.trigger(writer).start()
 
 
+def burst_episodes_of(run: StreamRun, gap_s: int = 60, min_messages: int = 5) -> BurstEpisodes:
+    """The episodes in a job's folder."""
+    return BurstEpisodes(f"{run.root.rstrip('/')}/episodes", gap_s * SECOND_US, min_messages)
+
+
+def burst_episodes(records: DataFrame, run: StreamRun, gap_s: int = 60, min_messages: int = 5) -> StreamingQuery:
+    """Gather bursts of messages into episodes; ``store_burst_episodes`` writes them as a table."""
+    keyed = _with_us(tp.keyed_messages(deduplicated(records))).select(
+        "_us", "district_key", F.col("_event.case_number").alias("case_number"))
+    writer = (keyed.writeStream.foreachBatch(burst_episodes_of(run, gap_s, min_messages))
+                   .option("checkpointLocation", run.checkpoint("episodes")))
+    return run.trigger(writer).start()
+
+
+def store_burst_episodes(spark: SparkSession, run: StreamRun, rule: BurstEpisodes) -> DataFrame:
+    """Replace the job's ``episodes`` table: one row per episode, with its extent and cases as the
+    records so far have them. Episodes still open end at their newest message."""
+    run.store.overwrite(rule.current(spark).select(
+        "district_key", district_int("district_key").alias("district"),
+        F.timestamp_micros("_start").alias("start_time"), F.timestamp_micros("_end").alias("end_time"),
+        "event_count", "case_numbers"), "episodes")
+    return run.store.read(spark, "episodes")
+
+
 def ingest_events(records: DataFrame, run: StreamRun) -> StreamingQuery:
     """Land distinct records: 'ok' events in the event table, the rest with their raw value and
     status in a quarantine, both written per micro-batch."""

@@ -200,3 +200,42 @@ class BusyWindows:
     def current(self, spark: SparkSession) -> DataFrame:
         """Each busy window, by its start, once."""
         return self.windows.between(spark).groupBy(KEY, "_us").agg(F.max("event_count").alias("event_count"))
+
+
+class BurstEpisodes:
+    """Episodes: runs of a district's messages, each less than ``gap_us`` after the one before.
+
+    Messages in one slot of ``gap_us`` always belong together, so a micro-batch adds only its counts
+    per slot and case. Slots of all micro-batches merge in any order, and a district's chain of slots
+    is as long as the time it spans, however many messages arrive.
+    """
+
+    def __init__(self, root: str, gap_us: int = MINUTE_US, min_messages: int = 5):
+        self.slots = Landed(f"{root}/slots", f"{KEY} string, _us long, case_number string, "
+                                             "_first long, _last long, _n long")
+        self.gap_us, self.min_messages = gap_us, min_messages
+
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        slot = F.expr(f"_us - pmod(_us, {self.gap_us}L)")
+        self.slots.add(batch.groupBy(KEY, slot.alias("_us"), "case_number").agg(
+            F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count("*").alias("_n")), number)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """``district_key, _start, _end, event_count, case_numbers`` per episode, as the records so far
+        have it."""
+        landed = self.slots.between(spark)
+        slots = landed.groupBy(KEY, "_us").agg(
+            F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
+        in_order = Window.partitionBy(KEY).orderBy("_us")
+        apart = F.col("_first") - F.lag("_last").over(in_order)
+        starts = slots.withColumn("_opens", F.when(F.coalesce(apart >= self.gap_us, F.lit(True)), F.col("_first")))
+        chained = starts.withColumn("_start", F.max("_opens").over(in_order))
+        episodes = chained.groupBy(KEY, "_start").agg(
+            F.max("_last").alias("_end"), F.sum("_n").alias("event_count")) \
+            .filter(F.col("event_count") >= self.min_messages)
+        # The cases join by slot, so that they don't pass through the chains.
+        cases = landed.filter("case_number != ''").select(KEY, "_us", "case_number") \
+            .join(chained.select(KEY, "_us", "_start"), [KEY, "_us"]) \
+            .groupBy(KEY, "_start").agg(F.sort_array(F.collect_set("case_number")).alias("case_numbers"))
+        return episodes.join(cases, [KEY, "_start"], "left").withColumn(
+            "case_numbers", F.coalesce("case_numbers", F.array().cast("array<string>")))

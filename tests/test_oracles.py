@@ -10,9 +10,9 @@ import os
 import duckdb
 import pytest
 
-from blotter.plans import alerts, bursts, cases, compare, places, quality, reports, stores, topic
+from blotter.plans import alerts, bursts, cases, compare, places, quality, reports, stores, streams, topic
 
-MODULES = [reports, compare, alerts, bursts, cases, places, quality, stores, topic]
+MODULES = [reports, compare, alerts, bursts, cases, places, quality, stores, streams, topic]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name)
     for m in MODULES

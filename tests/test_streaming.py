@@ -144,6 +144,22 @@ def test_hopping_stream_equals_batch(spark, split_parts, scratch):
     assert _rows(got, got.columns) == _rows(expected, got.columns) and got.count() > 0
 
 
+def test_episodes_equal_sql_across_restart(spark, split_parts, scratch):
+    from blotter.plans.streams import STREAM_BURST_EPISODES_SQL
+
+    base, parts = split_parts
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW crime_topic AS SELECT * FROM '{base}/crime_topic.parquet'")
+    expected = sorted((k, d, a.replace(tzinfo=None), b.replace(tzinfo=None), n, cases)
+                      for k, d, a, b, n, cases in con.sql(STREAM_BURST_EPISODES_SQL).fetchall())
+    run = StreamRun(f"{scratch}/run")
+    for upto in (1, 3, 4):
+        jobs.burst_episodes(_stream_over(spark, parts[:upto], scratch), run).awaitTermination()
+        got = jobs.store_burst_episodes(spark, run, jobs.burst_episodes_of(run))
+    assert sorted(tuple(r) for r in got.collect()) == expected and expected
+
+
 def test_trailing_and_running_streams_equal_batch(spark, topic_parts, scratch):
     base, parts = topic_parts
     run = StreamRun(f"{scratch}/run")
