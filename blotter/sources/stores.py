@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,20 @@ class ParquetStore:
         return True
 
 
+# What databases report for a table that does not exist (SQLSTATE): standard SQL and MySQL, H2,
+# PostgreSQL, Derby, and DB2.
+MISSING_TABLE_STATES = {"42S02", "42S04", "42P01", "42X05", "42704"}
+
+
+def _is_missing_table(spark: SparkSession, error: Py4JJavaError) -> bool:
+    cause, gateway = error.java_exception, spark.sparkContext._gateway
+    while cause is not None:
+        if is_instance_of(gateway, cause, "java.sql.SQLException") and cause.getSQLState() in MISSING_TABLE_STATES:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 @dataclass
 class JdbcStore:
     """Result tables in a database reached through a JDBC URL.
@@ -104,9 +119,10 @@ class JdbcStore:
         """Append the rows whose ``key`` the table does not hold yet (replays add nothing)."""
         try:
             existing = self.read(spark, name).select(key)
-        except (AnalysisException, Py4JJavaError):
-            # The table does not exist yet: this batch creates it.
-            self.append(df, name)
+        except Py4JJavaError as error:
+            if not _is_missing_table(spark, error):
+                raise
+            self.append(df, name)  # this batch creates the table
             return
         self.append(df.join(existing, key, "left_anti"), name)
 

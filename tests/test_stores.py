@@ -2,6 +2,9 @@
 
 import datetime
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from blotter.sources.stores import DocumentLog, JdbcStore, MessageSink, ParquetStore
@@ -52,6 +55,19 @@ def test_jdbc_store_with_embedded_derby(spark, scratch):
     assert store.read(spark, "rates").count() == 2
 
 
+def test_jdbc_errors_do_not_count_as_a_missing_table(spark, scratch):
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(1,)], "id long")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        JdbcStore(f"jdbc:derby:{scratch}/absent", driver).append_new(spark, df, "ids", "id")
+    store = JdbcStore(f"jdbc:derby:{scratch}/present;create=true", driver)
+    for _ in range(2):
+        store.append_new(spark, df, "ids", "id")
+    assert store.read(spark, "ids").count() == 1
+    with pytest.raises(AnalysisException):
+        store.append_new(spark, df.withColumnRenamed("id", "other"), "ids", "other")
+
+
 def test_fanout_to_jdbc_replay_adds_no_duplicates(spark, scratch):
     rows = [("008", 8, datetime.datetime(2024, 1, 1, 0, 0, 4), 5, 5, "HIGH", "id-1"),
             ("000", 0, datetime.datetime(2024, 1, 1, 0, 1, 4), 6, 5, "HIGH", "id-2")]
