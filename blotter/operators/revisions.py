@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from blotter.functions.times import parse_time
 from blotter.sources.tables import INCIDENT_COLUMNS
 
 
-def current_versions(df: DataFrame, key: str = "ID", revised: str = "Updated_On") -> DataFrame:
-    """One row per ``key``: the latest revision time, NULL oldest; ties go to the row whose
+def current_versions(df: DataFrame, key: str | Sequence[str] = "ID", revised: str = "Updated_On") -> DataFrame:
+    """One row per ``key``, a column or several: the latest revision time, NULL oldest; ties go to the row whose
     values are greatest column by column in table order, NULL lowest.
 
     This is one ``max`` over a struct per key, which aggregates partially on each task before
@@ -18,8 +20,9 @@ def current_versions(df: DataFrame, key: str = "ID", revised: str = "Updated_On"
     """
     columns = [c for c in df.columns]
     version = F.struct(parse_time(revised).alias("_revised"), *[F.col(c) for c in columns])
-    latest = df.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_v"))
-    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in columns])
+    keys = [key] if isinstance(key, str) else key
+    latest = df.groupBy(*keys).agg(F.max(version).alias("_v"))
+    return latest.select(*[c if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
 
 
 def merge_revisions(stored: DataFrame | None, incoming: DataFrame, key: str = "ID") -> DataFrame:

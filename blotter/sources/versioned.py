@@ -55,24 +55,39 @@ class VersionedTable:
                  if buckets is None or b in buckets]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    def merge(self, incoming: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> set[int]:
+    def _within(self, rows: DataFrame, buckets: set[int]) -> DataFrame:
+        return rows.filter(self._bucket().isin(buckets))
+
+    def _latest(self, rows: DataFrame, latest: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        """One row for each key, with its ``bucket``.
+
+        The rows are dealt out by bucket, which is enough to compare and to write them: whole rows move
+        between tasks once.
+        """
+        dealt = rows.withColumn("bucket", self._bucket()).repartitionById(self.buckets, F.col("bucket"))
+        return latest(dealt, ["bucket", self.key])
+
+    def merge(self, incoming: DataFrame, latest: Callable[[DataFrame, Sequence[str]], DataFrame]) -> set[int]:
         """Take in rows; of all with the same key, those stored included, the one that ``latest``
-        chooses stays. Returns the buckets that were rewritten."""
+        chooses stays. Returns the buckets that were rewritten.
+
+        ``latest`` gets rows and the columns that tell keys apart, and returns one whole row for each. It
+        compares rows by all their columns in the end, so that of equal ones the stored one stays.
+        """
         spark = incoming.sparkSession
-        incoming = latest(incoming.select(*self.columns))
+        incoming = incoming.select(*self.columns)
         touched = {r[0] for r in incoming.select(self._bucket()).distinct().collect()}
-        stored = self.read(spark, touched)
-        merged = latest(stored.unionByName(incoming))
-        # Every key has one row on both sides, so whatever the merge has more than the table is new.
-        same = F.struct(*[F.coalesce(F.concat(F.lit("="), f"`{c}`"), F.lit("")) for c in self.columns])
-        new = merged.select(self._bucket().alias("bucket"), same.alias("row")).join(
-            stored.select(same.alias("row")), "row", "left_anti")
-        changed = {r[0] for r in new.select("bucket").distinct().collect()}
+        changed = touched - self.versions(spark).keys()
+        if open_buckets := touched - changed:
+            rows = self.read(spark, open_buckets).withColumn("_stored", F.lit(True)).unionByName(
+                self._within(incoming, open_buckets).withColumn("_stored", F.lit(False)))
+            new = self._latest(rows, latest).filter("not _stored")
+            changed |= {r[0] for r in new.select("bucket").distinct().collect()}
         if changed:
             lists = self._lists(spark)
             version = lists[-1] + 1 if lists else 1
-            merged.withColumn("bucket", self._bucket()).filter(F.col("bucket").isin(changed)) \
-                .repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            rows = self.read(spark, changed).unionByName(self._within(incoming, changed))
+            self._latest(rows, latest).write.mode("overwrite").partitionBy("bucket") \
                 .parquet(f"{self.root}/rows/version={version}")
             known = self.versions(spark) | dict.fromkeys(changed, version)
             spark.createDataFrame(list(known.items()), "bucket int, version int").coalesce(1) \

@@ -34,6 +34,19 @@ def test_merges_rewrite_only_what_changes(spark, scratch):
     assert found == {str(i): "true" if i == 3 else "false" for i in range(200)}
 
 
+def test_a_merge_moves_whole_rows_once(spark, scratch):
+    table = VersionedTable(f"{scratch}/t", "ID", INCIDENT_COLUMNS, buckets=2)
+    plans = []
+
+    def latest(rows, *keys):
+        chosen = current_versions(rows, *keys)
+        plans.append(chosen._jdf.queryExecution().sparkPlan().toString())
+        return chosen
+
+    assert table.merge(spark.createDataFrame([_row(str(i), OLD) for i in range(40)], SCHEMA), latest) == {0, 1}
+    assert len(plans) == 1
+
+
 def test_a_merge_that_fails_leaves_the_table_readable(spark, scratch):
     table = VersionedTable(f"{scratch}/t", "ID", INCIDENT_COLUMNS, buckets=2)
     table.merge(spark.createDataFrame([_row("1", OLD)], SCHEMA), current_versions)
