@@ -78,6 +78,11 @@ class VersionedTable:
         incoming = incoming.select(*self.columns)
         touched = {r[0] for r in incoming.select(self._bucket()).distinct().collect()}
         changed = touched - self.versions(spark).keys()
+        if open_buckets := touched - changed:
+            # A new key changes its bucket, and needs no look at the other columns.
+            keys = self.read(spark, open_buckets).select(F.col(self.key).alias("_known"))
+            new = incoming.select(self.key).join(keys, F.col(self.key).eqNullSafe(F.col("_known")), "left_anti")
+            changed |= {r[0] for r in new.select(self._bucket()).distinct().collect()}
         if open_buckets := touched - changed:
             rows = self.read(spark, open_buckets).withColumn("_stored", F.lit(True)).unionByName(
                 self._within(incoming, open_buckets).withColumn("_stored", F.lit(False)))

@@ -45,6 +45,9 @@ def test_a_merge_moves_whole_rows_once(spark, scratch):
 
     assert table.merge(spark.createDataFrame([_row(str(i), OLD) for i in range(40)], SCHEMA), latest) == {0, 1}
     assert len(plans) == 1
+    # New keys in every bucket tell without a look at whole rows that all of them change.
+    assert table.merge(spark.createDataFrame([_row(str(i), OLD) for i in range(20, 60)], SCHEMA), latest) == {0, 1}
+    assert len(plans) == 2 and table.read(spark).count() == 60
 
 
 def test_a_merge_that_fails_leaves_the_table_readable(spark, scratch):
