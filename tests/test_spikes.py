@@ -62,3 +62,10 @@ def test_profile_of_odd_values(spark):
         ("k", 1, 1, 1, 1, 5, "x", 2), ("v.w", 2, 1, 0, 0, 3, "a", 2)}
     empty = column_profile(spark.createDataFrame([(None,)], "k string"), {}).collect()
     assert [tuple(r) for r in empty] == [("k", 1, 0, 0, 0, 0, None, 0)]
+
+
+def test_profile_counts_each_column_on_its_own(spark):
+    # Otherwise a task would hold the different values of all columns at once.
+    table = spark.createDataFrame([("x", "y", "z")], "k string, l string, m string")
+    plan = column_profile(table, {})._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate(keys=[value#") == 2 * len(table.columns)
