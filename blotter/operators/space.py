@@ -11,6 +11,8 @@ from blotter.session import stage
 
 EARTH_KM = 6371.0088
 DAY_US = 86_400 * SECOND_US
+# Periods that are searched together for what follows in a crowded place.
+STRETCH = 8
 # Stations that every incident is compared with, at most.
 MAX_STATIONS = 10_000
 
@@ -43,20 +45,23 @@ def followed_nearby(incidents: DataFrame, radius_km: float, period_us: int) -> D
 
     Space is cut into cubes so small that all that happens in one is within the radius. There it is
     enough to look at the next incident in time, so a crowded place costs no more than its rows, and
-    periods split it further. What nothing in its own cube follows is then compared with
-    the other cubes that the radius reaches.
+    stretches of periods split it further. What nothing in its own cube follows is then compared with
+    the other cubes that the radius reaches. Cubes and places in kilometres are worked out where they
+    are needed, which is cheaper than to store and move them.
     """
-    kind = F.coalesce(F.concat(F.lit("="), "kind"), F.lit(""))
+    kind = F.coalesce(F.concat(F.lit("="), "kind"), F.lit("")).alias("_kind")
     cube = radius_km / 1.7321  # its diagonal, the root of 3, is within the radius
     rows = incidents.groupBy("kind", "id", "_us", "lat", "lon").agg(F.count("*").alias("n"))
-    rows = stage(rows.withColumns({"_kind": kind, "_period": floor_div("_us", period_us), **_axes()}), "places")
-    small = {f"_small{a}": F.floor(F.col(a) / cube) for a in ("_x", "_y", "_z")}
+    rows = stage(rows, "places")
+    small = {f"_small{a}": F.floor(c / cube) for a, c in _axes().items()}
     here = ["_kind", *small]
 
-    # Each instant of a cube with its first and last id; a period also sees the one behind it.
-    instants = rows.groupBy("_kind", *[c.alias(n) for n, c in small.items()], "_us", "_period").agg(
+    # Each instant of a cube with its first and last id; a stretch also sees the period behind it.
+    instants = rows.groupBy(kind, *[c.alias(n) for n, c in small.items()], "_us").agg(
         F.min("id").alias("_low"), F.max("id").alias("_high"))
-    instants = instants.withColumn("_seen", F.explode(F.array("_period", F.col("_period") - 1)))
+    stretch = floor_div("_us", STRETCH * period_us)
+    instants = instants.withColumn("_before", F.col("_us") - period_us).withColumn(
+        "_seen", F.explode(F.sequence(floor_div("_before", STRETCH * period_us), stretch)))
     order = Window.partitionBy(*here, "_seen").orderBy("_us")
     backwards = Window.partitionBy(*here, "_seen").orderBy(F.desc("_us")).rowsBetween(Window.unboundedPreceding, -1)
     same = (F.col("_low") == F.col("_high")) & (F.lag("_low").over(order) == F.col("_low")) \
@@ -64,30 +69,30 @@ def followed_nearby(incidents: DataFrame, radius_km: float, period_us: int) -> D
     # The next instant may hold only the same incident again, and so may those behind it.
     marked = instants.withColumn("_same", F.coalesce(same, F.lit(False))) \
         .withColumn("_other", F.min(F.when(~F.col("_same"), F.col("_us"))).over(backwards))
-    following = marked.select(*here, "_us", "_period", "_seen", *[
+    following = marked.select(*here, "_us", "_seen", *[
         F.lead(c).over(order).alias(f"{c}_next") for c in ("_us", "_low", "_high", "_other")]) \
-        .filter("_seen = _period").drop("_seen", "_period")
+        .filter(F.col("_seen") == stretch).drop("_seen")
     alone = (F.col("_low_next") == F.col("id")) & (F.col("_high_next") == F.col("id"))
     soon = F.when(alone, F.col("_other_next")).otherwise(F.col("_us_next")) <= F.col("_us") + period_us
-    checked = stage(rows.withColumns(small).join(following, [*here, "_us"]).select(
+    checked = stage(rows.select("*", kind).withColumns(small).join(following, [*here, "_us"]).select(
         *rows.columns, F.coalesce(soon, F.lit(False)).alias("followed")), "followed-here")
 
-    # Around the others: cubes twice as wide as the radius, of which it reaches eight at most.
-    wide = 2 * radius_km
-    others = checked.select("_kind", F.col("id").alias("_id"), F.col("_us").alias("_at"), F.col("lat").alias("_lat"),
-                            F.col("lon").alias("_lon"), F.col("_period").alias("_p"),
-                            *[F.floor(F.col(a) / wide).alias(f"_wide{a}") for a in ("_x", "_y", "_z")])
-    open_rows = checked.filter("not followed").withColumn(
-        "_p", F.explode(F.array("_period", F.col("_period") + 1)))
-    for a in ("_x", "_y", "_z"):
+    # Around the others: cubes four times as wide as the radius, of which it mostly reaches two to four.
+    wide, period = 4 * radius_km, floor_div("_us", period_us)
+    others = checked.select(kind, F.col("id").alias("_id"), F.col("_us").alias("_at"), F.col("lat").alias("_lat"),
+                            F.col("lon").alias("_lon"), period.alias("_p"),
+                            *[F.floor(c / wide).alias(f"_wide{a}") for a, c in _axes().items()])
+    open_rows = checked.filter("not followed").select(
+        kind, "id", "_us", "lat", "lon", F.explode(F.array(period, period + 1)).alias("_p"))
+    for a, c in _axes().items():
         open_rows = open_rows.withColumn(f"_wide{a}", F.explode(F.sequence(
-            F.floor((F.col(a) - radius_km) / wide), F.floor((F.col(a) + radius_km) / wide))))
+            F.floor((c - radius_km) / wide), F.floor((c + radius_km) / wide))))
     left, right = open_rows.alias("l"), others.alias("r")
     equal = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("_kind", "_p", "_wide_x", "_wide_y", "_wide_z")]
     near = left.join(right, [*equal, F.col("_at") > F.col("_us"), F.col("_at") <= F.col("_us") + period_us,
                              F.col("_id") != F.col("id"), distance_km("lat", "lon", "_lat", "_lon") <= radius_km],
                      "left_semi").select("_kind", "id", "_us", "lat", "lon").distinct().withColumn("_found", F.lit(True))
-    return checked.join(near, ["_kind", "id", "_us", "lat", "lon"], "left").select(
+    return checked.select("*", kind).join(near, ["_kind", "id", "_us", "lat", "lon"], "left").select(
         "kind", "id", "_us", "lat", "lon", "n", (F.col("followed") | F.coalesce("_found", F.lit(False))).alias("followed"))
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from blotter.operators import space
 from blotter.operators.space import EARTH_KM, followed_nearby, station_distances
 
 DAY = 86_400_000_000
@@ -35,6 +36,15 @@ def test_followed_equals_brute_force(spark, center):
     assert sum(r.n for r in found) == len(rows) and 0 < sum(want.values()) < len(want)
 
 
+def test_search_stores_only_the_incidents(spark, monkeypatch):
+    stored, stage = [], space.stage
+    monkeypatch.setattr(space, "stage", lambda rows, label: stored.append(rows.columns) or stage(rows, label))
+    columns = ["kind", "id", "_us", "lat", "lon"]
+    rows = spark.createDataFrame([("A", "1", 0, 1.0, 1.0)], "kind string, id string, _us long, lat double, lon double")
+    assert followed_nearby(rows, 0.2, 14 * DAY).count() == 1
+    assert stored == [[*columns, "n"], [*columns, "n", "followed"]]
+
+
 def test_station_ties_and_empty_districts(spark):
     stations = spark.createDataFrame([(2, "b", 0.0, 1.0), (1, "a", 0.0, -1.0), (3, "c", 50.0, 0.0)],
                                      "district int, district_name string, lat double, lon double")
