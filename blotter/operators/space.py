@@ -108,7 +108,8 @@ def station_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     if len(known) > MAX_STATIONS:
         raise ValueError(f"more than {MAX_STATIONS} stations")
     places = F.array(*[F.struct(F.lit(s.district).alias("district"), F.lit(s.lat).alias("lat"),
-                                F.lit(s.lon).alias("lon")) for s in known])
+                                F.lit(s.lon).alias("lon")) for s in known]) \
+        .cast("array<struct<district: int, lat: double, lon: double>>")  # without stations it has no type
     rows = incidents.withColumn("_km", F.transform(places, lambda s: F.struct(
         distance_km("lat", "lon", s.lat, s.lon).alias("km"), s.district.alias("district")))) \
         .withColumn("_nearest", F.array_min("_km")) \
