@@ -30,12 +30,20 @@ _SHORT = 32
 _CHUNKS_AT_ONCE = 100_000
 _CHARS_AT_ONCE = 1_000_000
 # Words whose plain segmentation is kept from one call to the next.
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 500_000
 _MASK = (1 << 64) - 1
 _ODD = 0xD6E8FEB86659FD93
+_HINT_BITS = 22
 _NEVER = np.iinfo(np.int32).max
 
 
+class _Numbers(dict[str, int]):
+    """The numbers of known words; others have -1."""
+
+    def __missing__(self, word: str) -> int:
+        return -1
+
+
 class PieceModel:
     """A BPE vocabulary with byte fallback, read from a SentencePiece model file's bytes.
 
@@ -62,6 +70,11 @@ class PieceModel:
                 piece = piece.replace(_SPACE, " ")
                 self.ids[piece], self.rank[piece] = i, -processor.get_score(i)
                 self.bytes.append(piece.encode())
+        # The piece of every character that is one, by code point.
+        self.characters = np.zeros(0x110000, np.int64)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
         if any(re.search("[^ ] |\n", piece) for piece in self.ids):
             raise ValueError("the vocabulary has pieces that reach beyond a word")
         if not all(self.byte_ids) or processor.normalize("  Ａ b ") != f"{_SPACE * 3}Ａ{_SPACE}b{_SPACE}":
@@ -74,8 +87,15 @@ class PieceModel:
                        for piece, i in self.ids.items() for cut in range(1, len(piece))
                        if piece[:cut] in self.ids and piece[cut:] in self.ids)
         self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        # Most pairs merge into nothing, which a look into this table tells without a search.
+        self.hints = np.zeros(1 << _HINT_BITS, bool)
+        self.hints[self._hint(self.pairs)] = True
         self._forget()
 
+    @staticmethod
+    def _hint(pair: np.ndarray) -> np.ndarray:
+        return (pair * 0x9E3779B1 >> 20) & ((1 << _HINT_BITS) - 1)
+
     def skipped(self, merged, at, middle, where):
         """Whether a merge is skipped: a keyed hash of the new piece and its place says so.
 
@@ -127,14 +147,13 @@ class PieceModel:
         """What ``segment`` gives for many short chunks of known characters, all at once.
 
         Each round takes the first merge of every chunk's agenda; without ``where`` none is
-        skipped. Returns the pieces of all chunks one after the other, how many each has, and the
-        merges as columns of chunk, new piece, and where its two parts start.
+        skipped. Returns the pieces of all chunks one after the other, how many each has, and, if none
+        is skipped, the merges as columns of chunk, new piece, and where its two parts start.
         """
         if where is not None:
             where = np.broadcast_to(np.asarray(where, np.uint64), len(chunks))
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        pieces = np.fromiter(map(self.ids.__getitem__, chain.from_iterable(chunks)), np.int64,
-                             lengths.sum())
+        pieces = self.characters[np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)]
         chunk = np.repeat(np.arange(len(chunks)), lengths)
         place = np.arange(len(pieces)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         cost, into = np.full(len(pieces), _NEVER), np.zeros(len(pieces), np.int64)
@@ -144,6 +163,8 @@ class PieceModel:
             at = at[at < len(pieces) - 1]
             at = at[chunk[at] == chunk[at + 1]]
             pair = pieces[at] * len(self.bytes) + pieces[at + 1]
+            likely = self.hints[self._hint(pair)]
+            at, pair = at[likely], pair[likely]
             found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
             known = self.pairs[found] == pair
             at, merged = at[known], self.merged[found[known]]
@@ -161,7 +182,8 @@ class PieceModel:
             best = np.minimum.reduceat(cost, first)
             at = np.flatnonzero((cost == np.repeat(best, sizes)) & (cost != _NEVER))
             at = at[np.diff(chunk[at], prepend=-1) != 0]
-            merges.append(np.stack([chunk[at], into[at], place[at], place[at + 1]]))
+            if where is None:
+                merges.append(np.stack([chunk[at], into[at], place[at], place[at + 1]]))
             pieces[at], cost[at] = into[at], _NEVER
             left = at[(at > 0)] - 1
             left = left[chunk[left] == chunk[left + 1]]
@@ -195,13 +217,14 @@ class PieceModel:
         where = place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         if keys is not None:
             where += np.repeat(keys.astype(np.uint64), words)
-        self._learn(set(chunks).difference(self.known))
-        used = np.fromiter((self.known.get(c, -1) for c in chunks), np.int64, len(chunks))
+        used = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        new = np.flatnonzero(used < 0)
+        self._learn({chunks[i] for i in new.tolist()})
+        used[new] = [self.known[chunks[i]] for i in new.tolist()]
         segmented = []
         if self.known:
-            *plain, merges = self.plain
-            segmented.append(plain)
-            changed = self._changed(merges, len(self.known), used, where)
+            segmented.append(self.plain[:2])
+            changed = self._changed(used, where)
             used[changed] = len(self.known) + np.arange(len(changed))
             for at in range(0, len(changed), _CHUNKS_AT_ONCE):
                 part = changed[at:at + _CHUNKS_AT_ONCE]
@@ -224,28 +247,34 @@ class PieceModel:
         if not short:
             return
         pieces, counts, merges = self.segment_short(short)
-        merges = merges[:, np.argsort(merges[0], kind="stable")]
-        merges[0] += len(self.known)
+        of, *merges = merges[:, np.argsort(merges[0], kind="stable")]
+        begin, end = self.n_merges, self.n_merges + len(of)
+        if end > self.merges.shape[1]:
+            # Room for as many again, so that what is kept is seldom copied.
+            self.merges = np.concatenate([self.merges[:, :begin], np.empty((3, 2 * end - begin), np.int32)], axis=1)
+        self.merges[:, begin:end], self.n_merges = merges, end
         self.known.update(zip(short, range(len(self.known), len(self.known) + len(short)), strict=True))
-        self.plain = [np.concatenate(x, axis=-1) for x in zip(self.plain, (pieces, counts, merges), strict=True)]
+        self.plain = [np.concatenate(x) for x in zip(
+            self.plain, (pieces, counts, np.bincount(of, minlength=len(short))), strict=True)]
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.plain = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty((4, 0), np.int64)]
+        self.known = _Numbers()
+        # The pieces of all known words, how many each has, and how many merges led to them.
+        self.plain = [np.empty(0, np.int64) for _ in range(3)]
+        self.merges, self.n_merges = np.empty((3, 0), np.int32), 0
 
-    def _changed(self, merges: np.ndarray, n: int, used: np.ndarray, where: np.ndarray) -> np.ndarray:
+    def _changed(self, used: np.ndarray, where: np.ndarray) -> np.ndarray:
         """The occurrences that skip one of the merges of their word's plain segmentation.
 
-        ``used`` holds the number of each occurrence's word, from 0 to ``n``, or -1; ``merges`` are sorted
-        by word.
+        ``used`` holds the number of each occurrence's word, or -1.
         """
-        counts = np.bincount(merges[0], minlength=n)
+        counts = self.plain[2]
         known = np.flatnonzero(used >= 0)
         sizes = counts[used[known]]
         of = np.repeat(known, sizes)
         at = np.arange(len(of)) + np.repeat((np.cumsum(counts) - counts)[used[known]]
                                             - np.cumsum(sizes) + sizes, sizes)
-        return np.unique(of[self.skipped(*merges[1:, at].astype(np.uint64), where[of])])
+        return np.unique(of[self.skipped(*self.merges[:, at].astype(np.uint64), where[of])])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given."""

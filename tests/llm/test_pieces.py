@@ -32,3 +32,11 @@ def test_kept_words_change_no_pieces(monkeypatch):
         one = pieces.PieceModel(model, 0.3)
         found = [one.encode([t], keys[i:i + 1])[0].tolist() for i, t in enumerate(texts)]
         assert found == [x.tolist() for x in at_once]
+
+
+def test_new_words_do_not_copy_the_kept_ones():
+    model = pieces.PieceModel(pieces.read_model(), 0.1)
+    model.encode(["many different words come first"])
+    kept = model.merges
+    model.encode(["then another"])
+    assert model.merges is kept
